@@ -9,8 +9,9 @@ those as arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldboard.operators import dedupe, grid, metadata, profile
+from foldboard.operators import approx, charts, comparisons, dedupe, grid, impute, metadata, normalize, ordering, profile, summaries
 from foldboard.operators.frameworks import rename_exclude_report
 from foldboard.plans import prepare
 from foldboard.sources import tables
@@ -128,3 +129,235 @@ def duration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_direction_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.metric_direction_check(_runs(spark, base_dir))
+
+
+# --- tables over prepared results ----------------------------------------------------------
+
+
+# Frameworks the library's examples use as donor, weak and strong baselines and reference.
+DONOR = "forestbaseline"
+ZERO_ANCHOR = "constbaseline"
+ONE_ANCHOR = "tunedforest"
+REFERENCE = "glideml"
+
+
+def scored_runs(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
+    """Selected, renamed runs of the default budget and platform, every repeat kept, typed and scored."""
+    runs = _runs(spark, base_dir)
+    qualities = tables.task_qualities(spark, base_dir)
+    selected = prepare.select_runs(runs, tables.framework_defs(spark, base_dir))
+    typed = selected.join(prepare.task_types(selected, qualities), "task", "left")
+    return prepare.score_rows(typed).select("task", "fold", "framework", "type", "score", *extra)
+
+
+def score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.score_summary(prepared(spark, base_dir))
+
+
+def score_mean_std(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.score_mean_std(prepared(spark, base_dir))
+
+
+def fold_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.fold_matrix(scored_runs(spark, base_dir))
+
+
+def fold_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.fold_lists(prepared(spark, base_dir))
+
+
+def leaderboard_by_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.leaderboard_by_fold(prepared(spark, base_dir), fold_matrix(spark, base_dir))
+
+
+def leaderboard_by_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.leaderboard_by_task(score_summary(spark, base_dir))
+
+
+def outlier_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.outlier_folds(fold_matrix(spark, base_dir), threshold=3.0)
+
+
+def mean_rank_by_framework(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.mean_rank_by_framework(leaderboard_by_task(spark, base_dir))
+
+
+# --- imputation and normalisation ----------------------------------------------------------
+
+
+def _imputed_out(df: DataFrame) -> DataFrame:
+    return df.select(*impute.OUTPUT)
+
+
+def impute_by_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _imputed_out(impute.impute_by_fold(prepared(spark, base_dir), DONOR))
+
+
+def impute_by_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _imputed_out(impute.impute_by_aggregate(prepared(spark, base_dir), DONOR, "mean"))
+
+
+def impute_by_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _imputed_out(impute.impute_by_aggregate(prepared(spark, base_dir), DONOR, "median"))
+
+
+def impute_constant(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _imputed_out(impute.impute_constant(prepared(spark, base_dir), 0.0))
+
+
+def _imputed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return impute.impute_by_fold(prepared(spark, base_dir), DONOR)
+
+
+def imputed_fold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.imputed_fold_counts(_imputed_rows(spark, base_dir))
+
+
+def summary_marked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.summary_marked(_imputed_rows(spark, base_dir))
+
+
+def leaderboard_marked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.leaderboard_marked(imputed_fold_counts(spark, base_dir))
+
+
+def normalize_by_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = normalize.normalize(prepared(spark, base_dir), ZERO_ANCHOR, ONE_ANCHOR, per="fold")
+    return out.select("task", "fold", "framework", "score", "zero", "one", "norm_score")
+
+
+def normalize_by_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = normalize.normalize(prepared(spark, base_dir), ZERO_ANCHOR, ONE_ANCHOR, per="task")
+    return out.select("task", "fold", "framework", "score", "zero", "one", "norm_score")
+
+
+def normalize_constant(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = normalize.normalize(prepared(spark, base_dir), 0.0, ONE_ANCHOR, per="fold")
+    return out.select("task", "fold", "framework", "score", "one", "norm_score")
+
+
+def impute_then_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = normalize.normalize(_imputed_rows(spark, base_dir), ZERO_ANCHOR, ONE_ANCHOR, value="imp_score", per="fold")
+    return out.select("task", "fold", "framework", "imp_score", "imputed", "norm_score")
+
+
+def normalized_score_by_framework(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = normalize.normalize(prepared(spark, base_dir), ZERO_ANCHOR, ONE_ANCHOR, per="task")
+    return comparisons.normalized_score_by_framework(out)
+
+
+# --- orderings and charts ------------------------------------------------------------------
+
+
+def _task_facts(spark: SparkSession, base_dir: str, prep: DataFrame) -> DataFrame:
+    runs = _runs(spark, base_dir)
+    qualities = tables.task_qualities(spark, base_dir)
+    selected = prepare.select_runs(runs, tables.framework_defs(spark, base_dir))
+    return ordering.task_facts(prep, prepare.task_ids(selected), metadata.build_task_metadata(runs, qualities))
+
+
+def order_tasks_by_property(spark: SparkSession, base_dir: str) -> DataFrame:
+    prep = prepared(spark, base_dir)
+    out = ordering.order_tasks_by_property(_task_facts(spark, base_dir, prep), "nrows")
+    return out.select("type", "task", "nrows", "nfeatures", "position")
+
+
+def order_tasks_by_reference_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    prep = prepared(spark, base_dir)
+    out = ordering.order_tasks_by_reference_score(prep, summaries.score_summary(prep), REFERENCE)
+    return out.select("type", "task", "ref_score", "position")
+
+
+def _framework_order(spark: SparkSession, base_dir: str, prep: DataFrame) -> DataFrame:
+    from foldboard.operators.frameworks import order_frameworks as order
+
+    return order(prep.select("framework"), tables.framework_defs(spark, base_dir))
+
+
+def order_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _framework_order(spark, base_dir, prepared(spark, base_dir))
+
+
+def task_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ordering.task_labels(prepared(spark, base_dir))
+
+
+def strip_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    prep = prepared(spark, base_dir)
+    order = ordering.order_tasks_by_reference_score(prep, summaries.score_summary(prep), REFERENCE)
+    return charts.strip_data(prep, order, _framework_order(spark, base_dir, prep), "binary")
+
+
+def point_ci_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    return charts.point_ci_data(prepared(spark, base_dir), level=0.95, resamples=1000, seed=0)
+
+
+def bar_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    prep = prepared(spark, base_dir)
+    order = ordering.order_tasks_by_property(_task_facts(spark, base_dir, prep), "nrows")
+    return charts.bar_data(summaries.score_summary(prep), order, _framework_order(spark, base_dir, prep), "multiclass")
+
+
+def heatmap_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    return charts.heatmap_data(score_summary(spark, base_dir), "regression")
+
+
+def parallel_coord_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    prep = prepared(spark, base_dir)
+    order = ordering.order_tasks_by_property(_task_facts(spark, base_dir, prep), "nrows")
+    positions = ordering.renumber(order.where(order["type"] == "binary"))
+    return charts.parallel_coord_data(summaries.score_summary(prep), positions, "binary")
+
+
+# --- comparisons ---------------------------------------------------------------------------
+
+
+def framework_win_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.win_matrix(prepared(spark, base_dir))
+
+
+def framework_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.strength_ratings(prepared(spark, base_dir))
+
+
+def pareto_time_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.pareto_time_score(prepared(spark, base_dir, extra=("training_duration",)))
+
+
+def _budget_runs(spark: SparkSession, base_dir: str, constraint: str) -> DataFrame:
+    runs = _runs(spark, base_dir)
+    selected = prepare.select_runs(runs, tables.framework_defs(spark, base_dir), constraint, "aws")
+    latest = dedupe.keep_last_rows(selected, ["task", "fold", "framework"], ["result", "auc", "acc", "r2"])
+    return prepare.score_rows(latest)
+
+
+def budget_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.budget_gain(_budget_runs(spark, base_dir, "1h8c"), _budget_runs(spark, base_dir, "4h8c"))
+
+
+def coverage_by_framework(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.coverage_by_framework(fold_lists(spark, base_dir))
+
+
+def version_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    selected = prepare.select_runs(_runs(spark, base_dir), None).where(F.col("version").isNotNull())
+    return comparisons.version_regressions(prepare.score_rows(selected))
+
+
+# --- approximate aggregates and arrival order ----------------------------------------------
+
+
+def approx_distinct_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_tasks(_runs(spark, base_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_score_quantiles(prepared(spark, base_dir))
+
+
+def approx_heatmap_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heatmap_limits(score_summary(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.late_arrivals(_runs(spark, base_dir))

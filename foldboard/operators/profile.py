@@ -75,3 +75,15 @@ def metric_direction_check(runs: DataFrame) -> DataFrame:
         F.when(F.col("metric").isin(*FIT_METRICS), "fit").otherwise("loss").alias("by_name"),
     )
     return rows.where(F.col("by_value") != F.col("by_name"))
+
+
+def late_arrivals(runs: DataFrame, limit_hours: float = 24.0) -> DataFrame:
+    """Runs that finished more than ``limit_hours`` before the newest run already seen."""
+    from foldboard.operators.positions import prefix_max_before
+
+    seen = prefix_max_before(runs.select("run_seq", "utc"), "run_seq", "utc", "max_seen")
+    late = seen.where(
+        F.col("utc").isNotNull() & (F.col("utc") < F.col("max_seen") - F.expr(f"INTERVAL {int(limit_hours * 3600)} SECONDS"))
+    )
+    seconds = F.expr("timestampdiff(SECOND, utc, max_seen)")
+    return late.select("run_seq", "utc", "max_seen", seconds.cast("bigint").alias("lateness_seconds"))

@@ -40,8 +40,12 @@ def select_runs(
     runs: DataFrame, defs: DataFrame | None, constraint: str | None = "1h8c", mode: str | None = "aws"
 ) -> DataFrame:
     """Runs of one budget and platform, renamed and filtered by the framework definitions,
-    with task and framework lower-cased and NaN numbers turned into NULL."""
-    sel = runs
+    with task and framework lower-cased and NaN numbers turned into NULL.
+
+    A results file's own ``type`` column is stale and never authoritative, so it
+    is dropped; the catalog supplies the type.
+    """
+    sel = runs.drop("type")
     if constraint is not None:
         sel = sel.where(F.col("constraint") == constraint)
     if mode is not None:
@@ -54,12 +58,17 @@ def select_runs(
     return sel
 
 
-def task_types(selected: DataFrame, qualities: DataFrame) -> DataFrame:
-    """Per task name, the catalog type of the task id of its last-arrived run with a parsable id."""
+def task_ids(selected: DataFrame) -> DataFrame:
+    """Per task name, the task id of its last-arrived run with a parsable id."""
     ids = selected.select("task", parse_task_id(F.col("id")).alias("task_id"), "run_seq").where(
         F.col("task_id").isNotNull()
     )
-    latest = ids.groupBy("task").agg(F.max_by("task_id", "run_seq").alias("task_id"))
+    return ids.groupBy("task").agg(F.max_by("task_id", "run_seq").alias("task_id"))
+
+
+def task_types(selected: DataFrame, qualities: DataFrame) -> DataFrame:
+    """Per task name, the catalog type of the task id of its last-arrived run with a parsable id."""
+    latest = task_ids(selected)
     types = qualities.select("task_id", task_type(quality_long(F.col("qualities"), "NumberOfClasses")).alias("type"))
     return latest.join(types, "task_id", "left").select("task", "type")
 
