@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from foldboard.operators import approx, charts, comparisons, dedupe, grid, impute, metadata, normalize, ordering, profile, summaries
 from foldboard.operators.frameworks import rename_exclude_report
-from foldboard.plans import prepare
-from foldboard.sources import tables
+from foldboard.plans import prepare, report
+from foldboard.sources import tables, uploads
 
 
 def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,3 +361,70 @@ def approx_heatmap_limits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.late_arrivals(_runs(spark, base_dir))
+
+
+# --- reports -------------------------------------------------------------------------------
+
+# The comparison the library's example report runs: the first framework is the reference.
+EXAMPLE_COMPARISON = {
+    "frameworks": ["GlideML", "Kestrel", "OrchardAuto", "TunedForest"],
+    "constraint": "1h8c",
+    "mode": "aws",
+    "problem_type": "binary",
+}
+
+
+def benchmark_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = _runs(spark, base_dir)
+    qualities = tables.task_qualities(spark, base_dir)
+    selected = prepare.select_runs(runs, tables.framework_defs(spark, base_dir))
+    prep = prepare.prepare_selected(selected, qualities)
+    models = runs.select("run_seq", "models_count")
+    meta = metadata.build_task_metadata(runs, qualities)
+    return report.benchmark_report(prep, models, prepare.task_ids(selected), meta, "binary")
+
+
+def compare_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = _runs(spark, base_dir)
+    meta = metadata.build_task_metadata(runs, tables.task_qualities(spark, base_dir))
+    return report.compare_frameworks(runs, meta, **EXAMPLE_COMPARISON).report
+
+
+def compare_frameworks_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = _runs(spark, base_dir)
+    meta = metadata.build_task_metadata(runs, tables.task_qualities(spark, base_dir))
+    return report.compare_frameworks_batch(runs, tables.report_requests(spark, base_dir), meta)
+
+
+def validate_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return report.validate_report_requests(tables.report_requests(spark, base_dir), _runs(spark, base_dir))
+
+
+def combine_result_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    per_framework = prepare.prepare_results(
+        _runs(spark, base_dir),
+        tables.task_qualities(spark, base_dir),
+        tables.framework_defs(spark, base_dir),
+        grid="per_framework",
+    )
+    return report.combine_result_sets(per_framework, F.col("fold").between(0, 9))
+
+
+# --- uploaded files ------------------------------------------------------------------------
+
+# Path patterns of the example tree scan.
+TREE_INCLUDE = ["*/results/2025-*/*/results.csv", "*/team_1?/*"]
+TREE_EXCLUDE = ["*/team_0*"]
+
+
+def audit_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return uploads.audit_headers(tables.result_lines(spark, base_dir))
+
+
+def scan_results_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return uploads.scan_results_tree(tables.result_lines(spark, base_dir), TREE_INCLUDE, TREE_EXCLUDE)
+
+
+def load_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    loaded = uploads.load_result_uploads(tables.result_lines(spark, base_dir))
+    return loaded.accepted

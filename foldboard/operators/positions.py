@@ -1,10 +1,17 @@
-"""Global numbering and exact quantiles without a single-partition window.
+"""Global numbering, running totals and exact quantiles without a single-partition window.
 
-``Window.orderBy`` with no partition moves every row into one task. Task
-catalogs grow with the data, so positions are computed the distributed way:
-range-partition on the order keys, number rows inside each range partition,
-and add the row counts of all earlier partitions (a table with one row per
-partition, small and broadcast).
+``Window.orderBy`` with no partition moves every row into one task, and a
+window partitioned by a hot key moves that whole key into one task. Both grow
+with the data, so positions and running totals are computed the distributed
+way:
+
+- running totals over a numeric order (line numbers, arrival sequence) use
+  deterministic buckets of the order value: each bucket is a window partition
+  of its own, and the totals of earlier buckets (one row per bucket) are
+  joined back;
+- positions in an arbitrary total order range-partition the rows, checkpoint
+  that layout so every later reader sees the same partitions, number rows
+  inside each partition and add the row counts of earlier partitions.
 """
 
 from __future__ import annotations
@@ -16,15 +23,22 @@ from pyspark.sql import functions as F
 
 from foldboard.operators.common import join_null_safe
 
+# Rows of one order-value bucket in running totals: a bucket is one window
+# partition, and a group spanning many buckets is spread over many tasks.
+BUCKET_SIZE = 1 << 14
+
 
 def ordinal(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order`` (which must be a total order)."""
+    """Add ``name``: the 1-based position of each row in ``order`` (which must be a total order).
+
+    The range-partitioned rows are checkpointed to the shared checkpoint folder:
+    range bounds come from sampling, and two independent evaluations could
+    otherwise place a row in different partitions.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order))
-    )
+    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     counts = ranged.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = counts.select(
         "__pid",
@@ -36,14 +50,50 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "position", part
     )
 
 
+def prefix_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    value: str,
+    name: str,
+    how: str = "sum",
+    inclusive: bool = False,
+    bucket_size: int = BUCKET_SIZE,
+) -> DataFrame:
+    """Running sum or max of ``value`` along numeric ``order`` inside each ``group`` (NULLs ignored).
+
+    ``inclusive`` counts the row itself; otherwise only rows with a smaller
+    order value count. The offsets table has one row per (group, bucket).
+    """
+    agg = F.sum if how == "sum" else F.max
+    keys = [*group, "__bucket"]
+    b = df.withColumn("__bucket", F.floor(F.col(order) / F.lit(bucket_size)))
+    end = 0 if inclusive else -1
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    local = b.withColumn("__local", agg(value).over(w))
+    per_bucket = b.groupBy(*keys).agg(agg(value).alias("__part"))
+    earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*keys, agg("__part").over(earlier).alias("__prev"))
+    joined = join_null_safe(local, before, keys)
+    if how == "sum":
+        combined = F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__prev"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("__local"), F.col("__prev"))
+    return joined.withColumn(name, combined).drop("__bucket", "__local", "__prev")
+
+
+def prefix_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows with a smaller ``order`` (NULLs ignored)."""
+    return prefix_within(df, [], order, value, name, how="max", inclusive=False)
+
+
 def exact_quantiles(
     df: DataFrame, value: str, group: Sequence[str], quantiles: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Per group, the quantiles of ``value`` interpolated at position q x (N - 1) of the sorted list.
 
-    Values are numbered with ``ordinal`` inside each group, so no group is ever
-    sorted inside one task; only the two neighbours of each quantile position
-    are picked out and combined.
+    Values are numbered with ``ordinal``, so no group is ever sorted inside one
+    task; only the two neighbours of each quantile position are picked out.
     """
     grouped = list(group) or ["__all"]
     vals = df.where(F.col(value).isNotNull())
@@ -56,39 +106,16 @@ def exact_quantiles(
     ranked = join_null_safe(numbered, firsts, grouped).withColumn("__idx", F.col("__pos") - F.col("__first"))
     aggs = []
     near = F.lit(False)
-    for q, name in zip(quantiles, names):
+    for q, nm in zip(quantiles, names):
         h = (F.col("__n") - 1) * F.lit(q)
         lo, hi = F.floor(h), F.ceil(h)
         near = near | (F.col("__idx") == lo) | (F.col("__idx") == hi)
-        aggs.append(F.max(F.when(F.col("__idx") == lo, F.col(value))).alias(f"__{name}_lo"))
-        aggs.append(F.max(F.when(F.col("__idx") == hi, F.col(value))).alias(f"__{name}_hi"))
-        aggs.append(F.max(h - lo).alias(f"__{name}_w"))
-    picked = ranked.where(near)
-    out = picked.groupBy(*grouped).agg(*aggs)
+        aggs.append(F.max(F.when(F.col("__idx") == lo, F.col(value))).alias(f"__{nm}_lo"))
+        aggs.append(F.max(F.when(F.col("__idx") == hi, F.col(value))).alias(f"__{nm}_hi"))
+        aggs.append(F.max(h - lo).alias(f"__{nm}_w"))
+    out = ranked.where(near).groupBy(*grouped).agg(*aggs)
     cols = [F.col(g) for g in group]
-    for name in names:
-        lo, hi, w = F.col(f"__{name}_lo"), F.col(f"__{name}_hi"), F.col(f"__{name}_w")
-        cols.append((lo + (hi - lo) * w).alias(name))
+    for nm in names:
+        lo, hi, w = F.col(f"__{nm}_lo"), F.col(f"__{nm}_hi"), F.col(f"__{nm}_w")
+        cols.append((lo + (hi - lo) * w).alias(nm))
     return out.select(*cols)
-
-
-def prefix_max_before(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the largest ``value`` among rows with a smaller ``order`` (NULLs ignored).
-
-    Range partitions on ``order`` carry a running maximum inside each partition;
-    the maxima of all earlier partitions (one row per partition) are joined back.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order)).withColumn("__pid", F.spark_partition_id())
-    w = Window.partitionBy("__pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__local_max", F.max(value).over(w))
-    per_part = ranged.groupBy("__pid").agg(F.max(value).alias("__part_max"))
-    before = per_part.select(
-        "__pid",
-        F.max("__part_max").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__prev"),
-    )
-    joined = local.join(F.broadcast(before), "__pid")
-    return joined.withColumn(name, F.greatest(F.col("__local_max"), F.col("__prev"))).drop(
-        "__pid", "__local_max", "__prev"
-    )
