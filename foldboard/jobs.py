@@ -428,3 +428,112 @@ def scan_results_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     loaded = uploads.load_result_uploads(tables.result_lines(spark, base_dir))
     return loaded.accepted
+
+
+# --- streams and incremental tables ------------------------------------------------------
+
+# Arrivals a stored table is replayed in; every arrival restarts the stream from its checkpoint.
+REPLAY_CHUNKS = 4
+
+
+def _replay_runs(spark: SparkSession, base_dir: str, name: str, run_stream) -> str:
+    from foldboard.session import run_dir
+    from foldboard.streaming.replay import replay_in_order
+
+    out = run_dir(spark, name)
+    landing = f"{out}/landing"
+    replay_in_order(_runs(spark, base_dir), "run_seq", landing, REPLAY_CHUNKS, lambda k: run_stream(landing, out))
+    return out
+
+
+def ingest_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.streaming import jobs as sj
+
+    holder = {}
+
+    def run(landing, out):
+        holder["table"] = sj.ingest_results(spark, landing, out)
+
+    _replay_runs(spark, base_dir, "ingest_results_stream", run)
+    return holder["table"].read().select(*[f.name for f in sj.CURRENT_COLUMNS])
+
+
+def live_leaderboard_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.streaming import jobs as sj
+
+    holder = {}
+    defs = tables.framework_defs(spark, base_dir)
+    qualities = tables.task_qualities(spark, base_dir)
+
+    def run(landing, out):
+        holder["tables"] = sj.live_leaderboard(spark, landing, defs, qualities, out)
+
+    _replay_runs(spark, base_dir, "live_leaderboard_stream", run)
+    return sj.leaderboard_view(*holder["tables"])
+
+
+def stream_fold_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.streaming import jobs as sj
+
+    holder = {}
+
+    def run(landing, out):
+        holder["table"] = sj.fold_progress(spark, landing, out)
+
+    _replay_runs(spark, base_dir, "stream_fold_progress", run)
+    return holder["table"].read()
+
+
+def failure_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.streaming import jobs as sj
+
+    holder = {}
+
+    def run(landing, out):
+        holder["table"] = sj.failure_alerts(spark, landing, out)
+
+    _replay_runs(spark, base_dir, "failure_alerts_stream", run)
+    return holder["table"].read()
+
+
+def watch_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.session import run_dir
+    from foldboard.streaming import jobs as sj
+    from foldboard.streaming.replay import replay_groups
+
+    out = run_dir(spark, "watch_result_uploads")
+    landing = f"{out}/landing"
+    lines = tables.result_lines(spark, base_dir)
+    holder = {}
+
+    def run(_group):
+        holder["tables"] = sj.watch_uploads(spark, landing, out)
+
+    replay_groups(lines, "file_path", landing, 3, run)
+    # The first group's files arrive a second time; they are recognised and skipped.
+    replay_groups(lines.where(F.pmod(F.xxhash64("file_path"), F.lit(3)) == 0), "file_path", landing, 1, run)
+    accepted = holder["tables"]["accepted"].read()
+    return accepted.select("file_path", "line_no", "task", "framework", "fold", "result", "info")
+
+
+def merge_results_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.session import run_dir
+    from foldboard.streaming.merge import curated_table, merge_runs
+    from foldboard.streaming.replay import chunk_bounds
+
+    runs = _runs(spark, base_dir)
+    table = curated_table(spark, f"{run_dir(spark, 'merge_results_upsert')}/curated")
+    bounds = chunk_bounds(runs, "run_seq", 3)
+    edges = [None, *bounds, None]
+    batch_id = 0
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = runs
+        if lo is not None:
+            part = part.where(F.col("run_seq") > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("run_seq") <= F.lit(hi))
+        merge_runs(table, part, batch_id)
+        batch_id += 1
+    # Merging the whole history again changes nothing.
+    merge_runs(table, runs, batch_id)
+    return table.read()
