@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldboard.operators import approx, charts, comparisons, dedupe, grid, impute, metadata, normalize, ordering, profile, summaries
 from foldboard.operators.frameworks import rename_exclude_report
+from foldboard.functions.expr import parse_task_id
 from foldboard.plans import prepare, report
 from foldboard.sources import tables, uploads
 
@@ -82,7 +83,10 @@ def distinct_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_task_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return task_metadata(spark, base_dir)
+    """Build the task metadata, write it as a table and a catalog CSV sorted by name, and return it."""
+    from foldboard.session import run_dir
+
+    return build_task_metadata_export(spark, base_dir, run_dir(spark, "build_task_metadata"))
 
 
 def filter_tasks_by_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -537,3 +541,76 @@ def merge_results_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     # Merging the whole history again changes nothing.
     merge_runs(table, runs, batch_id)
     return table.read()
+
+
+# --- learned models -------------------------------------------------------------------------
+
+
+def failure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.operators import models
+
+    runs = _runs(spark, base_dir)
+    return models.failure_risk(runs, task_metadata(spark, base_dir), split_at="2026-01-01").select("run_seq", "p_fail")
+
+
+def _task_level(spark: SparkSession, base_dir: str):
+    runs = _runs(spark, base_dir)
+    qualities = tables.task_qualities(spark, base_dir)
+    selected = prepare.select_runs(runs, tables.framework_defs(spark, base_dir))
+    prep = prepare.prepare_selected(selected, qualities)
+    meta = metadata.build_task_metadata(runs, qualities).drop("task", "type")
+    facts = prepare.task_ids(selected).join(meta, "task_id").join(prepare.task_types(selected, qualities), "task", "left")
+    return prep, facts
+
+
+def framework_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.operators import models
+
+    prep, facts = _task_level(spark, base_dir)
+    return models.framework_recommender(models.best_framework_per_task(prep), facts)
+
+
+def expected_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from foldboard.operators import models
+
+    prep, facts = _task_level(spark, base_dir)
+    normalized = normalize.normalize(prep, ZERO_ANCHOR, ONE_ANCHOR, per="task")
+    return models.expected_scores(normalized, facts)
+
+
+# --- exports --------------------------------------------------------------------------------
+
+
+def write_runs_by_framework(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the runs a default report selects as CSV per framework, and summarise what was written."""
+    from foldboard.session import run_dir
+    from foldboard.sources import sinks
+
+    runs = _runs(spark, base_dir)
+    meta = task_metadata(spark, base_dir)
+    chosen = metadata.filter_tasks_by_metadata(meta).select("task_id")
+    selected = runs.where((F.col("constraint") == "1h8c") & (F.col("mode") == "aws"))
+    selected = selected.withColumn("__task_id", parse_task_id(F.col("id")))
+    selected = selected.join(chosen, selected["__task_id"] == chosen["task_id"], "left_semi").drop("__task_id")
+    out = f"{run_dir(spark, 'write_runs_by_framework')}/runs"
+    sinks.write_runs_by_framework(selected, out)
+    staged = sinks.read_runs_csv(spark, out, runs.schema)
+    return sinks.staged_summary(staged)
+
+
+def build_task_metadata_export(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the metadata table (Parquet) and its catalog CSV sorted by name; return the table."""
+    meta = task_metadata(spark, base_dir)
+    meta.write.mode("errorifexists").parquet(f"{out_dir}/task_metadata")
+    meta.orderBy("name").write.mode("errorifexists").option("header", "true").csv(f"{out_dir}/metadata.csv")
+    return spark.read.parquet(f"{out_dir}/task_metadata")
+
+
+def export_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the summary, leaderboard and metadata sheets; return the exported cells in long form."""
+    from foldboard.session import run_dir
+    from foldboard.sources import sinks
+
+    cells = sinks.report_cells(prepared(spark, base_dir))
+    sinks.export_report_tables(cells, task_metadata(spark, base_dir), run_dir(spark, "export_report_tables"))
+    return cells
