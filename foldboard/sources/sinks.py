@@ -1,7 +1,7 @@
 """CSV exports: staged runs per framework, and the report's summary, leaderboard and catalog sheets.
 
 CSV is written RFC 4180 style (double-quote quoting, doubled quotes), with
-microsecond timestamps, so reading a folder back with ``read_runs_csv`` gives
+microsecond timestamps and white space kept (task names may end in a space), so reading a folder back with ``read_runs_csv`` gives
 exactly the rows written. ``maxRecordsPerFile`` bounds every file, so a
 framework that holds a large share of all runs is still spread over many files
 (multi-line CSV is read one task per file).
@@ -23,6 +23,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": "1000000",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -2,24 +2,34 @@
 
 Layout below ``path``:
 
-- ``data/batch_id=<n>/__bucket=<b>/`` -- the full content of bucket b as of batch n
-- ``_commits/`` -- one row (batch_id, bucket) per bucket a batch committed
-
-A bucket's current content is its directory of the largest committed batch id.
-Data is written before its commit rows, so a batch that fails halfway is
-invisible; re-running a batch id overwrites its own directories and reads only
-versions of earlier batches, so the outcome is the same.
+- ``data/batch_id=<n>/attempt=<id>/__bucket=<b>/`` -- bucket b's content as of batch n
+- ``_commits/`` -- one row (batch_id, bucket, attempt, committed_at) per bucket a batch committed
+
+A bucket's current content is the directory of its largest committed batch id
+(the latest attempt of it). Data is written before its commit rows, so a batch
+that fails halfway is invisible. A re-run batch reads only versions of earlier
+batches and writes a new attempt, so its outcome is the same and files a
+reader may still be scanning are never replaced.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+_COMMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("committed_at", T.LongType()),
+    ]
+)
 
 
 class KeyedTable:
@@ -56,20 +66,25 @@ class KeyedTable:
                 return self.spark.createDataFrame([], _COMMITS_SCHEMA)
             raise
 
-    def _versions(self, before: int | None = None, only: Sequence[int] | None = None) -> dict[int, int]:
+    def _versions(self, before: int | None = None, only: Sequence[int] | None = None) -> dict[int, str]:
+        """Bucket -> folder of its current content; the commit table holds one row per committed bucket."""
         commits = self._commits()
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
         if only is not None:
             commits = commits.where(F.col("bucket").isin(list(only)))
-        rows = commits.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
-        return {r["bucket"]: r["v"] for r in rows}
+        latest = commits.groupBy("bucket").agg(
+            F.max_by(F.struct("batch_id", "attempt"), F.struct("batch_id", "committed_at")).alias("v")
+        )
+        return {
+            r["bucket"]: f"{self.path}/data/batch_id={r['v']['batch_id']}/attempt={r['v']['attempt']}/__bucket={r['bucket']}"
+            for r in latest.collect()
+        }
 
-    def _read_versions(self, versions: dict[int, int]) -> DataFrame:
+    def _read_versions(self, versions: dict[int, str]) -> DataFrame:
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/data/batch_id={v}/__bucket={b}" for b, v in sorted(versions.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[versions[b] for b in sorted(versions)])
 
     def read(self) -> DataFrame:
         """The current content of the table."""
@@ -106,12 +121,14 @@ class KeyedTable:
             new = kept.unionByName(changes)
         else:
             new = self.bucket_of(combine(old.drop("__bucket"), changes.drop("__bucket")).select(*self.schema.fieldNames()))
+        attempt = uuid.uuid4().hex
         (
             new.select(*self.schema.fieldNames(), "__bucket")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy("__bucket")
-            .parquet(f"{self.path}/data/batch_id={batch_id}")
+            .parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
         )
-        commits = self.spark.createDataFrame([(int(batch_id), int(b)) for b in touched], _COMMITS_SCHEMA)
+        now = time.time_ns()
+        commits = self.spark.createDataFrame([(int(batch_id), int(b), attempt, now) for b in touched], _COMMITS_SCHEMA)
         commits.write.mode("append").parquet(f"{self.path}/_commits")
         return touched
