@@ -6,6 +6,10 @@ left to the caller.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,32 +61,41 @@ def parallel_coord_data(summary: DataFrame, task_positions: DataFrame, task_type
     return out.select("framework", "position", "task", "mean_score")
 
 
-def bootstrap_draws(sizes: DataFrame, resamples: int = 1000, seed: int = 0) -> DataFrame:
-    """For every group size n in ``sizes``: resample b's fold indices, as an array of arrays.
+def _bootstrap_udf(resamples: int, seed: int, level: float, places: int):
+    """Arrow-batched bootstrap bounds for a column of per-group value arrays.
 
     Draw j of resample b takes index h(b, j) mod n, h being the integer value of
-    the first eight hex digits of md5('<seed>:<b>:<j>'), so intervals are the
-    same on every run. There is one row per distinct group size, which the
-    number of folds bounds.
+    the first eight hex digits of md5('<seed>:<b>:<j>'); the draw matrix depends
+    only on n and is built once per n in each Python worker. Bounds interpolate
+    at q x (resamples - 1) of the sorted resample means and are rounded half to
+    even after scaling.
     """
-    n = F.col("n")
-    return sizes.select(
-        "n",
-        F.transform(
-            F.sequence(F.lit(0), F.lit(resamples - 1)),
-            lambda b: F.transform(
-                F.sequence(F.lit(0), n - 1),
-                lambda j: F.pmod(
-                    F.conv(
-                        F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), b.cast("string"), j.cast("string"))), 1, 8),
-                        16,
-                        10,
-                    ).cast("bigint"),
-                    n,
-                ).cast("int"),
-            ),
-        ).alias("draws"),
-    )
+    alpha = (1.0 - level) / 2.0
+    cache: dict[int, np.ndarray] = {}
+
+    def draws(n: int) -> np.ndarray:
+        if n not in cache:
+            h = [
+                [int(hashlib.md5(f"{seed}:{b}:{j}".encode()).hexdigest()[:8], 16) % n for j in range(n)]
+                for b in range(resamples)
+            ]
+            cache[n] = np.asarray(h, dtype=np.int64)
+        return cache[n]
+
+    scale = 10.0**places
+
+    @F.pandas_udf("struct<lower: double, upper: double>")
+    def bounds(values: pd.Series) -> pd.DataFrame:
+        lower, upper = [], []
+        for v in values:
+            arr = np.asarray(v, dtype=float)
+            means = arr[draws(len(arr))].mean(axis=1)
+            lo, hi = np.quantile(means, [alpha, 1.0 - alpha])
+            lower.append(np.rint(lo * scale) / scale + 0.0)
+            upper.append(np.rint(hi * scale) / scale + 0.0)
+        return pd.DataFrame({"lower": lower, "upper": upper})
+
+    return bounds
 
 
 def point_ci_data(
@@ -90,10 +103,9 @@ def point_ci_data(
 ) -> DataFrame:
     """Mean per (type, task, framework) with a reproducible percentile bootstrap interval.
 
-    Each group's values are sorted by fold into an array (bounded by the folds),
-    joined to the draw table on the group size, and every resample mean is
-    computed with array functions inside the JVM. Bounds interpolate at
-    q x (resamples - 1) of the sorted resample means.
+    Each group's values are sorted by fold into one array (bounded by the number
+    of folds); the resampling runs vectorised in numpy over Arrow batches of
+    groups.
     """
     rows = prepared.where(F.col("score").isNotNull())
     groups = rows.groupBy(*GROUP).agg(
@@ -101,29 +113,5 @@ def point_ci_data(
         F.count("*").alias("n"),
         F.avg("score").alias("mean"),
     )
-    draws = bootstrap_draws(groups.select("n").distinct(), resamples, seed)
-    joined = groups.join(draws, "n", "left")
-    means = F.transform(
-        F.col("draws"),
-        lambda d: F.aggregate(d, F.lit(0.0), lambda acc, i: acc + F.element_at(F.col("vals"), i + 1)) / F.col("n"),
-    )
-    alpha = (1.0 - level) / 2.0
-    sorted_means = F.array_sort(means)
-
-    def at(q: float):
-        h = q * (resamples - 1)
-        lo, hi = int(h // 1), int(-(-h // 1))
-        w = h - lo
-        vlo = F.element_at(F.col("__m"), lo + 1)
-        vhi = F.element_at(F.col("__m"), hi + 1)
-        return vlo + (vhi - vlo) * F.lit(w)
-
-    out = joined.withColumn("__m", sorted_means)
-    return out.select(
-        *GROUP,
-        "n",
-        "mean",
-        round_half_even(at(alpha), places).alias("lower"),
-        round_half_even(at(1.0 - alpha), places).alias("upper"),
-    )
-
+    ci = _bootstrap_udf(resamples, seed, level, places)(F.col("vals"))
+    return groups.select(*GROUP, "n", "mean", ci["lower"].alias("lower"), ci["upper"].alias("upper"))

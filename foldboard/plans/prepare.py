@@ -73,13 +73,17 @@ def task_types(selected: DataFrame, qualities: DataFrame) -> DataFrame:
     return latest.join(types, "task_id", "left").select("task", "type")
 
 
-def complete_grid(latest: DataFrame, selected: DataFrame, nfolds: int = NFOLDS, grid: str = "global") -> DataFrame:
-    """Add a placeholder (info 'missing') for every grid key without a run."""
-    keys = selected.select(*SCOPE, *RUN_KEY)
+def complete_grid(latest: DataFrame, nfolds: int = NFOLDS, grid: str = "global") -> DataFrame:
+    """Add a placeholder (info 'missing') for every grid key without a run.
+
+    The grid's tasks and frameworks are taken from the de-duplicated rows
+    themselves, so the run table is not scanned again for them.
+    """
+    keys = latest.select(*SCOPE, *RUN_KEY)
     full = global_grid(keys, nfolds) if grid == "global" else per_framework_grid(keys, nfolds)
     absent = full.select(*RUN_KEY).join(latest.select(*RUN_KEY), list(RUN_KEY), "left_anti")
     placeholders = absent.withColumn("info", F.lit("missing"))
-    return latest.unionByName(placeholders, allowMissingColumns=True)
+    return latest.drop(*SCOPE, "__ids").unionByName(placeholders, allowMissingColumns=True)
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
@@ -95,11 +99,28 @@ def prepare_selected(
     nfolds: int = NFOLDS,
     grid: str = "global",
 ) -> DataFrame:
-    """Prepare already selected runs (see ``select_runs``); ``extra`` source columns ride along."""
+    """Prepare already selected runs (see ``select_runs``); ``extra`` source columns ride along.
+
+    One aggregation per run key yields the last-arrived run and the key's latest
+    run with a parsable task id; the grid and the task types are derived from it.
+    """
     carried = [*_SOURCE_COLUMNS, *[c for c in extra if c not in _SOURCE_COLUMNS]]
-    latest = keep_last_rows(selected, RUN_KEY, carried)
-    completed = complete_grid(latest, selected, nfolds, grid)
-    typed = completed.join(task_types(selected, qualities), "task", "left")
+    keyed = selected.withColumn("__task_id", parse_task_id(F.col("id")))
+    latest = keyed.groupBy(*SCOPE, *RUN_KEY).agg(
+        F.max_by(F.struct(*carried), "run_seq").alias("__row"),
+        F.max_by(
+            F.struct(F.col("run_seq").alias("seq"), F.col("__task_id").alias("task_id")),
+            F.when(F.col("__task_id").isNotNull(), F.col("run_seq")),
+        ).alias("__ids"),
+    )
+    latest = latest.select(*SCOPE, *RUN_KEY, *[F.col(f"__row.{c}").alias(c) for c in carried], "__ids")
+    ids = latest.where(F.col("__ids").isNotNull()).groupBy("task").agg(
+        F.max_by(F.col("__ids.task_id"), F.col("__ids.seq")).alias("task_id")
+    )
+    types = qualities.select("task_id", task_type(quality_long(F.col("qualities"), "NumberOfClasses")).alias("type"))
+    task_type_of = ids.join(types, "task_id").select("task", "type")
+    completed = complete_grid(latest, nfolds, grid)
+    typed = completed.join(task_type_of, "task", "left")
     scored = score_rows(typed)
     return scored.select(*PREPARED_COLUMNS, *[c for c in extra if c not in PREPARED_COLUMNS])
 
