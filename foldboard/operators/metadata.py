@@ -152,3 +152,18 @@ def task_name_conflicts(runs: DataFrame) -> DataFrame:
         F.lit("task").alias("kind"), F.col("task").alias("key"), "variants", "rows"
     )
     return ids.unionByName(names)
+
+
+def merge_metadata(metas: list[DataFrame], key: str = "task") -> DataFrame:
+    """Merge the metadata of several result sets; for each task the earliest set's row wins.
+
+    Sets are tagged with their position and reduced with ``min_by`` per task,
+    an aggregation that combines on the map side.
+    """
+    tagged = [m.withColumn("__set", F.lit(i)) for i, m in enumerate(metas)]
+    stacked = tagged[0]
+    for t in tagged[1:]:
+        stacked = stacked.unionByName(t, allowMissingColumns=True)
+    cols = [c for c in stacked.columns if c not in (key, "__set")]
+    best = stacked.groupBy(key).agg(F.min_by(F.struct(*cols), "__set").alias("__row"))
+    return best.select(key, *[F.col(f"__row.{c}").alias(c) for c in cols])

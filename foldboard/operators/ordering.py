@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldboard.functions.expr import task_label
@@ -52,3 +52,22 @@ def task_labels(prepared: DataFrame, width: int = 16) -> DataFrame:
 def renumber(ordered: DataFrame, position: str = "position") -> DataFrame:
     """Renumber a filtered ordering 1..n, keeping its order."""
     return ordinal(ordered.withColumnRenamed(position, "__old"), [F.col("__old").asc()], position).drop("__old")
+
+
+def order_tasks_by(facts: DataFrame, key: Column, ascending: bool = True) -> DataFrame:
+    """Position of each (type, task) by a caller's sort key (any Column over the facts), NULLs last."""
+    k = key.asc_nulls_last() if ascending else key.desc_nulls_last()
+    return ordinal(facts, [k, *tie_break()])
+
+
+def framework_labels(frameworks: DataFrame, labels, column: str = "framework") -> DataFrame:
+    """Display labels for frameworks: a list (by 1-based ``position``), a mapping (by name) or a
+    function from the framework Column to a label Column; unmatched frameworks keep their name."""
+    if callable(labels):
+        label = labels(F.col(column))
+    elif isinstance(labels, dict):
+        mapping = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+        label = F.try_element_at(mapping, F.col(column))
+    else:
+        label = F.try_element_at(F.array(*[F.lit(x) for x in labels]), F.col("position"))
+    return frameworks.withColumn("label", F.coalesce(label, F.col(column)))
