@@ -514,8 +514,8 @@ def watch_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
         holder["tables"] = sj.watch_uploads(spark, landing, out)
 
     replay_groups(lines, "file_path", landing, 3, run)
-    # The first group's files arrive a second time; they are recognised and skipped.
-    replay_groups(lines.where(F.pmod(F.xxhash64("file_path"), F.lit(3)) == 0), "file_path", landing, 1, run)
+    # Every file arrives a second time; all are recognised as processed and skipped.
+    replay_groups(lines, "file_path", landing, 1, run)
     accepted = holder["tables"]["accepted"].read()
     return accepted.select("file_path", "line_no", "task", "framework", "fold", "result", "info")
 

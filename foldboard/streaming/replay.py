@@ -46,7 +46,8 @@ def replay_in_order(
 
 
 def replay_groups(df: DataFrame, group_col: str, landing: str, groups: int, after_group: Callable[[int], None]) -> None:
-    """Write ``df`` to ``landing`` in ``groups`` hash groups of ``group_col`` (whole groups arrive together)."""
+    """Write all of ``df`` to ``landing`` as ``groups`` arrivals, each holding whole ``group_col`` groups
+    (every file's lines arrive together); together the arrivals hold every row."""
     for g in range(groups):
         part = df.where(F.pmod(F.xxhash64(group_col), F.lit(groups)) == g)
         part.write.mode("append").parquet(landing)
