@@ -125,29 +125,33 @@ def framework_recommender(best: DataFrame, facts: DataFrame, holdout: float = 0.
     )
 
 
-def expected_scores(normalized: DataFrame, facts: DataFrame, z: float = 2.0) -> DataFrame:
+def expected_scores(normalized: DataFrame, facts: DataFrame, z: float = 2.0, holdout: float = 0.2) -> DataFrame:
     """Predict each framework's mean normalised score on a task from dataset qualities.
 
     A gradient-boosted regression on (framework, task type, dataset facts) is
-    fitted to the task means; a result is flagged surprising when its residual
-    exceeds ``z`` residual standard deviations of its framework.
+    fitted to the task means of the training tasks (a hash of the task id keeps
+    ``holdout`` of the tasks out); every task is then scored, and a result is
+    flagged surprising when its residual exceeds ``z`` training-residual
+    standard deviations of its framework.
     """
     means = normalized.where(F.col("norm_score").isNotNull()).groupBy("task", "framework").agg(
         F.avg("norm_score").alias("norm_score")
     )
     data = means.join(facts, "task").select(
-        "task", "framework", "norm_score", F.coalesce("type", F.lit("none")).alias("type"), *_log_facts()
+        "task_id", "task", "framework", "norm_score", F.coalesce("type", F.lit("none")).alias("type"), *_log_facts()
     )
+    data = data.withColumn("holdout", _is_holdout(F.col("task_id"), holdout))
     numeric = [f"f_{c}" for c in NUMERIC_FACTS] + ["f_unknown"]
     assembler = VectorAssembler(inputCols=["framework_oh", "type_oh", *numeric], outputCol="features")
     gbt = GBTRegressor(labelCol="norm_score", featuresCol="features", maxIter=40, maxDepth=4, seed=5)
-    fitted = Pipeline(stages=[*_categorical(["framework", "type"]), assembler, gbt]).fit(data)
+    fitted = Pipeline(stages=[*_categorical(["framework", "type"]), assembler, gbt]).fit(data.where(~F.col("holdout")))
     scored = fitted.transform(data).withColumn("residual", F.col("norm_score") - F.col("prediction"))
-    spread = scored.groupBy("framework").agg(F.stddev_samp("residual").alias("__s"))
-    out = scored.join(spread, "framework")
+    spread = scored.where(~F.col("holdout")).groupBy("framework").agg(F.stddev_samp("residual").alias("__s"))
+    out = scored.join(spread, "framework", "left")
     return out.select(
         "type", "task", "framework", "norm_score",
         F.col("prediction").alias("expected"),
         "residual",
         F.coalesce(F.abs(F.col("residual")) > F.lit(z) * F.col("__s"), F.lit(False)).alias("surprising"),
+        "holdout",
     )

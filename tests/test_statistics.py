@@ -86,3 +86,19 @@ def test_failure_risk_quality(spark, sf001):
     auc = (ranks[y].sum() - pos * (pos + 1) / 2) / (pos * (len(y) - pos))
     assert auc >= 0.70 and abs(p.mean() - y.mean()) <= 0.05
     assert len(scored) == (runs.utc >= "2026-01-01").sum()
+
+
+def test_expected_scores_hold_out(spark, sf001):
+    rows = jobs.expected_score_model(spark, sf001).toPandas()
+    held = rows[rows.holdout]
+    assert len(held) > 0 and rows.expected.notna().all()
+    corr = np.corrcoef(held.norm_score, held.expected)[0, 1]
+    assert corr > 0.5
+
+
+def test_recommender_covers_tasks_and_reports_holdout(spark, sf001):
+    rows = jobs.framework_recommender(spark, sf001).toPandas()
+    assert rows.task.is_unique and rows.holdout.any() and (~rows.holdout).any()
+    assert rows.recommended.notna().all() and ((rows.confidence > 0) & (rows.confidence <= 1)).all()
+    train = rows[~rows.holdout]
+    assert train.correct.mean() > (train.best_known.value_counts().iloc[0] / len(train))
