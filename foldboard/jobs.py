@@ -11,11 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldboard.operators import approx, charts, comparisons, dedupe, grid, impute, metadata, normalize, ordering, profile, summaries
-from foldboard.operators.frameworks import rename_exclude_report
 from foldboard.functions.expr import parse_task_id
+from foldboard.operators import (
+    approx,
+    charts,
+    comparisons,
+    dedupe,
+    grid,
+    impute,
+    metadata,
+    models,
+    normalize,
+    ordering,
+    profile,
+    summaries,
+)
+from foldboard.operators.frameworks import order_frameworks as order_framework_labels
+from foldboard.operators.frameworks import rename_exclude_report
 from foldboard.plans import prepare, report
-from foldboard.sources import tables, uploads
+from foldboard.session import run_dir
+from foldboard.sources import sinks, tables, uploads
+from foldboard.streaming import jobs as sj
+from foldboard.streaming.merge import curated_table, merge_runs
+from foldboard.streaming.replay import chunk_bounds, replay_groups, replay_in_order
 
 
 def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +102,6 @@ def distinct_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_task_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the task metadata, write it as a table and a catalog CSV sorted by name, and return it."""
-    from foldboard.session import run_dir
 
     return build_task_metadata_export(spark, base_dir, run_dir(spark, "build_task_metadata"))
 
@@ -273,9 +290,8 @@ def order_tasks_by_reference_score(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def _framework_order(spark: SparkSession, base_dir: str, prep: DataFrame) -> DataFrame:
-    from foldboard.operators.frameworks import order_frameworks as order
 
-    return order(prep.select("framework"), tables.framework_defs(spark, base_dir))
+    return order_framework_labels(prep.select("framework"), tables.framework_defs(spark, base_dir))
 
 
 def order_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -441,8 +457,6 @@ REPLAY_CHUNKS = 4
 
 
 def _replay_runs(spark: SparkSession, base_dir: str, name: str, run_stream) -> str:
-    from foldboard.session import run_dir
-    from foldboard.streaming.replay import replay_in_order
 
     out = run_dir(spark, name)
     landing = f"{out}/landing"
@@ -451,7 +465,6 @@ def _replay_runs(spark: SparkSession, base_dir: str, name: str, run_stream) -> s
 
 
 def ingest_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.streaming import jobs as sj
 
     holder = {}
 
@@ -463,7 +476,6 @@ def ingest_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def live_leaderboard_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.streaming import jobs as sj
 
     holder = {}
     defs = tables.framework_defs(spark, base_dir)
@@ -477,7 +489,6 @@ def live_leaderboard_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_fold_progress(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.streaming import jobs as sj
 
     holder = {}
 
@@ -489,7 +500,6 @@ def stream_fold_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failure_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.streaming import jobs as sj
 
     holder = {}
 
@@ -501,9 +511,6 @@ def failure_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watch_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.session import run_dir
-    from foldboard.streaming import jobs as sj
-    from foldboard.streaming.replay import replay_groups
 
     out = run_dir(spark, "watch_result_uploads")
     landing = f"{out}/landing"
@@ -521,9 +528,6 @@ def watch_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_results_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.session import run_dir
-    from foldboard.streaming.merge import curated_table, merge_runs
-    from foldboard.streaming.replay import chunk_bounds
 
     runs = _runs(spark, base_dir)
     table = curated_table(spark, f"{run_dir(spark, 'merge_results_upsert')}/curated")
@@ -547,7 +551,6 @@ def merge_results_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.operators import models
 
     runs = _runs(spark, base_dir)
     return models.failure_risk(runs, task_metadata(spark, base_dir), split_at="2026-01-01").select("run_seq", "p_fail")
@@ -564,14 +567,12 @@ def _task_level(spark: SparkSession, base_dir: str):
 
 
 def framework_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.operators import models
 
     prep, facts = _task_level(spark, base_dir)
     return models.framework_recommender(models.best_framework_per_task(prep), facts)
 
 
 def expected_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    from foldboard.operators import models
 
     prep, facts = _task_level(spark, base_dir)
     normalized = normalize.normalize(prep, ZERO_ANCHOR, ONE_ANCHOR, per="task")
@@ -583,8 +584,6 @@ def expected_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_runs_by_framework(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the runs a default report selects as CSV per framework, and summarise what was written."""
-    from foldboard.session import run_dir
-    from foldboard.sources import sinks
 
     runs = _runs(spark, base_dir)
     meta = task_metadata(spark, base_dir)
@@ -608,8 +607,6 @@ def build_task_metadata_export(spark: SparkSession, base_dir: str, out_dir: str)
 
 def export_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the summary, leaderboard and metadata sheets; return the exported cells in long form."""
-    from foldboard.session import run_dir
-    from foldboard.sources import sinks
 
     cells = sinks.report_cells(prepared(spark, base_dir))
     sinks.export_report_tables(cells, task_metadata(spark, base_dir), run_dir(spark, "export_report_tables"))

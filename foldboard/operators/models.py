@@ -38,6 +38,20 @@ def _categorical(columns: list[str]) -> list:
     return stages
 
 
+def _training_rows(data: DataFrame) -> DataFrame | None:
+    """Rows not held out; all rows when the split leaves none; None when there is no data at all."""
+    train = data.where(~F.col("holdout"))
+    if not train.isEmpty():
+        return train
+    return None if data.isEmpty() else data
+
+
+def _empty_like(data: DataFrame, keep: list[str], extra: dict[str, str]) -> DataFrame:
+    """An empty result with the model's output columns."""
+    cols = [F.col(c) for c in keep] + [F.lit(None).cast(t).alias(n) for n, t in extra.items()]
+    return data.select(*cols).where(F.lit(False))
+
+
 def failure_features(runs: DataFrame, meta: DataFrame) -> DataFrame:
     """Per run: label (failed), framework, budget, platform and the task's dataset facts."""
     rows = runs.select(
@@ -108,7 +122,12 @@ def framework_recommender(best: DataFrame, facts: DataFrame, holdout: float = 0.
     type_ix = StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["type_ix", *numeric], outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=6, seed=11)
-    fitted = Pipeline(stages=[label_ix, type_ix, assembler, forest]).fit(data.where(~F.col("holdout")))
+    train = _training_rows(data)
+    if train is None:
+        return _empty_like(data, ["task_id", "task"], {
+            "recommended": "string", "confidence": "double", "best_known": "string", "holdout": "boolean",
+            "correct": "boolean"})
+    fitted = Pipeline(stages=[label_ix, type_ix, assembler, forest]).fit(train)
     labels = fitted.stages[0].labels
     scored = fitted.transform(data)
     names = F.array(*[F.lit(x) for x in labels])
@@ -144,7 +163,11 @@ def expected_scores(normalized: DataFrame, facts: DataFrame, z: float = 2.0, hol
     numeric = [f"f_{c}" for c in NUMERIC_FACTS] + ["f_unknown"]
     assembler = VectorAssembler(inputCols=["framework_oh", "type_oh", *numeric], outputCol="features")
     gbt = GBTRegressor(labelCol="norm_score", featuresCol="features", maxIter=40, maxDepth=4, seed=5)
-    fitted = Pipeline(stages=[*_categorical(["framework", "type"]), assembler, gbt]).fit(data.where(~F.col("holdout")))
+    train = _training_rows(data)
+    if train is None:
+        return _empty_like(data, ["type", "task", "framework", "norm_score"], {
+            "expected": "double", "residual": "double", "surprising": "boolean", "holdout": "boolean"})
+    fitted = Pipeline(stages=[*_categorical(["framework", "type"]), assembler, gbt]).fit(train)
     scored = fitted.transform(data).withColumn("residual", F.col("norm_score") - F.col("prediction"))
     spread = scored.where(~F.col("holdout")).groupBy("framework").agg(F.stddev_samp("residual").alias("__s"))
     out = scored.join(spread, "framework", "left")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldboard.functions.expr import lower_key, metric_type, nan_to_null, parse_task_id, quality_long, score, task_type
-from foldboard.operators.dedupe import keep_last_rows
 from foldboard.operators.frameworks import rename_exclude
 from foldboard.operators.grid import SCOPE, global_grid, per_framework_grid
 from foldboard.schema import FIT_METRICS, NFOLDS, RUN_KEY
