@@ -611,3 +611,11 @@ def export_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = sinks.report_cells(prepared(spark, base_dir))
     sinks.export_report_tables(cells, task_metadata(spark, base_dir), run_dir(spark, "export_report_tables"))
     return cells
+
+
+# --- added analyses -------------------------------------------------------------------------
+
+
+def rank_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average ranks per task type with the critical difference against the reference framework."""
+    return comparisons.rank_significance(score_summary(spark, base_dir), REFERENCE)

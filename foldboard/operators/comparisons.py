@@ -215,3 +215,44 @@ def version_regressions(scored: DataFrame) -> DataFrame:
 
 def lower_frameworks(df: DataFrame) -> DataFrame:
     return df.withColumn("framework", lower_key(F.col("framework"))).withColumn("task", lower_key(F.col("task")))
+
+
+def rank_significance(summary: DataFrame, reference: str, alpha: float = 0.05) -> DataFrame:
+    """Average ranks per task type and the Bonferroni-Dunn critical difference against a reference.
+
+    Only tasks where every framework of the type has a mean score count (complete
+    blocks). Ranks are 1 for the best mean, ties sharing the average of their
+    positions. With k frameworks and N tasks the critical difference is
+    z(1 - alpha / (2 (k - 1))) * sqrt(k (k + 1) / (6 N)); a framework whose mean
+    rank differs from the reference's by more than that differs significantly.
+    All windows are over one task's frameworks.
+    """
+    from statistics import NormalDist
+
+    cells = summary.where(F.col("mean_score").isNotNull())
+    k_type = cells.groupBy("type").agg(F.count_distinct("framework").alias("k"))
+    per_task = cells.groupBy("type", "task").agg(F.count("*").alias("__n"))
+    complete = per_task.join(k_type, "type").where(F.col("__n") == F.col("k")).select("type", "task", "k")
+    blocks = cells.join(complete, ["type", "task"])
+    by_value = Window.partitionBy("type", "task", "mean_score")
+    order = Window.partitionBy("type", "task").orderBy(F.col("mean_score").desc())
+    ranked = blocks.withColumn(
+        "__rank", F.rank().over(order) + (F.count("*").over(by_value) - 1) / 2.0
+    )
+    means = ranked.groupBy("type", "framework", "k").agg(
+        F.count("*").alias("tasks"), F.avg("__rank").alias("mean_rank")
+    )
+    ref = means.where(F.col("framework") == reference).select("type", F.col("mean_rank").alias("reference_rank"))
+    out = means.join(ref, "type", "left")
+    # Upper z quantiles for k - 1 comparisons, k up to the number of frameworks (a small dimension).
+    ks = [r["k"] for r in k_type.select("k").distinct().collect()]
+    z = {k: NormalDist().inv_cdf(1 - alpha / (2 * max(k - 1, 1))) for k in ks}
+    z_col = F.create_map(*[x for k, v in z.items() for x in (F.lit(k), F.lit(v))]) if z else F.create_map()
+    cd = F.element_at(z_col, F.col("k")) * F.sqrt(F.col("k") * (F.col("k") + 1) / (6.0 * F.col("tasks")))
+    out = out.withColumn("critical_difference", cd)
+    return out.select(
+        "type", "framework", "tasks", "mean_rank", "critical_difference",
+        F.coalesce(F.abs(F.col("mean_rank") - F.col("reference_rank")) > F.col("critical_difference"), F.lit(False)).alias(
+            "differs_from_reference"
+        ),
+    )

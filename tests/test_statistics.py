@@ -102,3 +102,21 @@ def test_recommender_covers_tasks_and_reports_holdout(spark, sf001):
     assert rows.recommended.notna().all() and ((rows.confidence > 0) & (rows.confidence <= 1)).all()
     train = rows[~rows.holdout]
     assert train.correct.mean() > (train.best_known.value_counts().iloc[0] / len(train))
+
+
+def test_rank_significance_matches_brute_force(spark, sf001):
+    from statistics import NormalDist
+
+    summary = jobs.score_summary(spark, sf001).toPandas().dropna(subset=["mean_score"])
+    got = {(r.type, r.framework): r for r in jobs.rank_significance(spark, sf001).collect()}
+    for typ, cells in summary.groupby("type"):
+        k = cells.framework.nunique()
+        full = cells.groupby("task").filter(lambda g: len(g) == k)
+        if full.empty:
+            continue
+        ranks = full.assign(r=full.groupby("task").mean_score.rank(ascending=False, method="average"))
+        n = full.task.nunique()
+        cd = NormalDist().inv_cdf(1 - 0.05 / (2 * (k - 1))) * np.sqrt(k * (k + 1) / (6 * n))
+        for fw, m in ranks.groupby("framework").r.mean().items():
+            row = got[(typ, fw)]
+            assert row.tasks == n and abs(row.mean_rank - m) < 1e-9 and abs(row.critical_difference - cd) < 1e-9
