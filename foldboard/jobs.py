@@ -130,7 +130,11 @@ def task_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepared(spark, base_dir)
+    """Prepared results; the bundle also offers the duplicate keys found and the distinct choices."""
+    bundle = prepare.prepare_bundle(
+        _runs(spark, base_dir), tables.task_qualities(spark, base_dir), tables.framework_defs(spark, base_dir)
+    )
+    return bundle.results
 
 
 # --- run-table profiles --------------------------------------------------------------------
@@ -411,13 +415,26 @@ def compare_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_frameworks_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every stored request: reports written per request id, rejected requests listed with reasons."""
     runs = _runs(spark, base_dir)
+    requests = tables.report_requests(spark, base_dir)
     meta = metadata.build_task_metadata(runs, tables.task_qualities(spark, base_dir))
-    return report.compare_frameworks_batch(runs, tables.report_requests(spark, base_dir), meta)
+    out = run_dir(spark, "compare_frameworks_batch")
+    rejected = report.validate_report_requests(requests, runs).where(~F.col("valid"))
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
+    answers = report.compare_frameworks_batch(runs, requests, meta)
+    answers.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports").select(*answers.columns)
 
 
 def validate_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report.validate_report_requests(tables.report_requests(spark, base_dir), _runs(spark, base_dir))
+    """Check every stored request; invalid ones are written to a quarantine table with their reasons."""
+    checked = report.validate_report_requests(tables.report_requests(spark, base_dir), _runs(spark, base_dir))
+    out = run_dir(spark, "validate_report_requests")
+    checked.write.mode("errorifexists").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return checked
 
 
 def combine_result_sets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -446,8 +463,14 @@ def scan_results_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate uploads; write accepted rows, quarantined records, rejected files and per-file counts."""
     loaded = uploads.load_result_uploads(tables.result_lines(spark, base_dir))
-    return loaded.accepted
+    out = run_dir(spark, "load_result_uploads")
+    loaded.accepted.write.mode("errorifexists").parquet(f"{out}/results")
+    loaded.quarantined.write.mode("errorifexists").parquet(f"{out}/quarantined")
+    loaded.rejected_files.write.mode("errorifexists").parquet(f"{out}/rejected_files")
+    loaded.file_counts.write.mode("errorifexists").parquet(f"{out}/file_counts")
+    return spark.read.parquet(f"{out}/results")
 
 
 # --- streams and incremental tables ------------------------------------------------------

@@ -9,6 +9,7 @@ higher-is-better score.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from foldboard.operators.frameworks import rename_exclude
 from foldboard.operators.grid import SCOPE, global_grid, per_framework_grid
 from foldboard.schema import FIT_METRICS, NFOLDS, RUN_KEY
 
+DUPLICATE_POLICIES = ("keep_last", "keep_first", "keep_none", "keep_all", "fail")
+
 PREPARED_COLUMNS = (
     "task",
     "fold",
@@ -97,22 +100,39 @@ def prepare_selected(
     extra: Sequence[str] = (),
     nfolds: int = NFOLDS,
     grid: str = "global",
+    duplicates: str = "keep_last",
 ) -> DataFrame:
     """Prepare already selected runs (see ``select_runs``); ``extra`` source columns ride along.
 
-    One aggregation per run key yields the last-arrived run and the key's latest
-    run with a parsable task id; the grid and the task types are derived from it.
+    One aggregation per run key yields the kept run and the key's latest run
+    with a parsable task id; the grid and the task types are derived from it.
+    ``duplicates`` chooses what a repeated run key keeps: ``keep_last`` (the
+    default, last arrival), ``keep_first``, ``keep_none`` (the key then counts
+    as missing), ``keep_all`` (every copy stays) or ``fail`` (raise when any
+    key repeats).
     """
     carried = [*_SOURCE_COLUMNS, *[c for c in extra if c not in _SOURCE_COLUMNS]]
+    if duplicates not in DUPLICATE_POLICIES:
+        raise ValueError(f"unknown duplicate policy {duplicates!r}; expected one of {DUPLICATE_POLICIES}")
+    if duplicates == "fail" and not duplicate_keys(selected).isEmpty():
+        raise ValueError("duplicate run keys found; list them with duplicate_keys() or choose a keep_* policy")
     keyed = selected.withColumn("__task_id", parse_task_id(F.col("id")))
-    latest = keyed.groupBy(*SCOPE, *RUN_KEY).agg(
-        F.max_by(F.struct(*carried), "run_seq").alias("__row"),
+    if duplicates == "keep_none":
+        keyed = keyed.join(duplicate_keys(selected).select(*RUN_KEY), list(RUN_KEY), "left_anti")
+    if duplicates == "keep_all":
+        keyed = keyed.withColumn("__copy", F.col("run_seq"))
+    group = [*SCOPE, *RUN_KEY, *(["__copy"] if duplicates == "keep_all" else [])]
+    pick = F.min_by if duplicates == "keep_first" else F.max_by
+    latest = keyed.groupBy(*group).agg(
+        pick(F.struct(*carried), "run_seq").alias("__row"),
         F.max_by(
             F.struct(F.col("run_seq").alias("seq"), F.col("__task_id").alias("task_id")),
             F.when(F.col("__task_id").isNotNull(), F.col("run_seq")),
         ).alias("__ids"),
     )
     latest = latest.select(*SCOPE, *RUN_KEY, *[F.col(f"__row.{c}").alias(c) for c in carried], "__ids")
+    if duplicates == "keep_all":
+        latest = latest.drop("__copy")
     ids = latest.where(F.col("__ids").isNotNull()).groupBy("task").agg(
         F.max_by(F.col("__ids.task_id"), F.col("__ids.seq")).alias("task_id")
     )
@@ -133,10 +153,45 @@ def prepare_results(
     extra: Sequence[str] = (),
     nfolds: int = NFOLDS,
     grid: str = "global",
+    duplicates: str = "keep_last",
 ) -> DataFrame:
-    """Clean, rename, de-duplicate (last arrival wins), complete and score fold results."""
+    """Clean, rename, de-duplicate (last arrival wins by default), complete and score fold results."""
     selected = select_runs(runs, defs, constraint, mode)
-    return prepare_selected(selected, qualities, extra, nfolds, grid)
+    return prepare_selected(selected, qualities, extra, nfolds, grid, duplicates)
+
+
+@dataclass(frozen=True)
+class PreparedBundle:
+    """Prepared results with the views a user checks before comparing frameworks (all lazy)."""
+
+    results: DataFrame
+    duplicates: DataFrame
+    choices: DataFrame
+    done: DataFrame
+    missing: DataFrame
+    failed: DataFrame
+
+
+def prepare_bundle(
+    runs: DataFrame,
+    qualities: DataFrame,
+    defs: DataFrame | None,
+    constraint: str = "1h8c",
+    mode: str = "aws",
+    duplicates: str = "keep_last",
+) -> PreparedBundle:
+    """Prepared results, the repeated run keys found before de-duplication, the distinct frameworks,
+    tasks and folds, and the done, missing and failed keys."""
+    selected = select_runs(runs, defs, constraint, mode)
+    results = prepare_selected(selected, qualities, duplicates=duplicates)
+    return PreparedBundle(
+        results=results,
+        duplicates=duplicate_keys(selected),
+        choices=distinct_choices(results),
+        done=results.where(F.col("run_seq").isNotNull()).select(*RUN_KEY),
+        missing=results.where(F.col("run_seq").isNull()).select(*RUN_KEY, "info"),
+        failed=results.where(F.col("info").isNotNull() & F.col("run_seq").isNotNull()).select(*RUN_KEY, "info"),
+    )
 
 
 def duplicate_keys(selected: DataFrame) -> DataFrame:

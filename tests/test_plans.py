@@ -82,3 +82,33 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = prepare.prepare_results(runs, qualities, defs)
     b = prepare.prepare_results(runs.repartition(13, "framework"), qualities.repartition(3), defs)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_duplicate_policies(spark):
+    # Two copies of one key and one single run, made up for the test.
+    runs = spark.createDataFrame(
+        [(1, "bench.example/t/1", "T", "A", "1h8c", "aws", 0, 0.5, "auc", None, 0.5, None, None),
+         (2, "bench.example/t/1", "t", "a", "1h8c", "aws", 0, 0.7, "auc", None, 0.7, None, None),
+         (3, "bench.example/t/1", "t", "a", "1h8c", "aws", 1, 0.6, "auc", None, 0.6, None, None)],
+        "run_seq bigint, id string, task string, framework string, constraint string, mode string, fold int, "
+        "result double, metric string, info string, auc double, acc double, r2 double",
+    )
+    qualities = spark.createDataFrame([(1, {"NumberOfClasses": 2.0})], "task_id bigint, qualities map<string,double>")
+
+    def kept(policy):
+        rows = prepare.prepare_results(runs, qualities, None, duplicates=policy).where(F.col("fold") == 0).collect()
+        return sorted((r.run_seq, r.info) for r in rows)
+
+    assert kept("keep_last") == [(2, None)]
+    assert kept("keep_first") == [(1, None)]
+    assert kept("keep_none") == [(None, "missing")]
+    assert kept("keep_all") == [(1, None), (2, None)]
+    try:
+        kept("fail")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("the fail policy must raise on repeated keys")
+    bundle = prepare.prepare_bundle(runs, qualities, None)
+    assert [tuple(r) for r in bundle.duplicates.collect()] == [("t", 0, "a", 2)]
+    assert bundle.missing.count() == 8 and bundle.done.count() == 2
