@@ -466,11 +466,16 @@ def load_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate uploads; write accepted rows, quarantined records, rejected files and per-file counts."""
     loaded = uploads.load_result_uploads(tables.result_lines(spark, base_dir))
     out = run_dir(spark, "load_result_uploads")
-    loaded.accepted.write.mode("errorifexists").parquet(f"{out}/results")
-    loaded.quarantined.write.mode("errorifexists").parquet(f"{out}/quarantined")
+    loaded.parsed.write.mode("errorifexists").parquet(f"{out}/parsed")
+    loaded.malformed.write.mode("errorifexists").parquet(f"{out}/malformed")
+    accepted, quarantined = uploads.split_parsed(spark.read.parquet(f"{out}/parsed"), spark.read.parquet(f"{out}/malformed"))
+    accepted.write.mode("errorifexists").parquet(f"{out}/results")
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantined")
     loaded.rejected_files.write.mode("errorifexists").parquet(f"{out}/rejected_files")
-    loaded.file_counts.write.mode("errorifexists").parquet(f"{out}/file_counts")
-    return spark.read.parquet(f"{out}/results")
+    results = spark.read.parquet(f"{out}/results")
+    counts = uploads.file_counts(results, spark.read.parquet(f"{out}/quarantined"), loaded.audit)
+    counts.write.mode("errorifexists").parquet(f"{out}/file_counts")
+    return results
 
 
 # --- streams and incremental tables ------------------------------------------------------

@@ -50,6 +50,36 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "position", part
     )
 
 
+# Buckets per super-bucket when totals of earlier buckets are carried forward.
+FANOUT = 4096
+
+
+def exclusive_prefix(
+    df: DataFrame, group: Sequence[str], order: str, value: str, name: str, how: str = "sum", fanout: int = FANOUT
+) -> DataFrame:
+    """Add ``name``: the sum or max of ``value`` over rows of the same group with a smaller integer ``order``.
+
+    Meant for tables with one row per bucket. It works in two levels, windows
+    inside super-buckets of ``fanout`` consecutive orders plus one window over
+    the super-bucket totals, so even without a group no window holds more than
+    ``fanout`` rows or one row per super-bucket.
+    """
+    agg = F.sum if how == "sum" else F.max
+    d = df.withColumn("__super", F.floor(F.col(order) / F.lit(fanout)))
+    inner = Window.partitionBy(*group, "__super").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__in", agg(value).over(inner))
+    supers = d.groupBy(*group, "__super").agg(agg(value).alias("__sv"))
+    outer = Window.partitionBy(*group).orderBy("__super").rowsBetween(Window.unboundedPreceding, -1)
+    supers = supers.select(*group, "__super", agg("__sv").over(outer).alias("__sp"))
+    d = join_null_safe(d, supers, [*group, "__super"], "left")
+    if how == "sum":
+        both_null = F.col("__in").isNull() & F.col("__sp").isNull()
+        combined = F.when(both_null, F.lit(None)).otherwise(F.coalesce("__in", F.lit(0)) + F.coalesce("__sp", F.lit(0)))
+    else:
+        combined = F.greatest(F.col("__in"), F.col("__sp"))
+    return d.withColumn(name, combined).drop("__super", "__in", "__sp")
+
+
 def prefix_within(
     df: DataFrame,
     group: Sequence[str],
@@ -63,7 +93,8 @@ def prefix_within(
     """Running sum or max of ``value`` along numeric ``order`` inside each ``group`` (NULLs ignored).
 
     ``inclusive`` counts the row itself; otherwise only rows with a smaller
-    order value count. The offsets table has one row per (group, bucket).
+    order value count. Totals of earlier buckets come from a table with one row
+    per (group, bucket); without a group, from ``exclusive_prefix`` in two levels.
     """
     agg = F.sum if how == "sum" else F.max
     keys = [*group, "__bucket"]
@@ -72,8 +103,12 @@ def prefix_within(
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
     local = b.withColumn("__local", agg(value).over(w))
     per_bucket = b.groupBy(*keys).agg(agg(value).alias("__part"))
-    earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(*keys, agg("__part").over(earlier).alias("__prev"))
+    if group:
+        earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+        before = per_bucket.select(*keys, agg("__part").over(earlier).alias("__prev"))
+    else:
+        # Without a group every bucket would meet in one window; carry totals in two levels instead.
+        before = exclusive_prefix(per_bucket, group, "__bucket", "__part", "__prev", how).select(*keys, "__prev")
     joined = join_null_safe(local, before, keys)
     if how == "sum":
         combined = F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__prev"), F.lit(0))
