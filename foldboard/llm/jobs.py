@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldboard.llm import line_runs, quality_rules, source_mix
+from foldboard.llm import chat_format, contamination, disclosure, line_runs, quality_rules, source_mix
 from foldboard.llm.storage import stored, table
 
 
@@ -35,3 +35,33 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs.select("doc_id", "lang", "text"), labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *quality_rules.CUTOFFS
     )
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that every document shares with the benchmark items, and whether that is too much."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    found = contamination.find_benchmark_text(docs, table(spark, base_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matched_items", lambda i: i.cast("string"))))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), "contaminated", "matches",
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of all conversations, read back from their formatted text."""
+    return chat_format.read_back(chat_format.format_chats(conversations))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of addresses, numbers and disclosing terms in every document."""
+    found = disclosure.find_personal_data(table(spark, base_dir, "documents").select("doc_id", "text"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, place))
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
