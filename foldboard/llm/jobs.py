@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldboard.llm import chat_format, contamination, disclosure, line_runs, quality_rules, source_mix
+from foldboard.llm import chat_format, contamination, disclosure, line_runs, quality_rules, repeated_windows, source_mix, token_counts
 from foldboard.llm.storage import stored, table
 
 
@@ -65,3 +67,20 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def token_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens.
+
+    The vocabulary is byte_bpe_50k.json in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that repeat passages of earlier ones, and the digest of the rest."""
+    return repeated_windows.remove_repeated_passages(table(spark, base_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
