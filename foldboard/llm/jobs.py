@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldboard.llm import chat_format, contamination, disclosure, line_runs, quality_rules, repeated_windows, source_mix, token_counts
+from foldboard.llm import (
+    chat_format,
+    contamination,
+    disclosure,
+    line_runs,
+    near_duplicates,
+    pitman_yor,
+    quality_rules,
+    repeated_windows,
+    source_mix,
+    token_counts,
+)
 from foldboard.llm.storage import stored, table
 
 
@@ -84,3 +95,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_windows.remove_repeated_passages(table(spark, base_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document is in, by sets of word pairs."""
+    found = near_duplicates.find_near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text"), shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model learned from about six sevenths of them."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return pitman_yor.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)

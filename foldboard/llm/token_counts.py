@@ -17,7 +17,7 @@ import json
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,13 +93,14 @@ class TokenTransducer:
         self.special = [t["content"] for t in vocabulary["added_tokens"]]
         self.growing = {t[:i] for t in self.tokens for i in range(1, len(t))}
         self.letters = byte_letters()
+        self.fits: dict[tuple[str, str], bool] = {}
+        self.pieces: dict[int, int] = {}
         self._reset()
 
     def _reset(self) -> None:
         self.states = [("", (("", 0),))]
         self.number = {self.states[0]: 0}
         self.steps: dict[tuple[int, str], tuple[int, int]] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether the merges turn the text of two tokens into just these two."""
@@ -140,6 +141,8 @@ class TokenTransducer:
     def count(self, piece: str) -> int:
         if len(self.states) > MAX_STATES:
             self._reset()
+        if len(self.fits) > MAX_PIECES:
+            self.fits.clear()
         state = total = 0
         for letter in piece.encode().decode("latin-1").translate(self.letters):
             state, more = self.steps.get((state, letter)) or self._compile(state, letter)
@@ -147,10 +150,16 @@ class TokenTransducer:
         return total
 
 
+@lru_cache(1)
+def _compiled(vocabulary: str) -> TokenTransducer:
+    """One transducer for all tasks of a worker process."""
+    return TokenTransducer(json.loads(vocabulary))
+
+
 def _count(vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = TokenTransducer(json.loads(vocabulary.value))
-        known: dict[int, int] = {}
+        transducer = _compiled(vocabulary.value)
+        known = transducer.pieces
         for batch in batches:
             for part in slices(batch):
                 texts, owner, counts = [], [], np.zeros(part.num_rows, np.int64)
