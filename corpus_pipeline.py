@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldboard.llm import contamination, line_runs, near_duplicates, quality_rules, source_mix
-from foldboard.llm.storage import free_name, stored, table
+from foldboard.llm.storage import restored, set_aside, stored, table
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop lines that newer documents hold too, if at least three documents have them."""
-    kept = line_runs.drop_recurring_lines(docs).select(*docs.columns)
+    kept = restored(line_runs.drop_recurring_lines(set_aside(docs, "doc_id", "text")), docs.columns, "doc_id", "text")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
@@ -34,24 +34,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
     found = near_duplicates.find_near_duplicates(docs.select("doc_id", "text"))
     firsts = found.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("of").alias("of"))
-    of = free_name(docs, "of")
-    kept = _only(docs, firsts).withColumn(of, F.xxhash64("text"))
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", of]).unionAll(kept.where("doc_id IS NULL")).drop(of)
+    kept = _only(set_aside(docs, "doc_id", "text"), firsts).withColumn("of", F.xxhash64("text"))
+    one = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "of"]).unionAll(kept.where("doc_id IS NULL"))
+    return restored(one, docs.columns, "doc_id", "text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents of which benchmark items make up a twentieth or more."""
-    found = contamination.find_benchmark_text(docs, table(spark, base_dir, "benchmark"))
-    return found.where("NOT contaminated").select(*docs.columns)
+    found = contamination.find_benchmark_text(set_aside(docs, "doc_id", "text"), table(spark, base_dir, "benchmark"))
+    return restored(found.where("NOT contaminated"), docs.columns, "doc_id", "text")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The final mix: every document as often as its source's target asks for."""
-    sized = source_mix.with_sizes(docs)
+    """The final mix: every document as often as its source's target asks for, in rows of its own."""
+    needed = "doc_id", "text", "source"
+    sized = source_mix.with_sizes(set_aside(docs, *needed))
     small = stored(sized.select("source", "size", "ticket"), "source_mix")
     plan = source_mix.thresholds(small, source_mix.source_targets(small))
     mixed = source_mix.mix_sources(sized, plan).where("taken_copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "taken_copies"))).select(*docs.columns, "copy")
+    return restored(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "taken_copies"))), docs.columns, *needed)
 
 
 STAGES = [

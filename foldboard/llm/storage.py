@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +28,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def free_name(df: DataFrame, wanted: str) -> str:
-    """``wanted``, or the first numbered form of it that is no column of ``df``."""
-    taken = {c.lower() for c in df.columns}
-    names = itertools.chain([wanted], (f"{wanted}_{i}" for i in itertools.count(2)))
-    return next(n for n in names if n.lower() not in taken)
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with only the ``needed`` columns by name and the others in a struct ``rest``.
+
+    Operators can then add columns of any name; ``restored`` brings the old columns back.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in needed]
+    return docs.select(*needed, (F.struct(*others) if others else F.struct(F.lit(True))).alias("rest"))
+
+
+def restored(result: DataFrame, columns: list[str], *needed: str) -> DataFrame:
+    """The ``columns`` that a table had before ``set_aside`` put all but ``needed`` into ``rest``."""
+    return result.select(*[F.col(c) if c in needed else F.col("rest").getField(c).alias(c) for c in columns])
 
 
 def let(value: Column, body) -> Column:
