@@ -150,7 +150,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans stand by kind in the order of ``KINDS``; those of one kind do not overlap, those of
     different kinds may. A null text becomes an empty one and has no spans.
     """
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    docs = docs.drop("spans").withColumn("text", F.coalesce("text", F.lit("")))
     found = docs.select("text").where(F.col("text").rlike("[0-9@]")).mapInArrow(
         _find_entities, "near array<struct<entity:bigint,context:bigint,term:bigint>>"
     )

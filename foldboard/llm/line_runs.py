@@ -89,9 +89,10 @@ def drop_recurring_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3
     A line whose key has at least ``min_chars`` characters and is found in at least
     ``min_docs`` documents stays only in the document with the largest id. Texts are split at
     line feeds; an empty text is one empty line, and a null text becomes an empty one. Rows
-    with the same id count as one document; rows without an id count as none and stay whole.
+    with the same id count as one document; rows without an id count as none and stay whole. Columns of ``docs`` with the names
+    of results or of the helpers ``of`` and ``dropped`` are left out.
     """
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    docs = docs.drop("of", "dropped", "n_lines", "n_dropped").withColumn("text", F.coalesce("text", F.lit("")))
     lines = docs.select("doc_id", F.xxhash64("text").alias("of"), F.posexplode(F.split("text", "\n")).alias("line", "key"))
     lines = lines.withColumn("key", line_key("key")).where((F.length("key") >= min_chars) & F.col("doc_id").isNotNull())
     lines = stored(lines.select("doc_id", "of", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")), "line_runs")

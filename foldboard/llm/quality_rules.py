@@ -26,6 +26,11 @@ CUTOFFS = {
     "stutter_share": (0.9, 0.7, 0.5, 0.3, 0.2, 0.1),
 }
 
+MEASURES = {
+    "text", "text_hash", "word_chars", "n_symbols", "capitals", "by_line", "by_word", "lines", "n_dup_lines",
+    "n_words", "stutters", "n_repeat_words", "of", "limits", "base_failed", "kept", *CUTOFFS,
+}
+
 
 def _covered(windows: Column) -> Column:
     """Words inside windows whose hash occurs twice or more in ``windows``, by position."""
@@ -68,7 +73,8 @@ def measured(docs: DataFrame) -> DataFrame:
     """Measures of every whole text beside the columns of ``docs`` but its text.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and one
-    column for each rule in ``CUTOFFS``. A null text counts as empty; its measures are 0.
+    column for each rule in ``CUTOFFS``. A null text counts as empty; its measures are 0. Columns of
+    ``docs`` with the names in ``MEASURES`` are left out.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE))) > 0)
@@ -76,7 +82,7 @@ def measured(docs: DataFrame) -> DataFrame:
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return (
         docs.select(
-            *[c for c in docs.columns if c != "text"],
+            *[c for c in docs.columns if c not in MEASURES],
             F.xxhash64("text").alias("text_hash"),
             (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
             count("[#*$%&|<>]").alias("n_symbols"),

@@ -150,9 +150,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     The words left are joined by single blanks; ``n_words`` counts them before, ``n_removed`` those
     removed. Words are compared as they are. A null text has none. Rows with the same id do not
-    remove each other's words; a null id counts as larger than all others.
+    remove each other's words; a null id counts as larger than all others. Columns of ``docs`` with the
+    names of results or of the helpers ``holder``, ``of`` and ``spans`` are left out.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("holder", "of", "spans", "n_words", "n_removed")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = {"holder": F.coalesce("doc_id", F.lit(2**63 - 1)), "of": F.coalesce(F.xxhash64("text"), F.lit(0))}
     spans = (

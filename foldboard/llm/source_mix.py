@@ -101,8 +101,10 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` (with sizes and tickets) beside their source's target and ``taken_copies``.
 
-    Every row stays; rows with no copies are not in the mix.
+    Every row stays; rows with no copies are not in the mix. Columns of ``docs`` with the names of
+    results, or of those of ``plan``, are left out.
     """
+    docs = docs.drop("of", "source_size", "target", "copies", "threshold", "taken_copies")
     plan = plan.withColumnRenamed("source", "of")
     extra = (F.col("ticket") < F.col("threshold")).cast("long")
     return (
