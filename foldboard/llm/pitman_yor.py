@@ -229,7 +229,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     sc, partitions = spark.sparkContext, int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    blocks = docs.select("doc_id", held, F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    blocks = docs.select("doc_id", held, F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     blocks = blocks.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
     parcels = stored(blocks.select("row", "held_out", "text").mapInArrow(_pack(4 * partitions), _PARCEL), "pitman_yor")
     texts = stored(blocks.drop("text"), "pitman_yor")
@@ -263,6 +263,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     end_score = float(np.log10(max(ends - DISCOUNT, 0.3) / (STRENGTH + total)))
     tokens, zero = F.col("n_words") + 1, F.lit(0.0)
+    alike = texts.groupBy("row").agg(F.count("*").alias("alike"))  # repeated rows have added up
+    sums = sums.join(alike, "row").select("row", (F.col("n_known") / F.col("alike")).alias("n_known"), *[(F.col(c) / F.col("alike")).alias(c) for c in ("base", "score")])
     return texts.join(sums, "row", "left").select(
         "doc_id", "held_out", tokens.alias("n_tokens"),
         (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
