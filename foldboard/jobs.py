@@ -424,7 +424,7 @@ def compare_frameworks_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
     answers = report.compare_frameworks_batch(runs, requests, meta)
     answers.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out}/reports")
-    return spark.read.parquet(f"{out}/reports").select(*answers.columns)
+    return spark.read.schema(answers.schema).parquet(f"{out}/reports").select(*answers.columns)
 
 
 def validate_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:

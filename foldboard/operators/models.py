@@ -39,11 +39,9 @@ def _categorical(columns: list[str]) -> list:
 
 
 def _training_rows(data: DataFrame) -> DataFrame | None:
-    """Rows not held out; all rows when the split leaves none; None when there is no data at all."""
+    """Rows not held out, or None when there are none to learn from."""
     train = data.where(~F.col("holdout"))
-    if not train.isEmpty():
-        return train
-    return None if data.isEmpty() else data
+    return None if train.isEmpty() else train
 
 
 def _empty_like(data: DataFrame, keep: list[str], extra: dict[str, str]) -> DataFrame:

@@ -12,6 +12,11 @@ from foldboard.operators.positions import ordinal
 TASK_PROPERTIES = ("nrows", "nfeatures", "name")
 
 
+def _numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Positions of tasks, which are few, as plain integers."""
+    return ordinal(df, order, name).withColumn(name, F.col(name).cast("int"))
+
+
 def tie_break():
     """Ties in any task order are broken by type (NULL first), then task, by code point."""
     return [F.col("type").asc_nulls_first(), F.col("task").asc()]
@@ -33,7 +38,7 @@ def order_tasks_by_property(facts: DataFrame, prop: str = "nrows") -> DataFrame:
     """Position of each (type, task) by a catalog property ascending, NULLs last."""
     if prop not in TASK_PROPERTIES:
         raise ValueError(f"unknown task property {prop!r}; expected one of {TASK_PROPERTIES}")
-    return ordinal(facts, [F.col(prop).asc_nulls_last(), *tie_break()])
+    return _numbered(facts, [F.col(prop).asc_nulls_last(), *tie_break()])
 
 
 def order_tasks_by_reference_score(prepared: DataFrame, summary: DataFrame, reference: str) -> DataFrame:
@@ -41,7 +46,7 @@ def order_tasks_by_reference_score(prepared: DataFrame, summary: DataFrame, refe
     pairs = prepared.select("type", "task").distinct()
     ref = summary.where(F.col("framework") == reference).select("type", "task", F.col("mean_score").alias("ref_score"))
     joined = join_null_safe(pairs, ref, ["type", "task"], "left")
-    return ordinal(joined, [F.col("ref_score").asc_nulls_last(), *tie_break()])
+    return _numbered(joined, [F.col("ref_score").asc_nulls_last(), *tie_break()])
 
 
 def task_labels(prepared: DataFrame, width: int = 16) -> DataFrame:
@@ -51,13 +56,13 @@ def task_labels(prepared: DataFrame, width: int = 16) -> DataFrame:
 
 def renumber(ordered: DataFrame, position: str = "position") -> DataFrame:
     """Renumber a filtered ordering 1..n, keeping its order."""
-    return ordinal(ordered.withColumnRenamed(position, "__old"), [F.col("__old").asc()], position).drop("__old")
+    return _numbered(ordered.withColumnRenamed(position, "__old"), [F.col("__old").asc()], position).drop("__old")
 
 
 def order_tasks_by(facts: DataFrame, key: Column, ascending: bool = True) -> DataFrame:
     """Position of each (type, task) by a caller's sort key (any Column over the facts), NULLs last."""
     k = key.asc_nulls_last() if ascending else key.desc_nulls_last()
-    return ordinal(facts, [k, *tie_break()])
+    return _numbered(facts, [k, *tie_break()])
 
 
 def framework_labels(frameworks: DataFrame, labels, column: str = "framework") -> DataFrame:

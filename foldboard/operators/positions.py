@@ -45,7 +45,7 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "position", part
         (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
     )
     joined = local.join(F.broadcast(offsets), "__pid")
-    return joined.withColumn(name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")).cast("int")).drop(
+    return joined.withColumn(name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")).drop(
         "__pid", "__local", "__off"
     )
 
