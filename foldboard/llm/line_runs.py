@@ -14,21 +14,48 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldboard.llm.storage import WHITE, stored
+from foldboard.llm.words import slices
 
 FANOUT = 2
 LINE = ["h1", "h2"]
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_WHITE = WHITE.encode()
+_LINES = "doc_id long, of long, line int, h1 long, h2 long"
 
 
-def line_key(line: Column) -> Column:
-    """The form in which lines are compared."""
-    return F.translate(F.btrim(line, F.lit(WHITE)), _UPPER, _LOWER)
+def line_key(line: bytes) -> bytes:
+    """The form in which lines are compared; in bytes, only ASCII letters have another case."""
+    return line.strip(_WHITE).lower()
+
+
+def _hash_lines(min_chars: int):
+    """A row with a 128-bit hash for each line whose key has at least ``min_chars`` characters."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows, numbers, digests = [], [], []
+                for row, text in enumerate(part.column("text").to_pylist()):
+                    for n, line in enumerate(text.encode().split(b"\n")):
+                        key = line_key(line)
+                        if len(key) >= min_chars and (key.isascii() or len(key.decode()) >= min_chars):
+                            rows.append(row)
+                            numbers.append(n)
+                            digests.append(blake2b(key, digest_size=16).digest())
+                h = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "of")), pa.array(numbers, pa.int32()), pa.array(h[:, 0].copy()), pa.array(h[:, 1].copy())],
+                    names=["doc_id", "of", "line", *LINE],
+                )
+
+    return hashes
 
 
 class LineRuns:
@@ -93,9 +120,8 @@ def drop_recurring_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3
     of results or of the helpers ``of`` and ``dropped`` are left out.
     """
     docs = docs.drop("of", "dropped", "n_lines", "n_dropped").withColumn("text", F.coalesce("text", F.lit("")))
-    lines = docs.select("doc_id", F.xxhash64("text").alias("of"), F.posexplode(F.split("text", "\n")).alias("line", "key"))
-    lines = lines.withColumn("key", line_key("key")).where((F.length("key") >= min_chars) & F.col("doc_id").isNotNull())
-    lines = stored(lines.select("doc_id", "of", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")), "line_runs")
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("of"), "text")
+    lines = stored(texts.mapInArrow(_hash_lines(min_chars), _LINES), "line_runs")
 
     index = LineRuns(docs.sparkSession)
     first, last = lines.agg(F.min("doc_id"), F.max("doc_id")).first()
