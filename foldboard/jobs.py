@@ -166,15 +166,6 @@ ONE_ANCHOR = "tunedforest"
 REFERENCE = "glideml"
 
 
-def scored_runs(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
-    """Selected, renamed runs of the default budget and platform, every repeat kept, typed and scored."""
-    runs = _runs(spark, base_dir)
-    qualities = tables.task_qualities(spark, base_dir)
-    selected = prepare.select_runs(runs, tables.framework_defs(spark, base_dir))
-    typed = selected.join(prepare.task_types(selected, qualities), "task", "left")
-    return prepare.score_rows(typed).select("task", "fold", "framework", "type", "score", *extra)
-
-
 def score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.score_summary(prepared(spark, base_dir))
 
@@ -184,7 +175,9 @@ def score_mean_std(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fold_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.fold_matrix(scored_runs(spark, base_dir))
+    selected = prepare.select_runs(_runs(spark, base_dir), tables.framework_defs(spark, base_dir))
+    types = prepare.task_types(selected, tables.task_qualities(spark, base_dir))
+    return summaries.fold_matrix(prepare.score_rows(selected), types)
 
 
 def fold_lists(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldboard.functions.expr import lower_key, nan_to_null, version_sort_key
+from foldboard.functions.expr import nan_to_null, version_sort_key
 from foldboard.operators.common import join_null_safe
 
 GROUP = ["type", "task", "framework"]
@@ -197,26 +197,23 @@ def coverage_by_framework(lists: DataFrame, nfolds: int = 10) -> DataFrame:
 
 
 def version_regressions(scored: DataFrame) -> DataFrame:
-    """Each framework's latest version against its previous one on the tasks both versions ran."""
+    """Each framework's latest version against its previous one on the tasks both versions ran.
+
+    Runs are averaged per version and task first, so no framework's runs meet in one task.
+    """
+    means = scored.groupBy("framework", "version", "task").agg(F.avg("score").alias("mean"))
     versions = scored.select("framework", "version").distinct().withColumn("__key", version_sort_key(F.col("version")))
     w = Window.partitionBy("framework").orderBy(F.col("__key").desc(), F.col("version").desc())
     ranked = versions.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= 2)
-    latest = ranked.where(F.col("__r") == 1).select("framework", F.col("version").alias("latest"))
-    previous = ranked.where(F.col("__r") == 2).select("framework", F.col("version").alias("previous"))
-    chosen = latest.join(previous, "framework")
-    rows = scored.join(chosen, "framework")
-    per_task = rows.groupBy("framework", "task", "latest", "previous").agg(
-        F.avg(F.when(F.col("version") == F.col("latest"), F.col("score"))).alias("mean_latest"),
-        F.avg(F.when(F.col("version") == F.col("previous"), F.col("score"))).alias("mean_previous"),
+    of_rank = lambda column, rank: F.max(F.when(F.col("__r") == rank, F.col(column)))
+    per_task = means.join(ranked.select("framework", "version", "__r"), ["framework", "version"]).groupBy("framework", "task").agg(
+        of_rank("version", 1).alias("latest"), of_rank("version", 2).alias("previous"),
+        of_rank("mean", 1).alias("mean_latest"), of_rank("mean", 2).alias("mean_previous"),
     )
     out = per_task.where(F.col("mean_latest").isNotNull() & F.col("mean_previous").isNotNull())
     return out.withColumn("delta", F.col("mean_latest") - F.col("mean_previous"))
 
 
-def lower_frameworks(df: DataFrame) -> DataFrame:
-    return df.withColumn("framework", lower_key(F.col("framework"))).withColumn("task", lower_key(F.col("task")))
-
-
 def rank_significance(summary: DataFrame, reference: str, alpha: float = 0.05) -> DataFrame:
     """Average ranks per task type and the Bonferroni-Dunn critical difference against a reference.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldboard.functions.expr import error_class, lower_key, metric_type, nan_to_null
+from foldboard.operators.common import join_null_safe
+from foldboard.operators.positions import exact_quantiles
 from foldboard.schema import FIT_METRICS
 
 DIMENSIONS = ("framework", "constraint", "mode", "task", "fold", "metric")
@@ -51,17 +53,25 @@ def failure_reasons(runs: DataFrame) -> DataFrame:
 
 
 def duration_summary(runs: DataFrame) -> DataFrame:
-    """Training and prediction time per framework and budget over successful runs."""
+    """Training and prediction time per framework and budget over successful runs.
+
+    The median comes from globally numbered values, so no group is held in one task.
+    """
+    group = ["framework", "constraint"]
     ok = runs.where(F.col("info").isNull() & nan_to_null(F.col("training_duration")).isNotNull())
-    return ok.groupBy(lower_key(F.col("framework")).alias("framework"), "constraint").agg(
+    ok = ok.withColumn("framework", lower_key(F.col("framework")))
+    medians = exact_quantiles(ok, "training_duration", group, [0.5], ["median_training"])
+    sums = ok.groupBy(*group).agg(
         F.count("*").alias("runs"),
         F.avg("training_duration").alias("mean_training"),
         F.min("training_duration").alias("min_training"),
         F.max("training_duration").alias("max_training"),
-        F.median("training_duration").alias("median_training"),
         F.avg(nan_to_null(F.col("predict_duration"))).alias("mean_predict"),
         (F.sum(nan_to_null(F.col("duration"))) / F.lit(3600.0)).alias("total_hours"),
     )
+    return join_null_safe(sums, medians, group).select(
+        *group, "runs", "mean_training", "min_training", "max_training", "median_training", "mean_predict", "total_hours"
+    )
 
 
 def metric_direction_check(runs: DataFrame) -> DataFrame:
@@ -79,8 +89,6 @@ def metric_direction_check(runs: DataFrame) -> DataFrame:
 
 def late_arrivals(runs: DataFrame, limit_hours: float = 24.0) -> DataFrame:
     """Runs that finished more than ``limit_hours`` before the newest run already seen."""
-    from foldboard.operators.positions import prefix_max_before
-
     seen = prefix_max_before(runs.select("run_seq", "utc"), "run_seq", "utc", "max_seen")
     late = seen.where(
         F.col("utc").isNotNull() & (F.col("utc") < F.col("max_seen") - F.expr(f"INTERVAL {int(limit_hours * 3600)} SECONDS"))

@@ -31,12 +31,15 @@ def summary_wide(summary: DataFrame, frameworks: list[str]) -> DataFrame:
     return summary.groupBy("type", "task").pivot("framework", frameworks).agg(F.first("mean_score"))
 
 
-def fold_matrix(scored_runs: DataFrame, value: str = "score") -> DataFrame:
-    """Mean and count of the non-null values per (type, task, fold, framework), repeats averaged."""
+def fold_matrix(scored_runs: DataFrame, types: DataFrame, value: str = "score") -> DataFrame:
+    """Mean and count of the non-null values per (type, task, fold, framework), repeats averaged.
+
+    ``types`` has the ``type`` of each ``task``; it is attached after averaging, so the runs of
+    a task never meet in one place.
+    """
     present = scored_runs.where(F.col(value).isNotNull())
-    return present.groupBy("type", "task", "fold", "framework").agg(
-        F.avg(value).alias("value"), F.count("*").alias("runs")
-    )
+    means = present.groupBy("task", "fold", "framework").agg(F.avg(value).alias("value"), F.count("*").alias("runs"))
+    return means.join(types, "task", "left").select("type", "task", "fold", "framework", "value", "runs")
 
 
 def fold_lists(prepared: DataFrame) -> DataFrame:

@@ -244,11 +244,13 @@ def failure_alerts(spark: SparkSession, source: str, out_dir: str, late_hours: i
         rows = batch.select("run_seq", "utc", "framework", "info")
         seen = prefix_max_before(rows, "run_seq", "utc", "__seen")
         if before is not None:
-            seen = seen.withColumn("__seen", F.greatest(F.col("__seen"), F.lit(before)))
+            seen = seen.withColumn("__seen", F.greatest(F.col("__seen"), F.lit(before.isoformat(" ")).cast("timestamp_ntz")))
         limit = F.expr(f"INTERVAL {int(late_hours)} HOURS")
+        # date_trunc would pass through the session's time zone.
+        hour_start = F.expr("utc - make_dt_interval(0, 0, minute(utc), extract(SECOND FROM utc))")
         kept = seen.where(F.col("utc").isNotNull() & ~F.coalesce(F.col("utc") < F.col("__seen") - limit, F.lit(False)))
         fresh = kept.groupBy(
-            lower_key(F.col("framework")).alias("framework"), F.date_trunc("hour", F.col("utc")).cast("timestamp_ntz").alias("window_start")
+            lower_key(F.col("framework")).alias("framework"), hour_start.alias("window_start")
         ).agg(F.count("*").alias("runs"), F.count_if(F.col("info").isNotNull()).alias("failures"))
 
         def add(old: DataFrame, new: DataFrame) -> DataFrame:

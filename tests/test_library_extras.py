@@ -6,13 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from foldboard.operators import metadata, ordering
+from foldboard.operators import comparisons, metadata, ordering
 from foldboard.sources import csv_files
 
 
 def test_scan_results_aligns_columns_by_name(spark, tmp_path):
     # Two small files made up for the test, with different column orders; the second lacks r2.
-    a = tmp_path / "x" / "a.csv"
+    a = tmp_path / "first batch" / "a.csv"
     b = tmp_path / "y" / "b.csv"
     os.makedirs(a.parent)
     os.makedirs(b.parent)
@@ -46,3 +46,14 @@ def test_framework_labels(spark):
     assert by_pos == {"a": "A", "b": "B", "c": "c"}
     assert by_map == {"a": "a", "b": "b", "c": "Cee"}
     assert by_fn == {"a": "A", "b": "B", "c": "C"}
+
+
+def test_version_regressions_compare_the_two_latest_versions(spark):
+    rows = [
+        ("a", "1.9", "t", 0.1), ("a", "1.9", "t", 0.3), ("a", "1.10", "t", 0.5), ("a", "1.2", "t", 0.9),
+        ("a", "1.10", "only new", 0.5), ("a", "1.9", "no score", None), ("a", "1.10", "no score", 0.5), ("b", "2.0", "t", 0.7),
+    ]
+    scored = spark.createDataFrame(rows, "framework string, version string, task string, score double")
+    (row,) = comparisons.version_regressions(scored).collect()
+    assert (row.framework, row.task, row.latest, row.previous) == ("a", "t", "1.10", "1.9")
+    assert abs(row.delta - 0.3) < 1e-12
