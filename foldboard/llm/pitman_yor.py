@@ -1,22 +1,25 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-Words are dishes in a restaurant whose new tables draw their word from a spelling model:
-letter by letter, each in the restaurant of the two letters before it. That restaurant
-orders new tables from the one of the last letter alone, which all contexts ending in this
-letter share, and this one from a restaurant without context. So the model also scores words
-that it has never seen. Seatings are sampled by Gibbs sweeps: all customers of a dish are
-seated anew, given the tables of everybody else. Predictive probabilities are averaged over
-the seatings of ``SWEEPS`` sweeps.
+Each word is a customer in the restaurant of the word before it. New tables of all these
+restaurants order their dish from one shared parent, the restaurant of words without context,
+and its new tables draw a word from a spelling model: letter by letter, each in the restaurant
+of the two letters before it, then of the last letter, then without context. So the model also
+scores words that it has never seen. Seatings are sampled by Gibbs sweeps: all customers are
+seated anew, given the tables of everybody else. Predictive probabilities are averaged over the
+seatings of all sweeps but the first, which only starts the others.
 
 The corpus is cut into blocks of texts. Each block sends one parcel per bucket of words, with
-its distinct words, how often they occur in training texts, and in which texts. A bucket thus
-sees all counts of its words, and returns sums per text. Only the spelling model goes to all
-tasks; its size is bounded by the cube of the number of byte values.
+its distinct words, the contexts they stand in, and how often in which texts. A bucket thus sees
+all counts of its words. It first merges them into a lexicon and then scores one parcel after
+another, so that a frequent word never fills a task. Contexts are told apart by ``CONTEXTS``
+values of a hash; the tables per context and the spelling model go to all tasks, and the size of
+both is fixed. Counts of words in contexts stay in the buckets and grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import itertools
+import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,21 +30,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldboard.llm.storage import stored
-from foldboard.llm.words import hash_words, mixed, slices, split_words
-
-DISCOUNT, STRENGTH = 0.7, 10.0
-SWEEPS = 3
-_PARCEL = "bucket int, words binary, trained binary, texts binary, row binary, times binary"
-_SUMS = "row long, n_known long, base double, score double"
+from foldboard.llm.words import hash_words, slices, split_words
+
+DISCOUNT, STRENGTH = 0.7, 10.0  # of words without context, and of letters
+CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 1.0
+CONTEXTS = 1 << 20
+SWEEPS = 4
+_COUNTS = "bucket int, block long, words binary, pairs binary, contexts binary, trained binary"
+_PARCEL = f"{_COUNTS}, texts binary, text binary, times binary"
+_SUMS = "block long, bucket int, text binary, known binary, base binary, score binary"
+_FINE = float(1 << 28)  # sums of logarithms travel as multiples of its inverse
+_MERGE_BYTES = 32 << 20
 _EDGE = 32  # white space, which no word holds, stands before and after the letters of a word
 
 
 class Spelling(NamedTuple):
-    """``log_p[a, b, x]`` of letter x after a and b; ``code`` numbers the letters; ``mass`` of a new table."""
+    """``log_p[a, b, x]`` of letter x after a and b; ``code`` numbers the letters."""
 
     code: np.ndarray
     log_p: np.ndarray
-    mass: float
 
     def score(self, joined: bytes) -> np.ndarray:
         """Natural log probability of each of the words joined by blanks."""
@@ -55,7 +62,7 @@ class Spelling(NamedTuple):
         return np.add.reduceat(self.log_p[a, b, x].astype(np.float64), starts)
 
 
-def seat(customers: np.ndarray, mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, mass: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
     """Tables of each dish after seating its customers; ``mass`` is the weight of a new table.
 
     The first customer opens a table. The others come in groups that double in size, and
@@ -65,7 +72,7 @@ def seat(customers: np.ndarray, mass: np.ndarray, rng: np.random.Generator) -> n
     seated = tables.copy()
     while (open_ := np.nonzero(seated < customers))[0].size:
         group = np.minimum(seated[open_], (customers - seated)[open_])
-        chance = mass[open_] / (mass[open_] + seated[open_] - DISCOUNT * tables[open_])
+        chance = mass[open_] / (mass[open_] + seated[open_] - discount * tables[open_])
         tables[open_] += rng.binomial(group, np.clip(chance, 0, 1))
         seated[open_] += group
     return tables
@@ -77,7 +84,7 @@ def _restaurant(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -
     return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * t) * parent) / (STRENGTH + c)
 
 
-def learn_spelling(code: np.ndarray, counts: np.ndarray, before: Spelling | None, mass: float, rng: np.random.Generator) -> Spelling:
+def learn_spelling(code: np.ndarray, counts: np.ndarray, before: Spelling | None, rng: np.random.Generator) -> Spelling:
     """One Gibbs sweep over the letter restaurants, given how often each letter follows two others."""
     size = counts.shape[0]
     even = np.full(size, 1 / size)
@@ -88,187 +95,315 @@ def learn_spelling(code: np.ndarray, counts: np.ndarray, before: Spelling | None
     root_c = singles.sum(0)
     root = seat(root_c, (STRENGTH + DISCOUNT * (root_c > 0).sum()) * even, rng)
     p = _restaurant(counts, pairs, _restaurant(singles_c, singles, _restaurant(root_c, root, even)))
-    return Spelling(code, np.log(p).astype(np.float32), mass)
+    return Spelling(code, np.log(p).astype(np.float32))
+
+
+class State(NamedTuple):
+    """What a sweep leaves for all tasks: open tables per context, and customers and tables of the shared parent."""
+
+    spelling: Spelling
+    open: np.ndarray
+    customers: int
+    tables: int
+
+    def new_words(self, joined: bytes) -> np.ndarray:
+        """The weight of each of the joined words at a new table of the shared parent."""
+        return (STRENGTH + DISCOUNT * self.tables) * np.exp(self.spelling.score(joined))
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compressed non-negative integers, the first bytes of all values first."""
+    planes = np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 3)
+
+
+def _integers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows), types)], names=list(names))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(c[i].as_py() for c in batch.columns)
 
 
 def _pack(buckets: int):
+    """Parcels of every block of texts; that of bucket -1 has the keys of the block's rows as ``words``."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             for part in slices(batch, size=8 << 20):
                 words = split_words(part.column("text"))
-                h, first, which = np.unique(hash_words(words, lower=True), return_index=True, return_inverse=True)
-                if not len(h):
+                hashes = hash_words(words, lower=True)
+                if not len(hashes):
                     continue
+                before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))
+                before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
+                context = (before >> np.uint64(44)).astype(np.int64)
+                h, first, which = np.unique(hashes, return_index=True, return_inverse=True)
                 bucket = (h % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 place = np.empty_like(order)
                 place[order] = np.arange(len(order))
-                row = words.row_of_word()
-                pairs, times = np.unique(place[which] * part.num_rows + row, return_counts=True)
-                word, text = pairs // part.num_rows, pairs % part.num_rows
+                found, times = np.unique((place[which] * CONTEXTS + context) * part.num_rows + words.row_of_word(), return_counts=True)
+                pair, text = np.divmod(found, part.num_rows)
+                new = np.flatnonzero(np.diff(pair, prepend=-1))
                 train = ~part.column("held_out").to_numpy(zero_copy_only=False)
-                trained = np.bincount(word, times * train[text], len(h)).astype(np.int32)
-                texts = np.bincount(word, minlength=len(h)).astype(np.int32)
-                rows = part.column("row").to_numpy()[text]
+                trained = np.add.reduceat(times * train[text], new)
+                texts = np.diff(new, append=len(pair))
+                pairs = np.bincount(pair[new] // CONTEXTS, minlength=len(h))
                 joined = words.text.tobytes().lower()
                 a, b = words.first[first[order]].tolist(), words.end[first[order]].tolist()
-                edges = np.flatnonzero(np.diff(np.concatenate(([-1], bucket[order], [-1])))).tolist()
-                upto = np.concatenate(([0], np.cumsum(texts)))
-                out = []
+                edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
+                to_pair = np.concatenate(([0], np.cumsum(pairs)))
+                to_text = np.append(new, len(pair))
+                block = random.getrandbits(62)  # parcels are stored before anybody reads this
+                out = [(-1, block, part.column("row").to_numpy().tobytes(), *[None] * 6)]
                 for i, j in zip(edges, edges[1:]):
-                    own = slice(int(upto[i]), int(upto[j]))
-                    data = (trained[i:j], texts[i:j], rows[own], times[own].astype(np.int32))
-                    out.append((int(bucket[order[i]]), squeeze(b" ".join([joined[x:y] for x, y in zip(a[i:j], b[i:j])])), *(squeeze(x.tobytes()) for x in data)))
-                kinds = (pa.int32(), *[pa.binary()] * 5)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=[c.split()[0] for c in _PARCEL.split(", ")])
+                    p = slice(int(to_pair[i]), int(to_pair[j]))
+                    t = slice(int(to_text[p.start]), int(to_text[p.stop]))
+                    own = zstandard.compress(b" ".join([joined[x:y] for x, y in zip(a[i:j], b[i:j])]), 3)
+                    numbers = pairs[i:j], pair[new[p]] % CONTEXTS, trained[p], texts[p], text[t], times[t]
+                    out.append((int(bucket[order[i]]), block, own, *map(_squeeze, numbers)))
+                yield _batch(out, _PARCEL)
 
     return pack
 
 
 class Lexicon(NamedTuple):
-    """The distinct words of a bucket joined by blanks, their training counts, and each parcel word's number."""
+    """Words joined by blanks in the order of their hashes, with contexts per word and counts per context."""
 
     joined: bytes
+    pairs: np.ndarray
+    contexts: np.ndarray
     counts: np.ndarray
-    which: np.ndarray
-
 
-def _lexicon(words: list[bytes], trained: list[bytes]) -> Lexicon:
-    open_ = zstandard.ZstdDecompressor().decompress
-    parts = split_words(pa.array([b" ".join(map(open_, words))]).cast(pa.large_string()))
-    _, first, which = np.unique(hash_words(parts), return_index=True, return_inverse=True)
-    counts = np.bincount(which, np.frombuffer(b"".join(map(open_, trained)), np.int32)).astype(np.int64)
-    text = parts.text.tobytes()
-    joined = b" ".join([text[a:b] for a, b in zip(parts.first[first].tolist(), parts.end[first].tolist())])
-    return Lexicon(joined, counts, which)
 
-
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list]]:
-    parcels = defaultdict(list)
-    for batch in batches:
-        for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns)):
-            parcels[bucket].append(parts)
-    for bucket in list(parcels):
-        yield bucket, list(zip(*parcels.pop(bucket)))
+def _open(words: bytes, pairs: bytes, contexts: bytes, trained: bytes) -> Lexicon:
+    return Lexicon(zstandard.decompress(words), _integers(pairs), _integers(contexts), _integers(trained))
 
 
-def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each bucket that occur in training texts."""
-    for bucket, (words, trained) in _by_bucket(batches):
-        lexicon = _lexicon(words, trained)
-        known = lexicon.counts > 0
-        joined = b" ".join([w for w, k in zip(lexicon.joined.split(b" "), known.tolist()) if k])
-        if joined:
-            counts = lexicon.counts[known]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int32()), pa.array([joined]), pa.array([counts.tobytes()]), pa.array([int(counts.sum())]), pa.array([len(counts)])],
-                names=["bucket", "words", "counts", "n", "distinct"],
-            )
+def _hashes(joined: bytes) -> np.ndarray:
+    return hash_words(split_words(pa.array([joined], pa.large_binary()).cast(pa.large_string())))
 
 
-def _tables(joined: bytes, counts: np.ndarray, model: Spelling | None, seed: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """A seating of the words of a bucket, and the weight that each has at a new table."""
-    mass = model.mass * np.exp(model.score(joined)) if model else np.zeros(len(counts))
-    return seat(counts, mass, np.random.default_rng(seed)), mass
+def _merge(parts: list[Lexicon]) -> Lexicon:
+    """One lexicon of what occurs in training texts."""
+    joined, pairs, contexts, counts = zip(*parts)
+    words = b" ".join(joined).split(b" ")
+    _, first, which = np.unique(_hashes(b" ".join(words)), return_index=True, return_inverse=True)
+    keys = np.repeat(which, np.concatenate(pairs)) * CONTEXTS + np.concatenate(contexts)
+    counts = np.concatenate(counts)
+    keys, at = np.unique(keys[counts > 0], return_inverse=True)
+    pairs = np.bincount(keys // CONTEXTS, minlength=len(first))
+    joined = b" ".join([words[i] for i in first[pairs > 0].tolist()])
+    return Lexicon(joined, pairs[pairs > 0], keys % CONTEXTS, np.bincount(at, counts[counts > 0]).astype(np.int64))
 
 
-def _letters(model, sweep: int):
-    """How often each letter follows two others in the words of all tables."""
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lexicon of each bucket, from parcels sorted by bucket."""
+    for bucket, parcels in itertools.groupby(_rows(batches), lambda r: r[0]):
+        parts, size = [], 0
+        for parcel in parcels:
+            parts.append(_open(*parcel[2:]))
+            size += sum(len(x) for x in parcel[2:])
+            if size > _MERGE_BYTES:
+                parts, size = [m for m in [_merge(parts)] if m.joined], 0
+        lexicon = _merge(parts) if parts else None
+        if lexicon and lexicon.joined:
+            numbers = map(_squeeze, lexicon[1:])
+            row = bucket, -1, zstandard.compress(lexicon.joined, 3), *numbers, int(lexicon.counts.sum()), len(lexicon.pairs)
+            yield _batch([row], f"{_COUNTS}, n long, distinct long")
+
+
+def _seated(lexicon: Lexicon, state: State | None, seed: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables of each word in each context, and the customers and tables these make at the shared parent."""
+    rng = np.random.default_rng(seed)
+    word = np.repeat(np.arange(len(lexicon.pairs)), lexicon.pairs)
+    mass, new = np.zeros(len(word)), np.zeros(len(lexicon.pairs))
+    if state:
+        new = state.new_words(lexicon.joined)
+        shared = (lexicon.pairs - DISCOUNT + new) / (STRENGTH + state.customers)
+        mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * state.open[lexicon.contexts]) * shared[word]
+    tables = seat(lexicon.counts, mass, rng, CONTEXT_DISCOUNT)
+    customers = np.bincount(word, tables).astype(np.int64)
+    return tables, customers, seat(customers, new, rng)
+
+
+def _sweep(state, number: int):
+    """Seat all words anew; count letters after two others (keys from 0) and tables and customers per context (below 0)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, joined, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "counts"))):
-                tables, _ = _tables(joined, np.frombuffer(counts, np.int64), model and model.value, (bucket, sweep))
-                x = np.frombuffer(joined + b" ", np.uint8).astype(np.int64)
-                ends = np.flatnonzero(x == _EDGE)
-                starts = np.concatenate(([0], ends[:-1] + 1))
-                b = np.concatenate(([_EDGE], x[:-1]))
-                a = np.concatenate(([_EDGE], b[:-1]))
-                a[starts] = _EDGE
-                keys, at = np.unique((a << 16) | (b << 8) | x, return_inverse=True)
-                n = np.bincount(at, np.repeat(tables, ends - starts + 1)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["letters", "n"])
+        letters = np.zeros(1 << 24, np.int64)
+        contexts = np.zeros((2, CONTEXTS), np.int64)
+        for bucket, _, *data in _rows(batches):
+            lexicon = _open(*data)
+            tables, _, spelled = _seated(lexicon, state and state.value, (bucket, number))
+            x = np.frombuffer(lexicon.joined + b" ", np.uint8).astype(np.int64)
+            ends = np.flatnonzero(x == _EDGE)
+            starts = np.concatenate(([0], ends[:-1] + 1))
+            b = np.concatenate(([_EDGE], x[:-1]))
+            a = np.concatenate(([_EDGE], b[:-1]))
+            a[starts] = _EDGE
+            keys, at = np.unique((a << 16) | (b << 8) | x, return_inverse=True)
+            letters[keys] += np.bincount(at, np.repeat(spelled, ends - starts + 1)).astype(np.int64)
+            for total, n in zip(contexts, (tables, lexicon.counts)):
+                total += np.bincount(lexicon.contexts, n, CONTEXTS).astype(np.int64)
+        seen, used = np.flatnonzero(letters), np.flatnonzero(contexts[1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate((seen, -1 - used))), *[pa.array(np.concatenate((letters[seen], n[used]))) for n in contexts]],
+            names=["key", "n", "customers"],
+        )
 
     return count
 
 
-def _score(models):
+class _Scorer:
+    """Averaged probabilities of words in contexts, from the lexicon of one bucket."""
+
+    def __init__(self, states: list[State], customers: np.ndarray, bucket: int, lexicon: Lexicon | None):
+        self.states, self.customers = states, customers
+        self.hashes, self.totals, self.keys = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64))
+        self.seated = [(np.empty(0), np.empty(0))] * (len(states) - 1)
+        if lexicon:
+            word = np.repeat(np.arange(len(lexicon.pairs)), lexicon.pairs)
+            self.hashes = _hashes(lexicon.joined)
+            self.totals = np.bincount(word, lexicon.counts).astype(np.int64)
+            self.keys = word * CONTEXTS + lexicon.contexts
+            seatings = [_seated(lexicon, state, (bucket, i)) for i, state in enumerate(states[:-1], 1)]
+            self.seated = [(lexicon.counts - CONTEXT_DISCOUNT * t, c - DISCOUNT * s) for t, c, s in seatings]
+
+    def score(self, joined: bytes, pairs: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word occurs in training texts, and the log10 probability of each word in each of its contexts."""
+        word = np.repeat(np.arange(len(pairs)), pairs)
+        at, known = _find(self.hashes, _hashes(joined))
+        pair, seen = _find(self.keys, at[word] * CONTEXTS + contexts)
+        seen &= known[word]
+        p = np.zeros(len(word))
+        for state, (in_context, shared) in zip(self.states[1:], self.seated):
+            parent = state.new_words(joined)
+            parent[known] += shared[at[known]]
+            parent /= STRENGTH + state.customers
+            p += (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * state.open[contexts]) * parent[word]
+            p[seen] += in_context[pair[seen]]
+        count = np.zeros(len(pairs), np.int64)
+        count[known] = self.totals[at[known]]
+        return count, np.log10(np.maximum(p / len(self.seated) / (CONTEXT_STRENGTH + self.customers[contexts]), 1e-300))
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in an ordered array, and whether it does."""
+    if not len(ordered):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return at, ordered[at] == wanted
+
+
+def _score(model):
+    """Sums per text of each parcel; the lexicon of a bucket comes before its parcels."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_, (spellings, total) = zstandard.ZstdDecompressor().decompress, models.value
-        for bucket, (words, trained, texts, row, times) in _by_bucket(batches):
-            lexicon = _lexicon(words, trained)
-            known = lexicon.counts > 0
-            own = b" ".join([w for w, k in zip(lexicon.joined.split(b" "), known.tolist()) if k])
-            p = np.zeros(len(known))
-            for sweep, model in enumerate(spellings, 1):
-                p += model.mass * np.exp(model.score(lexicon.joined))
-                if own:
-                    tables, _ = _tables(own, lexicon.counts[known], model, (bucket, sweep))
-                    p[known] += lexicon.counts[known] - DISCOUNT * tables
-            log_p = np.log10(np.maximum(p / len(spellings) / (STRENGTH + total), 1e-300))
-            texts, row, times = (np.frombuffer(b"".join(map(open_, x)), t) for x, t in ((texts, np.int32), (row, np.int64), (times, np.int32)))
-            word = np.repeat(lexicon.which, texts)
-            rows, at = np.unique(row, return_inverse=True)
-            sums = [np.bincount(at, times * v[word]) for v in (known, np.log10(lexicon.counts + 1), log_p)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=["row", "n_known", "base", "score"]
-            )
+        for bucket, parcels in itertools.groupby(_rows(batches), lambda r: r[0]):
+            scorer = None
+            for _, block, *counts, texts, text, times in parcels:
+                part = _open(*counts)
+                if block == -1:
+                    scorer = _Scorer(*model.value, bucket, part)
+                    continue
+                scorer = scorer or _Scorer(*model.value, bucket, None)
+                count, log_p = scorer.score(part.joined, part.pairs, part.contexts)
+                pair = np.repeat(np.arange(len(log_p)), _integers(texts))
+                word = np.repeat(np.arange(len(count)), part.pairs)[pair]
+                rows, at = np.unique(_integers(text), return_inverse=True)
+                times = _integers(times)
+                known, base, own = (np.bincount(at, times * v) for v in ((count > 0)[word], np.log10(count + 1)[word], -log_p[pair]))
+                yield _batch([(block, bucket, *map(_squeeze, (rows, known.astype(np.int64), np.rint(base * _FINE), np.rint(own * _FINE))))], _SUMS)
 
     return score
 
 
+def _add_up(sums: pa.Table) -> pa.Table:
+    """The sums of all buckets for each text of one block."""
+    rows, total = None, None
+    for _, bucket, text, *values in sorted(_rows(sums.to_batches()), key=lambda r: r[1]):
+        if bucket == -1:
+            rows = np.frombuffer(text, np.int64)
+            total = np.zeros((3, len(rows)), np.int64)
+        else:
+            total[:, _integers(text)] += np.stack([_integers(v) for v in values])
+    return pa.table({"row": rows, "n_known": total[0], "base": total[1] / _FINE, "score": -total[2] / _FINE})
+
+
+def _learn(lexicon: DataFrame) -> tuple[list[State], np.ndarray]:
+    """The states that all sweeps leave, and the customers per context."""
+    sc, rng = lexicon.sparkSession.sparkContext, np.random.default_rng(1)
+    states: list[State] = []
+    for sweep in range(SWEEPS):
+        before = sc.broadcast(states[-1]) if states else None
+        found = lexicon.mapInArrow(_sweep(before, sweep), "key long, n long, customers long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("customers").alias("customers"))
+        key, n, customers = (c.to_numpy() for c in found.toArrow().columns)
+        letters, count, context = key[key >= 0], n[key >= 0], -1 - key[key < 0]
+        present = np.union1d(letters & 255, [_EDGE])
+        code = np.full(256, len(present))  # one place for all bytes that no training word has
+        code[present] = np.arange(len(present))
+        counts = np.zeros((len(present) + 1,) * 3, np.int64)
+        counts[code[letters >> 16], code[(letters >> 8) & 255], code[letters & 255]] = count
+        open_, seated = np.zeros((2, CONTEXTS), np.int64)
+        open_[context], seated[context] = n[key < 0], customers[key < 0]
+        spelling = learn_spelling(code, counts, states[-1].spelling if states else None, rng)
+        states.append(State(spelling, open_, int(open_.sum()), int(count[(letters & 255) == _EDGE].sum())))
+    return states, seated
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id`` and scores of every text, under a model of the texts that are not held out.
 
     ``n_tokens`` counts words and one end; ``n_known`` those that occur in training texts;
     ``train_tokens`` all tokens in these. ``score`` is the model's log10 probability of the text,
     ``base_score`` that of single words with one added to each count. Words are compared without
-    regard to ASCII case. A null text is empty and has only its end.
+    regard to ASCII case. A null text is empty and has only its end. After every word, the text
+    ends with the share that ends have among training tokens.
     """
     spark = docs.sparkSession
-    sc, partitions = spark.sparkContext, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    blocks = docs.select("doc_id", held, F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
-    blocks = blocks.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
-    parcels = stored(blocks.select("row", "held_out", "text").mapInArrow(_pack(4 * partitions), _PARCEL), "pitman_yor")
-    texts = stored(blocks.drop("text"), "pitman_yor")
+    texts = docs.select("doc_id", held, F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
+    parcels = stored(texts.select("row", "held_out", "text").mapInArrow(_pack(4 * partitions), _PARCEL), "pitman_yor")
+    texts = stored(texts.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")).drop("text"), "pitman_yor")
 
+    counts = [c.split()[0] for c in _COUNTS.split(", ")]
+    in_buckets = parcels.where("bucket >= 0")
     lexicon = stored(
-        parcels.select("bucket", "words", "trained").repartition(partitions, "bucket")
-        .mapInArrow(_learned, "bucket int, words binary, counts binary, n long, distinct long"),
+        in_buckets.select(*counts).repartition(partitions, "bucket").sortWithinPartitions("bucket")
+        .mapInArrow(_learned, f"{_COUNTS}, n long, distinct long"),
         "pitman_yor",
     )
     n, distinct = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     ends = texts.where("not held_out").count()
     total, distinct = n + ends, distinct + (ends > 0)
+    lexicon = lexicon.select(*counts)
 
-    spellings: list[Spelling] = []
-    rng = np.random.default_rng(1)
-    for sweep in range(SWEEPS):
-        model = sc.broadcast(spellings[-1]) if spellings else None
-        found = lexicon.mapInArrow(_letters(model, sweep), "letters long, n long").groupBy("letters").agg(F.sum("n").alias("n")).toPandas()
-        key, count = found["letters"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        present = np.union1d(key & 255, [_EDGE])
-        code = np.full(256, len(present))  # one place for all bytes that no training word has
-        code[present] = np.arange(len(present))
-        counts = np.zeros((len(present) + 1,) * 3, np.int64)
-        counts[code[key >> 16], code[(key >> 8) & 255], code[key & 255]] = count
-        tables = int(count[(key & 255) == _EDGE].sum())
-        spellings.append(learn_spelling(code, counts, spellings[-1] if spellings else None, STRENGTH + DISCOUNT * tables, rng))
-
+    model = spark.sparkContext.broadcast(_learn(lexicon))
     sums = (
-        parcels.repartition(partitions, "bucket").mapInArrow(_score(sc.broadcast((spellings, total))), _SUMS)
-        .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_known", "base", "score")])
+        lexicon.unionByName(in_buckets, allowMissingColumns=True)
+        .repartition(partitions, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(_score(model), _SUMS)
     )
-    end_score = float(np.log10(max(ends - DISCOUNT, 0.3) / (STRENGTH + total)))
+    rows = parcels.where("bucket = -1").select("block", "bucket", F.col("words").alias("text"))
+    by_text = rows.unionByName(sums, allowMissingColumns=True).groupBy("block").applyInArrow(_add_up, "row long, n_known long, base double, score double")
+    by_text = by_text.groupBy("row").agg(*[F.max(c).alias(c) for c in ("n_known", "base", "score")])  # repeated rows are alike
+    end = (ends + 0.5) / (total + 1)
     tokens, zero = F.col("n_words") + 1, F.lit(0.0)
-    alike = texts.groupBy("row").agg(F.count("*").alias("alike"))  # repeated rows have added up
-    sums = sums.join(alike, "row").select("row", (F.col("n_known") / F.col("alike")).alias("n_known"), *[(F.col(c) / F.col("alike")).alias(c) for c in ("base", "score")])
-    return texts.join(sums, "row", "left").select(
+    return texts.join(by_text, "row", "left").select(
         "doc_id", "held_out", tokens.alias("n_tokens"),
         (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.coalesce("base", zero) + float(np.log10(ends + 1)) - tokens * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.coalesce("score", zero) + end_score).alias("score"),
+        (F.coalesce("score", zero) + F.col("n_words") * float(np.log10(1 - end)) + float(np.log10(end))).alias("score"),
     )

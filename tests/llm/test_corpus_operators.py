@@ -180,3 +180,19 @@ def test_scores_prefer_text_like_the_training_text(spark):
     got = {r.doc_id: r for r in scored.collect()}
     assert got[1000].score > got[1001].score + 50 and got[1000].n_known == 51 and got[1001].n_known == 1
     assert got[0].train_tokens == 200 * 51
+
+
+def test_word_order_raises_scores_of_held_out_texts(spark):
+    rng = random.Random(3)
+    chain = {w: [f"w{rng.randrange(200)}" for _ in range(3)] for w in (f"w{i}" for i in range(200))}
+
+    def text(ordered: bool) -> str:
+        words = ["w0"]
+        while len(words) < 60:
+            words.append(rng.choice(chain[words[-1]]))
+        return " ".join(words if ordered else rng.sample(words, len(words)))
+
+    rows = [(i, text(ordered=i < 430)) for i in range(460)]
+    scored = pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 400).where("held_out")
+    ordered, shuffled = (scored.where(c).agg(F.avg("score"), F.avg("base_score")).first() for c in ("doc_id < 430", "doc_id >= 430"))
+    assert ordered[0] > shuffled[0] + 40 and ordered[0] > ordered[1] + 40
