@@ -34,10 +34,13 @@ from foldboard.llm.words import hash_words, slices, split_words
 
 DISCOUNT, STRENGTH = 0.7, 10.0  # of words without context, and of letters
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 1.0
-CONTEXTS = 1 << 20
+CONTEXTS = 1 << 18
 SWEEPS = 4
 _COUNTS = "bucket int, block long, words binary, pairs binary, contexts binary, trained binary"
 _PARCEL = f"{_COUNTS}, texts binary, text binary, times binary"
+_TOTALS = "segment long, data binary"
+_SEGMENT = 1 << 16  # totals that travel together
+_LETTERS = 1 << 24  # totals of letters after two others; those of contexts stand behind them
 _SUMS = "block long, bucket int, text binary, known binary, base binary, score binary"
 _FINE = float(1 << 28)  # sums of logarithms travel as multiples of its inverse
 _MERGE_BYTES = 32 << 20
@@ -135,7 +138,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _pack(buckets: int):
-    """Parcels of every block of texts; that of bucket -1 has the keys of the block's rows as ``words``."""
+    """Parcels of every block of texts; that of bucket -1 has the keys of the block's rows and their numbers of words."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +149,7 @@ def _pack(buckets: int):
                     continue
                 before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))
                 before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
-                context = (before >> np.uint64(44)).astype(np.int64)
+                context = (before >> np.uint64(46)).astype(np.int64)
                 h, first, which = np.unique(hashes, return_index=True, return_inverse=True)
                 bucket = (h % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -165,7 +168,7 @@ def _pack(buckets: int):
                 to_pair = np.concatenate(([0], np.cumsum(pairs)))
                 to_text = np.append(new, len(pair))
                 block = random.getrandbits(62)  # parcels are stored before anybody reads this
-                out = [(-1, block, part.column("row").to_numpy().tobytes(), *[None] * 6)]
+                out = [(-1, block, part.column("row").to_numpy().tobytes(), _squeeze(np.diff(words.rows)), *[None] * 5)]
                 for i, j in zip(edges, edges[1:]):
                     p = slice(int(to_pair[i]), int(to_pair[j]))
                     t = slice(int(to_text[p.start]), int(to_text[p.stop]))
@@ -238,11 +241,10 @@ def _seated(lexicon: Lexicon, state: State | None, seed: tuple[int, int]) -> tup
 
 
 def _sweep(state, number: int):
-    """Seat all words anew; count letters after two others (keys from 0) and tables and customers per context (below 0)."""
+    """Seat all words anew; count letters after two others, then tables and customers per context."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = np.zeros(1 << 24, np.int64)
-        contexts = np.zeros((2, CONTEXTS), np.int64)
+        totals = np.zeros(_LETTERS + 2 * CONTEXTS, np.int64)
         for bucket, _, *data in _rows(batches):
             lexicon = _open(*data)
             tables, _, spelled = _seated(lexicon, state and state.value, (bucket, number))
@@ -253,18 +255,22 @@ def _sweep(state, number: int):
             a = np.concatenate(([_EDGE], b[:-1]))
             a[starts] = _EDGE
             keys, at = np.unique((a << 16) | (b << 8) | x, return_inverse=True)
-            letters[keys] += np.bincount(at, np.repeat(spelled, ends - starts + 1)).astype(np.int64)
-            for total, n in zip(contexts, (tables, lexicon.counts)):
-                total += np.bincount(lexicon.contexts, n, CONTEXTS).astype(np.int64)
-        seen, used = np.flatnonzero(letters), np.flatnonzero(contexts[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((seen, -1 - used))), *[pa.array(np.concatenate((letters[seen], n[used]))) for n in contexts]],
-            names=["key", "n", "customers"],
-        )
+            totals[keys] += np.bincount(at, np.repeat(spelled, ends - starts + 1)).astype(np.int64)
+            for start, n in ((_LETTERS, tables), (_LETTERS + CONTEXTS, lexicon.counts)):
+                totals[start : start + CONTEXTS] += np.bincount(lexicon.contexts, n, CONTEXTS).astype(np.int64)
+        segments = totals.reshape(-1, _SEGMENT)
+        rows = [(int(i), _squeeze(segments[i])) for i in np.flatnonzero(segments.any(1))]
+        if rows:
+            yield _batch(rows, _TOTALS)
 
     return count
 
 
+def _add_segments(parts: pa.Table) -> pa.Table:
+    total = sum(_integers(data.as_py()) for data in parts["data"])
+    return pa.table({"segment": parts["segment"][:1], "data": pa.array([_squeeze(total)])})
+
+
 class _Scorer:
     """Averaged probabilities of words in contexts, from the lexicon of one bucket."""
 
@@ -331,14 +337,13 @@ def _score(model):
 
 def _add_up(sums: pa.Table) -> pa.Table:
     """The sums of all buckets for each text of one block."""
-    rows, total = None, None
-    for _, bucket, text, *values in sorted(_rows(sums.to_batches()), key=lambda r: r[1]):
+    for _, bucket, text, *values, n_words in sorted(_rows(sums.to_batches()), key=lambda r: r[1]):
         if bucket == -1:
-            rows = np.frombuffer(text, np.int64)
+            rows, words = np.frombuffer(text, np.int64), _integers(n_words)
             total = np.zeros((3, len(rows)), np.int64)
         else:
             total[:, _integers(text)] += np.stack([_integers(v) for v in values])
-    return pa.table({"row": rows, "n_known": total[0], "base": total[1] / _FINE, "score": -total[2] / _FINE})
+    return pa.table({"row": rows, "n_words": words, "n_known": total[0], "base": total[1] / _FINE, "score": -total[2] / _FINE})
 
 
 def _learn(lexicon: DataFrame) -> tuple[list[State], np.ndarray]:
@@ -347,19 +352,20 @@ def _learn(lexicon: DataFrame) -> tuple[list[State], np.ndarray]:
     states: list[State] = []
     for sweep in range(SWEEPS):
         before = sc.broadcast(states[-1]) if states else None
-        found = lexicon.mapInArrow(_sweep(before, sweep), "key long, n long, customers long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("customers").alias("customers"))
-        key, n, customers = (c.to_numpy() for c in found.toArrow().columns)
-        letters, count, context = key[key >= 0], n[key >= 0], -1 - key[key < 0]
+        found = lexicon.mapInArrow(_sweep(before, sweep), _TOTALS).groupBy("segment").applyInArrow(_add_segments, _TOTALS)
+        totals = np.zeros(_LETTERS + 2 * CONTEXTS, np.int64)
+        for segment, data in _rows(found.toArrow().to_batches()):
+            totals[segment * _SEGMENT : (segment + 1) * _SEGMENT] = _integers(data)
+        letters = np.flatnonzero(totals[:_LETTERS])
+        count, (open_, seated) = totals[letters], totals[_LETTERS:].reshape(2, CONTEXTS)
         present = np.union1d(letters & 255, [_EDGE])
         code = np.full(256, len(present))  # one place for all bytes that no training word has
         code[present] = np.arange(len(present))
         counts = np.zeros((len(present) + 1,) * 3, np.int64)
         counts[code[letters >> 16], code[(letters >> 8) & 255], code[letters & 255]] = count
-        open_, seated = np.zeros((2, CONTEXTS), np.int64)
-        open_[context], seated[context] = n[key < 0], customers[key < 0]
         spelling = learn_spelling(code, counts, states[-1].spelling if states else None, rng)
-        states.append(State(spelling, open_, int(open_.sum()), int(count[(letters & 255) == _EDGE].sum())))
-    return states, seated
+        states.append(State(spelling, open_.astype(np.float32), int(open_.sum()), int(count[(letters & 255) == _EDGE].sum())))
+    return states, seated.astype(np.float32)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -376,7 +382,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", held, F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     parcels = stored(texts.select("row", "held_out", "text").mapInArrow(_pack(4 * partitions), _PARCEL), "pitman_yor")
-    texts = stored(texts.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")).drop("text"), "pitman_yor")
+    texts = stored(texts.drop("text"), "pitman_yor")
 
     counts = [c.split()[0] for c in _COUNTS.split(", ")]
     in_buckets = parcels.where("bucket >= 0")
@@ -395,15 +401,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         lexicon.unionByName(in_buckets, allowMissingColumns=True)
         .repartition(partitions, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(_score(model), _SUMS)
     )
-    rows = parcels.where("bucket = -1").select("block", "bucket", F.col("words").alias("text"))
-    by_text = rows.unionByName(sums, allowMissingColumns=True).groupBy("block").applyInArrow(_add_up, "row long, n_known long, base double, score double")
-    by_text = by_text.groupBy("row").agg(*[F.max(c).alias(c) for c in ("n_known", "base", "score")])  # repeated rows are alike
+    rows = parcels.where("bucket = -1").select("block", "bucket", F.col("words").alias("text"), F.col("pairs").alias("n_words"))
+    sums = sums.unionByName(rows, allowMissingColumns=True)
+    by_text = sums.groupBy("block").applyInArrow(_add_up, "row long, n_words long, n_known long, base double, score double")
+    by_text = by_text.groupBy("row").agg(*[F.max(c).alias(c) for c in ("n_words", "n_known", "base", "score")])  # repeated rows are alike
     end = (ends + 0.5) / (total + 1)
-    tokens, zero = F.col("n_words") + 1, F.lit(0.0)
+    words, zero = F.coalesce("n_words", F.lit(0)), F.lit(0.0)
+    tokens = words + 1
     return texts.join(by_text, "row", "left").select(
         "doc_id", "held_out", tokens.alias("n_tokens"),
         (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.coalesce("base", zero) + float(np.log10(ends + 1)) - tokens * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.coalesce("score", zero) + F.col("n_words") * float(np.log10(1 - end)) + float(np.log10(end))).alias("score"),
+        (F.coalesce("score", zero) + words * float(np.log10(1 - end)) + float(np.log10(end))).alias("score"),
     )
