@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+_AT_ONCE = 1 << 16  # words hashed together, as this takes some 40 bytes for each of theirs
 
 
 def _table(separators: bytes) -> np.ndarray:
@@ -90,13 +91,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def hash_words(words: Words, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of every word; with ``lower``, ASCII capitals count as small letters."""
-    sizes = words.end - words.first
-    if not len(sizes):
-        return np.empty(0, np.uint64)
+    parts = [_hash(words.text, words.first[i : i + _AT_ONCE], words.end[i : i + _AT_ONCE], lower) for i in range(0, len(words.first), _AT_ONCE)]
+    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+
+
+def _hash(text: np.ndarray, first: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
+    sizes = end - first
     starts = np.cumsum(sizes) - sizes
     within = np.arange(int(sizes.sum())) - np.repeat(starts, sizes)
-    at = np.repeat(words.first, sizes) + within
-    values = (_LOWER_BYTE if lower else _BYTE)[words.text[at]] * _PLACE[within & 0xFFFF]
+    at = np.repeat(first, sizes) + within
+    values = (_LOWER_BYTE if lower else _BYTE)[text[at]] * _PLACE[within & 0xFFFF]
     if sizes.max() > 1 << 16:
         values *= (2 * (within >> 16) + 1).astype(np.uint64)
     return mixed(np.add.reduceat(values, starts) + sizes.astype(np.uint64))
