@@ -24,6 +24,7 @@ from foldboard.operators import (
     normalize,
     ordering,
     profile,
+    suite,
     summaries,
 )
 from foldboard.operators.frameworks import order_frameworks as order_framework_labels
@@ -640,3 +641,56 @@ def export_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average ranks per task type with the critical difference against the reference framework."""
     return comparisons.rank_significance(score_summary(spark, base_dir), REFERENCE)
+
+
+# --- the benchmark suite -------------------------------------------------------------------
+
+
+def _suite_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.read_table(spark, base_dir, "suite_runs")
+
+
+def _suite_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepare.prepare_results(
+        _suite_runs(spark, base_dir), tables.task_qualities(spark, base_dir), tables.framework_defs(spark, base_dir)
+    )
+
+
+def critical_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which frameworks differ significantly in their average rank over the suite."""
+    return suite.critical_difference(suite.task_means(_suite_prepared(spark, base_dir)))
+
+
+def framework_pairwise_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed-rank test of every pair of frameworks over the suite tasks that both completed."""
+    return suite.pairwise_tests(suite.task_means(_suite_prepared(spark, base_dir)), ZERO_ANCHOR, ONE_ANCHOR)
+
+
+def task_headroom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the best framework of each suite task is from a perfect score."""
+    return suite.task_headroom(_suite_prepared(spark, base_dir), tables.framework_defs(spark, base_dir), ZERO_ANCHOR)
+
+
+def strengths_by_dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean normalised score and wins of each framework by problem type and dataset size."""
+    selected = prepare.select_runs(_suite_runs(spark, base_dir), tables.framework_defs(spark, base_dir))
+    normalized = normalize.normalize(_suite_prepared(spark, base_dir), ZERO_ANCHOR, ONE_ANCHOR, per="task")
+    return suite.strengths_by_profile(normalized, prepare.task_ids(selected), tables.task_qualities(spark, base_dir))
+
+
+def time_budget_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each framework's mean normalised score changes with the time it is given."""
+    selected = prepare.select_runs(_suite_runs(spark, base_dir), tables.framework_defs(spark, base_dir), constraint=None)
+    last = F.max_by(F.struct("result", "auc", "acc", "r2"), "run_seq").alias("last")
+    latest = selected.groupBy("constraint", "task", "fold", "framework").agg(last).select("constraint", "task", "fold", "framework", "last.*")
+    return suite.time_budget_curve(prepare.score_rows(latest), ZERO_ANCHOR, ONE_ANCHOR, "1h8c")
+
+
+def framework_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The few frameworks that together reach the best scores over the suite."""
+    scaled = suite.scaled_means(suite.task_means(_suite_prepared(spark, base_dir)), ZERO_ANCHOR, ONE_ANCHOR)
+    v = F.coalesce((F.col("m") - F.col("zero")) / F.col("width"), F.lit(0.0))
+    path = run_dir(spark, "framework_portfolio")
+    scaled.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("framework", v))).alias("v")).write.parquet(path)
+    chosen = suite.portfolio(spark.read.schema("task string, v map<string, double>").parquet(path))
+    return spark.createDataFrame(chosen, "position int, framework string, value double, gain double")
