@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldboard.functions.expr import error_class, lower_key, metric_type, nan_to_null
 from foldboard.operators.common import join_null_safe
-from foldboard.operators.positions import exact_quantiles
+from foldboard.operators.positions import exact_quantiles, prefix_max_before
 from foldboard.schema import FIT_METRICS
 
 DIMENSIONS = ("framework", "constraint", "mode", "task", "fold", "metric")

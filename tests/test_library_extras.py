@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from foldboard.operators import comparisons, metadata, ordering
+from foldboard.operators import comparisons, metadata, ordering, profile
 from foldboard.sources import csv_files
 
 
@@ -57,3 +58,10 @@ def test_version_regressions_compare_the_two_latest_versions(spark):
     (row,) = comparisons.version_regressions(scored).collect()
     assert (row.framework, row.task, row.latest, row.previous) == ("a", "t", "1.10", "1.9")
     assert abs(row.delta - 0.3) < 1e-12
+
+
+def test_late_arrivals_are_measured_against_the_newest_earlier_run(spark):
+    at = lambda day, hour=0: datetime(2024, 1, day, hour)
+    rows = [(0, at(5)), (1, at(3)), (2, None), (3, at(4, 1)), (4, at(9)), (20_000, at(5))]
+    got = profile.late_arrivals(spark.createDataFrame(rows, "run_seq long, utc timestamp")).collect()
+    assert sorted((r.run_seq, r.lateness_seconds) for r in got) == [(1, 2 * 86400), (20_000, 4 * 86400)]
