@@ -1,15 +1,18 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Every rule rejects documents whose measure exceeds a cutoff. A cutoff is used only
-where labelled good documents prove, by an exact binomial test, that it wrongly
-rejects at most a set share of good documents. The test is made for each stratum
-and rule with the error level divided by their number (Bonferroni); within a rule,
-cutoffs are tried from the mildest on and the first that fails ends the search, so
-trying several costs no further correction. Everything is DataFrame expressions.
+Every rule rejects documents whose measure exceeds a cutoff. Cutoffs are used only
+where labelled good documents prove, by an exact binomial test, that all rules
+together wrongly reject at most a set share of good documents. The error level is
+divided by the number of strata (Bonferroni). Within a stratum, one fixed sequence
+of steps tightens one rule at a time, from the mildest cutoffs on, and the first
+step that fails ends the search, so trying several costs no further correction.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ CUTOFFS = {
     "repeated_word_share": (0.9, 0.7, 0.5, 0.3, 0.2, 0.1),
     "stutter_share": (0.9, 0.7, 0.5, 0.3, 0.2, 0.1),
 }
+#: The rule that each step tightens, and its new cutoff: first all mildest cutoffs, then all second ones, and so on.
+STEPS = [(rule, c) for cutoffs in zip_longest(*CUTOFFS.values()) for rule, c in zip(CUTOFFS, cutoffs) if c is not None]
 
 MEASURES = {
     "text", "text_hash", "word_chars", "n_symbols", "capitals", "by_line", "by_word", "lines", "n_dup_lines",
@@ -119,27 +124,24 @@ def false_rejection_p(rejected: Column, good: Column, risk: float) -> Column:
 
 
 def certified_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02, level: float = 0.05) -> DataFrame:
-    """The strictest certified cutoff per stratum and rule: ``stratum``, then a column per rule.
+    """The strictest certified cutoffs per stratum: ``stratum``, then a column per rule.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). ``risk`` is the largest share of good
     documents that all rules of a stratum may reject together, ``level`` the chance that any
     certificate is wrong. A rule without a certified cutoff is null and rejects nothing.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
+    first = F.least(*[F.when(F.col(rule) > c, F.lit(i)) for i, (rule, c) in enumerate(STEPS)])
     counts = (
-        measures.join(good, "doc_id", "left_semi").groupBy(F.col(stratum).alias("stratum"))
-        .agg(F.count("*").alias("good"), *[
-            F.array(*[F.count_if(F.col(rule) > c) for c in cutoffs]).alias(rule) for rule, cutoffs in CUTOFFS.items()
-        ])
+        measures.join(good, "doc_id", "left_semi").select(F.col(stratum).alias("stratum"), first.alias("first")).groupBy("stratum")
+        .agg(F.count("*").alias("good"), F.array(*[F.count_if(F.col("first") <= i) for i in range(len(STEPS))]).alias("rejected"))
     )
-    each = level / len(CUTOFFS) / F.count("*").over(Window.partitionBy())
-
-    def strictest(rule: str) -> Column:
-        passed = F.transform(F.col(rule), lambda k: false_rejection_p(k, F.col("good"), risk / len(CUTOFFS)) <= F.col("each"))
-        run = F.coalesce(F.nullif(F.array_position(passed, False), F.lit(0)) - 1, F.size(passed)).cast("int")
-        return F.when(run > 0, F.get(F.array(*map(F.lit, CUTOFFS[rule])), run - 1))
-
-    return counts.withColumn("each", each).select("stratum", *[strictest(r).alias(r) for r in CUTOFFS])
+    each = level / F.count("*").over(Window.partitionBy())
+    passed = F.transform("rejected", lambda k: false_rejection_p(k, F.col("good"), risk) <= F.col("each"))
+    certified = F.coalesce(F.nullif(F.array_position("passed", False), F.lit(0)) - 1, F.size("passed"))
+    strictest = lambda rule: F.least(*[F.when(F.col("certified") > i, F.lit(c)) for i, (r, c) in enumerate(STEPS) if r == rule])
+    steps = counts.withColumn("each", each).withColumn("passed", passed).withColumn("certified", certified)
+    return steps.select("stratum", *[strictest(rule).alias(rule) for rule in CUTOFFS])
 
 
 def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -172,6 +172,16 @@ def test_quality_cutoffs_need_proof(spark):
     assert quality_rules.certified_cutoffs(quality_rules.measured(few), few).first().symbols_per_word is None
 
 
+def test_a_few_hundred_good_documents_certify_all_rules_together(spark):
+    # Made-up measures: 250 good documents a language, of which Danish ones break the second mildest rule.
+    quiet = {rule: 0.0 for rule in quality_rules.CUTOFFS}
+    rows = [(i, lang, *(quiet | {"capitals_share": 0.9 if lang == "da" else 0.0}).values()) for i in range(1000) for lang in [("en", "de", "fr", "da")[i % 4]]]
+    measures = spark.createDataFrame(rows, "doc_id long, lang string, " + ", ".join(f"{rule} double" for rule in quiet))
+    got = {r.stratum: tuple(r)[1:] for r in quality_rules.certified_cutoffs(measures, measures.select("doc_id", F.lit(1).alias("quality"))).collect()}
+    strictest = tuple(c[-1] for c in quality_rules.CUTOFFS.values())
+    assert got == {"en": strictest, "de": strictest, "fr": strictest, "da": (2.0, None, None, None, None)}
+
+
 def test_scores_prefer_text_like_the_training_text(spark):
     rng = random.Random(2)
     known = ["the", "cat", "sat", "on", "mats", "and", "dogs"]
