@@ -11,9 +11,11 @@ seatings of all sweeps but the first, which only starts the others.
 The corpus is cut into blocks of texts. Each block sends one parcel per bucket of words, with
 its distinct words, the contexts they stand in, and how often in which texts. A bucket thus sees
 all counts of its words. It first merges them into a lexicon and then scores one parcel after
-another, so that a frequent word never fills a task. Contexts are told apart by ``CONTEXTS``
-values of a hash; the tables per context and the spelling model go to all tasks, and the size of
-both is fixed. Counts of words in contexts stay in the buckets and grow with the corpus.
+another, so that a frequent word never fills a task. Contexts are told apart by the whole hash
+of the word. Counts of words in contexts stay in the buckets, and each bucket lists the contexts
+in which its words stand. The totals of a context over all buckets are added up at its place, a
+range of hashes, and go back to the buckets that list it. Only the spelling model, whose size is
+fixed, goes to all tasks.
 """
 
 from __future__ import annotations
@@ -34,13 +36,13 @@ from foldboard.llm.words import hash_words, slices, split_words
 
 DISCOUNT, STRENGTH = 0.7, 10.0  # of words without context, and of letters
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 1.0
-CONTEXTS = 1 << 18
 SWEEPS = 4
 _COUNTS = "bucket int, block long, words binary, pairs binary, contexts binary, trained binary"
 _PARCEL = f"{_COUNTS}, texts binary, text binary, times binary"
-_TOTALS = "segment long, data binary"
+_LEXICON = f"{_COUNTS}, sizes binary, listed binary"
+_TOTALS = "place long, bucket int, data binary"  # of a place's contexts in a bucket, or of a segment of letters in bucket -1
 _SEGMENT = 1 << 16  # totals that travel together
-_LETTERS = 1 << 24  # totals of letters after two others; those of contexts stand behind them
+_LETTERS = 1 << 24  # totals of letters after two others; the number of tables in all contexts stands behind them
 _SUMS = "block long, bucket int, text binary, known binary, base binary, score binary"
 _FINE = float(1 << 28)  # sums of logarithms travel as multiples of its inverse
 _MERGE_BYTES = 32 << 20
@@ -102,10 +104,9 @@ def learn_spelling(code: np.ndarray, counts: np.ndarray, before: Spelling | None
 
 
 class State(NamedTuple):
-    """What a sweep leaves for all tasks: open tables per context, and customers and tables of the shared parent."""
+    """What a sweep leaves for all tasks: the spelling model, and customers and tables of the shared parent."""
 
     spelling: Spelling
-    open: np.ndarray
     customers: int
     tables: int
 
@@ -147,21 +148,21 @@ def _pack(buckets: int):
                 hashes = hash_words(words, lower=True)
                 if not len(hashes):
                     continue
-                before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))
-                before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
-                context = (before >> np.uint64(46)).astype(np.int64)
                 h, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+                context = np.concatenate(([0], which[:-1] + 1))
+                context[words.rows[:-1][np.diff(words.rows) > 0]] = 0
+                contexts = np.concatenate((np.zeros(1, np.uint64), h))
                 bucket = (h % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 place = np.empty_like(order)
                 place[order] = np.arange(len(order))
-                found, times = np.unique((place[which] * CONTEXTS + context) * part.num_rows + words.row_of_word(), return_counts=True)
+                found, times = np.unique((place[which] * len(contexts) + context) * part.num_rows + words.row_of_word(), return_counts=True)
                 pair, text = np.divmod(found, part.num_rows)
                 new = np.flatnonzero(np.diff(pair, prepend=-1))
                 train = ~part.column("held_out").to_numpy(zero_copy_only=False)
                 trained = np.add.reduceat(times * train[text], new)
                 texts = np.diff(new, append=len(pair))
-                pairs = np.bincount(pair[new] // CONTEXTS, minlength=len(h))
+                pairs = np.bincount(pair[new] // len(contexts), minlength=len(h))
                 joined = words.text.tobytes().lower()
                 a, b = words.first[first[order]].tolist(), words.end[first[order]].tolist()
                 edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
@@ -173,7 +174,7 @@ def _pack(buckets: int):
                     p = slice(int(to_pair[i]), int(to_pair[j]))
                     t = slice(int(to_text[p.start]), int(to_text[p.stop]))
                     own = zstandard.compress(b" ".join([joined[x:y] for x, y in zip(a[i:j], b[i:j])]), 3)
-                    numbers = pairs[i:j], pair[new[p]] % CONTEXTS, trained[p], texts[p], text[t], times[t]
+                    numbers = pairs[i:j], contexts[pair[new[p]] % len(contexts)].view(np.int64), trained[p], texts[p], text[t], times[t]
                     out.append((int(bucket[order[i]]), block, own, *map(_squeeze, numbers)))
                 yield _batch(out, _PARCEL)
 
@@ -181,7 +182,10 @@ def _pack(buckets: int):
 
 
 class Lexicon(NamedTuple):
-    """Words joined by blanks in the order of their hashes, with contexts per word and counts per context."""
+    """Words joined by blanks in the order of their hashes, with contexts per word and counts per context.
+
+    Contexts are hashes in parcels, and positions in the bucket's list of contexts after that.
+    """
 
     joined: bytes
     pairs: np.ndarray
@@ -202,52 +206,113 @@ def _merge(parts: list[Lexicon]) -> Lexicon:
     joined, pairs, contexts, counts = zip(*parts)
     words = b" ".join(joined).split(b" ")
     _, first, which = np.unique(_hashes(b" ".join(words)), return_index=True, return_inverse=True)
-    keys = np.repeat(which, np.concatenate(pairs)) * CONTEXTS + np.concatenate(contexts)
+    listed, at = np.unique(np.concatenate(contexts).view(np.uint64), return_inverse=True)
+    keys = np.repeat(which, np.concatenate(pairs)) * len(listed) + at
     counts = np.concatenate(counts)
     keys, at = np.unique(keys[counts > 0], return_inverse=True)
-    pairs = np.bincount(keys // CONTEXTS, minlength=len(first))
+    pairs = np.bincount(keys // len(listed), minlength=len(first))
     joined = b" ".join([words[i] for i in first[pairs > 0].tolist()])
-    return Lexicon(joined, pairs[pairs > 0], keys % CONTEXTS, np.bincount(at, counts[counts > 0]).astype(np.int64))
-
-
-def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lexicon of each bucket, from parcels sorted by bucket."""
-    for bucket, parcels in itertools.groupby(_rows(batches), lambda r: r[0]):
-        parts, size = [], 0
-        for parcel in parcels:
-            parts.append(_open(*parcel[2:]))
-            size += sum(len(x) for x in parcel[2:])
-            if size > _MERGE_BYTES:
-                parts, size = [m for m in [_merge(parts)] if m.joined], 0
-        lexicon = _merge(parts) if parts else None
-        if lexicon and lexicon.joined:
-            numbers = map(_squeeze, lexicon[1:])
+    return Lexicon(joined, pairs[pairs > 0], listed[keys % len(listed)].view(np.int64), np.bincount(at, counts[counts > 0]).astype(np.int64))
+
+
+def _learned(places: int):
+    """The lexicon of each bucket and its list of contexts, from parcels sorted by bucket; ``places`` is a power of two."""
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, parcels in itertools.groupby(_rows(batches), lambda r: r[0]):
+            parts, size, listed = [], 0, np.empty(0, np.uint64)
+            for parcel in parcels:
+                parts.append(_open(*parcel[2:]))
+                size += sum(len(x) for x in parcel[2:])
+                if size > _MERGE_BYTES:
+                    listed = _listed(listed, parts)
+                    parts, size = [m for m in [_merge(parts)] if m.joined], 0
+            listed = _listed(listed, parts)
+            lexicon = _merge(parts) if parts else Lexicon(b"", *[np.empty(0, np.int64)] * 3)
+            at = np.searchsorted(listed, lexicon.contexts.view(np.uint64))
+            sizes = np.diff(np.searchsorted(listed, np.arange(places, dtype=np.uint64) * np.uint64(2**64 // places)), append=len(listed))
+            numbers = map(_squeeze, (lexicon.pairs, at, lexicon.counts, sizes, listed.view(np.int64)))
             row = bucket, -1, zstandard.compress(lexicon.joined, 3), *numbers, int(lexicon.counts.sum()), len(lexicon.pairs)
-            yield _batch([row], f"{_COUNTS}, n long, distinct long")
+            yield _batch([row], f"{_LEXICON}, n long, distinct long")
+
+    return learned
+
+
+def _listed(listed: np.ndarray, parts: list[Lexicon]) -> np.ndarray:
+    """All contexts so far, also those in which no training text has a word of the bucket."""
+    return np.unique(np.concatenate([listed, *[part.contexts.view(np.uint64) for part in parts]]))
+
+
+def _by_place(bucket: int, sizes: bytes, *values: np.ndarray) -> list[tuple]:
+    """Rows with the values of a bucket's contexts, for every place that has any."""
+    sizes = _integers(sizes)
+    ends = np.cumsum(sizes)
+    return [(i, bucket, *[_squeeze(v[ends[i] - sizes[i] : ends[i]]) for v in values]) for i in np.flatnonzero(sizes).tolist()]
+
 
+def _customers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed contexts of each bucket by place, with their customers there."""
+    for bucket, contexts, counts, sizes, listed in _rows(batches):
+        listed = _integers(listed)
+        customers = np.bincount(_integers(contexts), _integers(counts), len(listed)).astype(np.int64)
+        yield _batch(_by_place(bucket, sizes, listed, customers), "place long, bucket int, contexts binary, data binary")
 
-def _seated(lexicon: Lexicon, state: State | None, seed: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of each word in each context, and the customers and tables these make at the shared parent."""
+
+def _number(parts: pa.Table) -> pa.Table:
+    """Numbers in place of the hashes of one place's contexts."""
+    hashes = [_integers(x.as_py()) for x in parts["contexts"]]
+    number = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+    numbers = np.split(number, np.cumsum([len(h) for h in hashes])[:-1])
+    return parts.set_column(parts.schema.get_field_index("contexts"), "contexts", pa.array([_squeeze(n) for n in numbers], pa.binary()))
+
+
+def _add_contexts(parts: pa.Table) -> pa.Table:
+    """Totals over all buckets of the contexts that each bucket lists, for one place."""
+    numbers = [_integers(x.as_py()) for x in parts["contexts"]]
+    total = np.bincount(np.concatenate(numbers), np.concatenate([_integers(x.as_py()) for x in parts["data"]])).astype(np.int64)
+    return pa.table({"place": parts["place"], "bucket": parts["bucket"], "data": pa.array([_squeeze(total[n]) for n in numbers], pa.binary())})
+
+
+def _totals(numbered: DataFrame, name: str) -> DataFrame:
+    """``bucket`` and ``name``: the totals of all its contexts, by place."""
+    added = numbered.select("place", "bucket", "contexts", "data").groupBy("place").applyInArrow(_add_contexts, _TOTALS)
+    return stored(added.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("place", "data")))["data"].alias(name)), "pitman_yor")
+
+
+def _gathered(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([_integers(x) for x in parts])
+
+
+def _seated(lexicon: Lexicon, state: State | None, open_: np.ndarray | None, seed: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables of each word in each context, and the customers and tables these make at the shared parent.
+
+    ``open_`` has the tables that the sweep before left in each of the bucket's contexts.
+    """
     rng = np.random.default_rng(seed)
     word = np.repeat(np.arange(len(lexicon.pairs)), lexicon.pairs)
     mass, new = np.zeros(len(word)), np.zeros(len(lexicon.pairs))
     if state:
         new = state.new_words(lexicon.joined)
         shared = (lexicon.pairs - DISCOUNT + new) / (STRENGTH + state.customers)
-        mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * state.open[lexicon.contexts]) * shared[word]
+        mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * open_[lexicon.contexts]) * shared[word]
     tables = seat(lexicon.counts, mass, rng, CONTEXT_DISCOUNT)
     customers = np.bincount(word, tables).astype(np.int64)
     return tables, customers, seat(customers, new, rng)
 
 
 def _sweep(state, number: int):
-    """Seat all words anew; count letters after two others, then tables and customers per context."""
+    """Seat all words anew; count letters after two others, then tables per context."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_LETTERS + 2 * CONTEXTS, np.int64)
-        for bucket, _, *data in _rows(batches):
-            lexicon = _open(*data)
-            tables, _, spelled = _seated(lexicon, state and state.value, (bucket, number))
+        totals = np.zeros(_LETTERS + _SEGMENT, np.int64)
+        for bucket, *data, sizes, open_ in _rows(batches):
+            lexicon, n = _open(*data), int(_integers(sizes).sum())
+            if not lexicon.joined:
+                yield _batch(_by_place(bucket, sizes, np.zeros(n, np.int64)), _TOTALS)
+                continue
+            tables, _, spelled = _seated(lexicon, state and state.value, open_ and _gathered(open_), (bucket, number))
+            yield _batch(_by_place(bucket, sizes, np.bincount(lexicon.contexts, tables, n).astype(np.int64)), _TOTALS)
+            totals[_LETTERS] += int(tables.sum())
             x = np.frombuffer(lexicon.joined + b" ", np.uint8).astype(np.int64)
             ends = np.flatnonzero(x == _EDGE)
             starts = np.concatenate(([0], ends[:-1] + 1))
@@ -256,10 +321,8 @@ def _sweep(state, number: int):
             a[starts] = _EDGE
             keys, at = np.unique((a << 16) | (b << 8) | x, return_inverse=True)
             totals[keys] += np.bincount(at, np.repeat(spelled, ends - starts + 1)).astype(np.int64)
-            for start, n in ((_LETTERS, tables), (_LETTERS + CONTEXTS, lexicon.counts)):
-                totals[start : start + CONTEXTS] += np.bincount(lexicon.contexts, n, CONTEXTS).astype(np.int64)
         segments = totals.reshape(-1, _SEGMENT)
-        rows = [(int(i), _squeeze(segments[i])) for i in np.flatnonzero(segments.any(1))]
+        rows = [(int(i), -1, _squeeze(segments[i])) for i in np.flatnonzero(segments.any(1))]
         if rows:
             yield _batch(rows, _TOTALS)
 
@@ -268,36 +331,38 @@ def _sweep(state, number: int):
 
 def _add_segments(parts: pa.Table) -> pa.Table:
     total = sum(_integers(data.as_py()) for data in parts["data"])
-    return pa.table({"segment": parts["segment"][:1], "data": pa.array([_squeeze(total)])})
+    return pa.table({"place": parts["place"][:1], "bucket": parts["bucket"][:1], "data": pa.array([_squeeze(total)])})
 
 
 class _Scorer:
     """Averaged probabilities of words in contexts, from the lexicon of one bucket."""
 
-    def __init__(self, states: list[State], customers: np.ndarray, bucket: int, lexicon: Lexicon | None):
-        self.states, self.customers = states, customers
+    def __init__(self, states: list[State], bucket: int, lexicon: Lexicon, listed: np.ndarray, customers: np.ndarray, open_: list[np.ndarray]):
+        """``open_`` has the tables per listed context that each sweep but the last left."""
+        self.states, self.listed, self.customers, self.open = states, listed, customers, open_
         self.hashes, self.totals, self.keys = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64))
         self.seated = [(np.empty(0), np.empty(0))] * (len(states) - 1)
-        if lexicon:
+        if lexicon.joined:
             word = np.repeat(np.arange(len(lexicon.pairs)), lexicon.pairs)
             self.hashes = _hashes(lexicon.joined)
             self.totals = np.bincount(word, lexicon.counts).astype(np.int64)
-            self.keys = word * CONTEXTS + lexicon.contexts
-            seatings = [_seated(lexicon, state, (bucket, i)) for i, state in enumerate(states[:-1], 1)]
+            self.keys = word * len(listed) + lexicon.contexts
+            seatings = [_seated(lexicon, state, o, (bucket, i)) for i, (state, o) in enumerate(zip(states[:-1], open_), 1)]
             self.seated = [(lexicon.counts - CONTEXT_DISCOUNT * t, c - DISCOUNT * s) for t, c, s in seatings]
 
     def score(self, joined: bytes, pairs: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each word occurs in training texts, and the log10 probability of each word in each of its contexts."""
         word = np.repeat(np.arange(len(pairs)), pairs)
+        contexts = np.searchsorted(self.listed, contexts.view(np.uint64))
         at, known = _find(self.hashes, _hashes(joined))
-        pair, seen = _find(self.keys, at[word] * CONTEXTS + contexts)
+        pair, seen = _find(self.keys, at[word] * len(self.listed) + contexts)
         seen &= known[word]
         p = np.zeros(len(word))
-        for state, (in_context, shared) in zip(self.states[1:], self.seated):
+        for state, open_, (in_context, shared) in zip(self.states[1:], self.open[1:], self.seated):
             parent = state.new_words(joined)
             parent[known] += shared[at[known]]
             parent /= STRENGTH + state.customers
-            p += (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * state.open[contexts]) * parent[word]
+            p += (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * open_[contexts]) * parent[word]
             p[seen] += in_context[pair[seen]]
         count = np.zeros(len(pairs), np.int64)
         count[known] = self.totals[at[known]]
@@ -317,13 +382,12 @@ def _score(model):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, parcels in itertools.groupby(_rows(batches), lambda r: r[0]):
-            scorer = None
-            for _, block, *counts, texts, text, times in parcels:
+            for _, block, *counts, texts, text, times, listed, customers, open_ in parcels:
                 part = _open(*counts)
                 if block == -1:
-                    scorer = _Scorer(*model.value, bucket, part)
+                    totals = _gathered(customers), [_gathered(o) for o in open_]
+                    scorer = _Scorer(model.value, bucket, part, _integers(listed).view(np.uint64), *totals)
                     continue
-                scorer = scorer or _Scorer(*model.value, bucket, None)
                 count, log_p = scorer.score(part.joined, part.pairs, part.contexts)
                 pair = np.repeat(np.arange(len(log_p)), _integers(texts))
                 word = np.repeat(np.arange(len(count)), part.pairs)[pair]
@@ -346,26 +410,32 @@ def _add_up(sums: pa.Table) -> pa.Table:
     return pa.table({"row": rows, "n_words": words, "n_known": total[0], "base": total[1] / _FINE, "score": -total[2] / _FINE})
 
 
-def _learn(lexicon: DataFrame) -> tuple[list[State], np.ndarray]:
-    """The states that all sweeps leave, and the customers per context."""
+def _learn(lexicon: DataFrame) -> tuple[list[State], DataFrame]:
+    """The states that all sweeps leave, and for each bucket the ``customers`` and open tables (``open``, by sweep) of its contexts."""
     sc, rng = lexicon.sparkSession.sparkContext, np.random.default_rng(1)
+    listed = lexicon.select("bucket", "contexts", "trained", "sizes", "listed").mapInArrow(_customers, "place long, bucket int, contexts binary, data binary")
+    numbered = stored(listed.groupBy("place").applyInArrow(_number, listed.schema), "pitman_yor")
+    per_context, seats = _totals(numbered, "customers"), lexicon.select("bucket", "words", "pairs", "contexts", "trained", "sizes")
     states: list[State] = []
     for sweep in range(SWEEPS):
         before = sc.broadcast(states[-1]) if states else None
-        found = lexicon.mapInArrow(_sweep(before, sweep), _TOTALS).groupBy("segment").applyInArrow(_add_segments, _TOTALS)
-        totals = np.zeros(_LETTERS + 2 * CONTEXTS, np.int64)
-        for segment, data in _rows(found.toArrow().to_batches()):
+        known = seats.join(per_context.select("bucket", f"open{sweep - 1}"), "bucket") if states else seats.withColumn("open", F.lit(None).cast("array<binary>"))
+        found = stored(known.mapInArrow(_sweep(before, sweep), _TOTALS), "pitman_yor")
+        totals = np.zeros(_LETTERS + _SEGMENT, np.int64)
+        for segment, _, data in _rows(found.where("bucket = -1").groupBy("place").applyInArrow(_add_segments, _TOTALS).toArrow().to_batches()):
             totals[segment * _SEGMENT : (segment + 1) * _SEGMENT] = _integers(data)
         letters = np.flatnonzero(totals[:_LETTERS])
-        count, (open_, seated) = totals[letters], totals[_LETTERS:].reshape(2, CONTEXTS)
+        count = totals[letters]
         present = np.union1d(letters & 255, [_EDGE])
         code = np.full(256, len(present))  # one place for all bytes that no training word has
         code[present] = np.arange(len(present))
         counts = np.zeros((len(present) + 1,) * 3, np.int64)
         counts[code[letters >> 16], code[(letters >> 8) & 255], code[letters & 255]] = count
         spelling = learn_spelling(code, counts, states[-1].spelling if states else None, rng)
-        states.append(State(spelling, open_.astype(np.float32), int(open_.sum()), int(count[(letters & 255) == _EDGE].sum())))
-    return states, seated.astype(np.float32)
+        states.append(State(spelling, int(totals[_LETTERS]), int(count[(letters & 255) == _EDGE].sum())))
+        open_ = _totals(numbered.drop("data").join(found, ["place", "bucket"]), f"open{sweep}")
+        per_context = per_context.join(open_, "bucket")
+    return states, per_context.select("bucket", "customers", F.array(*[f"open{i}" for i in range(SWEEPS)]).alias("open"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -386,19 +456,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     counts = [c.split()[0] for c in _COUNTS.split(", ")]
     in_buckets = parcels.where("bucket >= 0")
+    places = 1 << max(1, (partitions - 1).bit_length())
     lexicon = stored(
         in_buckets.select(*counts).repartition(partitions, "bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_learned, f"{_COUNTS}, n long, distinct long"),
+        .mapInArrow(_learned(places), f"{_LEXICON}, n long, distinct long"),
         "pitman_yor",
     )
     n, distinct = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     ends = texts.where("not held_out").count()
     total, distinct = n + ends, distinct + (ends > 0)
-    lexicon = lexicon.select(*counts)
 
-    model = spark.sparkContext.broadcast(_learn(lexicon))
+    states, per_context = _learn(lexicon)
+    model = spark.sparkContext.broadcast(states)
+    lexicon = lexicon.select(*counts, "listed").join(per_context, "bucket")
     sums = (
-        lexicon.unionByName(in_buckets, allowMissingColumns=True)
+        in_buckets.unionByName(lexicon, allowMissingColumns=True)
         .repartition(partitions, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(_score(model), _SUMS)
     )
     rows = parcels.where("bucket = -1").select("block", "bucket", F.col("words").alias("text"), F.col("pairs").alias("n_words"))

@@ -206,3 +206,10 @@ def test_word_order_raises_scores_of_held_out_texts(spark):
     scored = pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 400).where("held_out")
     ordered, shuffled = (scored.where(c).agg(F.avg("score"), F.avg("base_score")).first() for c in ("doc_id < 430", "doc_id >= 430"))
     assert ordered[0] > shuffled[0] + 40 and ordered[0] > ordered[1] + 40
+
+
+def test_every_preceding_word_has_a_restaurant_of_its_own(spark):
+    rows = [(0, " ".join(f"w{i}" for i in range(600_000)))]  # so many words that short hashes would meet
+    found = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id row", "false held_out", "text")
+    parcels = found.mapInArrow(pitman_yor._pack(4), pitman_yor._PARCEL).where("bucket >= 0").select("contexts").collect()
+    assert len({c for r in parcels for c in pitman_yor._integers(r.contexts).tolist()}) == 600_000
