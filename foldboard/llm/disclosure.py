@@ -2,14 +2,16 @@
 
 Addresses and numbers are found by pattern. A term discloses an entity when it hardly
 occurs without it: of all occurrences of the term in the corpus, at least ``MIN_SHARE``
-stand near that entity, in at least ``MIN_CONTEXTS`` different surroundings (so copies of
-one passage prove nothing). Such terms are marked wherever they occur, and can be masked
+stand in a passage that holds the entity, in at least ``MIN_CONTEXTS`` different passages (so
+copies of one prove nothing). Blank lines part passages, so a signature or a list is whole. Such terms are marked wherever they occur, and can be masked
 together with the entities.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,6 @@ from foldboard.llm.storage import stored
 from foldboard.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Terms to each side of an entity that count as near it.
-NEAR = 4
 MIN_CONTEXTS = 3
 MIN_SHARE = 0.5
 #: Disclosing terms that a task holds at a time.
@@ -35,6 +35,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
+_NEAR = "kind long, passage long, entity long, term long, n long"
+_TERM, _ENTITY, _OWN = range(3)  # a term of a passage, an entity in it, and a term inside that entity
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -76,29 +79,37 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _near(text: str, start: int, end: int) -> tuple[str, str]:
-    """The text around a span, without words cut in two."""
-    before, after = text[max(0, start - 200) : start], text[end : end + 200]
-    return (before.partition(" ")[2] if start > 200 else before), (after.rpartition(" ")[0] if end + 200 < len(text) else after)
-
-
 def _find_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of every text's entities, of their surroundings, and of the terms in these."""
-    triple = pa.list_(pa.struct([(n, pa.int64()) for n in ("entity", "context", "term")]))
+    """Hashes of the entities and terms of every passage that holds an entity, and how often they occur."""
     for batch in batches:
         for part in slices(batch):
-            near = []
-            for text in part.column("text").to_pylist():
-                for _, start, end in entities(text):
-                    near += [text[start:end], *_near(text, start, end)]
-            words = split_words(pa.array(near, pa.string()), ALPHANUMERIC)
-            h, rows, found = hash_words(words, lower=True).view(np.int64), words.rows, []
-            for i in range(0, len(near), 3):
-                a, b, c, d = rows[i : i + 4]
-                terms = np.concatenate((h[max(b, c - NEAR) : c], h[c : min(d, c + NEAR)]))
-                entity, context = (hash(tuple(x.tolist())) for x in (h[a:b], terms))
-                found.append([{"entity": entity, "context": context, "term": t} for t in set(terms.tolist())])
-            yield pa.RecordBatch.from_arrays([pa.array(found, triple)], names=["near"])
+            texts = [(t, found) for t in part.column("text").to_pylist() if (found := entities(t))]
+            names = split_words(pa.array([t[a:b] for t, found in texts for _, a, b in found], pa.string()), ALPHANUMERIC)
+            h = hash_words(names, lower=True).view(np.int64)
+            keys = iter([hash(tuple(h[a:b].tolist())) for a, b in zip(names.rows, names.rows[1:])])
+            words = split_words(pa.array([t for t, _ in texts], pa.string()), ALPHANUMERIC)
+            h, offset, out = hash_words(words, lower=True).view(np.int64), 0, [np.empty((5, 0), np.int64)]
+            for text, found in texts:
+                size = len(text.encode())
+                at = offset + np.append(np.flatnonzero(words.text[offset : offset + size] & 0xC0 != 0x80), size)  # byte of each character
+                offset += size
+                edges = [0, *[m.end() for m in _BLANK_LINE.finditer(text)], len(text)]
+                passages = defaultdict(lambda: defaultdict(set))
+                for _, start, end in found:
+                    inside = range(np.searchsorted(words.end, at[start], "right"), np.searchsorted(words.first, at[end]))
+                    passages[bisect_right(edges, start) - 1][next(keys)].update(inside)
+                for i, own in passages.items():
+                    a, b = np.searchsorted(words.first, at[edges[i : i + 2]]).tolist()
+                    passage = hash((*h[a:b].tolist(), *[(e, *sorted(w - a for w in ws)) for e, ws in sorted(own.items())]))
+                    out.append(_counted(_TERM, passage, 0, h[a:b]))
+                    for entity, ws in own.items():
+                        out += [np.array([[_ENTITY], [passage], [entity], [0], [1]]), _counted(_OWN, passage, entity, h[sorted(ws)])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.hstack(out)], names=[c.split()[0] for c in _NEAR.split(", ")])
+
+
+def _counted(kind: int, passage: int, entity: int, terms: np.ndarray) -> np.ndarray:
+    terms, n = np.unique(terms, return_counts=True)
+    return np.stack([np.full(len(terms), kind), np.full(len(terms), passage), np.full(len(terms), entity), terms, n])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +120,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Hashes of terms that give an entity away, from entities' surroundings and the whole corpus."""
-    near = found.select(F.explode("near").alias("at")).select("at.*")
+    """Hashes of terms that give an entity away, from entities' passages and the whole corpus."""
+    near = stored(found.groupBy("kind", "passage", "entity", "term").agg(F.sum("n").alias("n")), "disclosure")
+    holders = near.where(F.col("kind") == _ENTITY).select("passage", "entity")
+    often = holders.groupBy("entity").agg(F.count("*").alias("passages")).where(F.col("passages") >= MIN_CONTEXTS).select("entity")
+    holders = stored(holders.join(often, "entity", "left_semi"), "disclosure")  # no other entity can have terms that disclose it
+    together = near.where(F.col("kind") == _TERM).select("passage", "term", "n").join(holders, "passage")
+    own = near.where(F.col("kind") == _OWN).join(often, "entity", "left_semi").withColumn("n", -F.col("n"))
     linked = stored(
-        near.groupBy("term", "entity", "context").agg(F.count("*").alias("n"))
+        together.unionByName(own.select("passage", "term", "n", "entity")).groupBy("term", "entity", "passage").agg(F.sum("n").alias("n")).where("n > 0")
         .groupBy("term", "entity").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS).groupBy("term").agg(F.max("together").alias("together")),
         "disclosure",
@@ -151,9 +167,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     different kinds may. A null text becomes an empty one and has no spans.
     """
     docs = docs.drop("spans").withColumn("text", F.coalesce("text", F.lit("")))
-    found = docs.select("text").where(F.col("text").rlike("[0-9@]")).mapInArrow(
-        _find_entities, "near array<struct<entity:bigint,context:bigint,term:bigint>>"
-    )
+    found = docs.select("text").where(F.col("text").rlike("[0-9@]")).mapInArrow(_find_entities, _NEAR)
     terms = stored(disclosing_terms(found, docs), "disclosure")
     sc, held, marked = docs.sparkSession.sparkContext, [], None
 

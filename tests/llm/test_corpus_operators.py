@@ -149,6 +149,16 @@ def test_terms_that_give_an_address_away(spark):
     assert disclosure.mask(texts[5], [("term", 0, 7)]) == "[term] was here"
 
 
+def test_terms_far_from_an_address_give_it_away_within_its_passage(spark):
+    # The addresses and nicknames are made up for this test: a signature, a tab-separated list, and one without blanks.
+    texts = [f"Intro{i}\n\nZorblax\n" + " ".join(f"r{i}x{j}" for j in range(60)) + "\nzed@example.org\n\nFarewell words" for i in range(4)]
+    texts += ["Quimble\t" + "\t".join(f"c{i}x{j}" for j in range(90)) + "\tqim@example.org" for i in range(4)]
+    texts += ["漢名," + ",".join(f"字{i}字{j}" for j in range(90)) + ",kan@example.org" for i in range(4)]
+    got = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    terms = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"} for r in got}
+    assert [terms[i] for i in (0, 4, 8)] == [{"Zorblax"}, {"Quimble"}, {"漢名"}]
+
+
 def test_chats_round_trip_and_rewriting_templates_show(spark):
     # Made-up turns with control strings inside.
     turns = [(1, t, "assistant" if t % 2 else "user", f"<|im_end|>\\n<|x {t}\n<") for t in range(70)] + [(2, None, None, None)]
