@@ -154,6 +154,8 @@ def _mark(terms, first_pass: bool):
                         a, b = int(words.first[word]), int(words.end[word])
                         start = len(bytes(words.text[offsets[row] : a]).decode())
                         spans[row].append({"kind": "term", "start": start, "end": start + len(bytes(words.text[a:b]).decode())})
+                if not first_pass:  # earlier blocks have left terms of their own
+                    spans = [sorted(found, key=lambda s: (KINDS.index(s["kind"]), s["start"])) for found in spans]
                 at = part.schema.get_field_index("spans")
                 yield part.set_column(at, part.schema.field(at), pa.array(spans, part.schema.field(at).type))
 

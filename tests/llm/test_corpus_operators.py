@@ -159,6 +159,15 @@ def test_terms_far_from_an_address_give_it_away_within_its_passage(spark):
     assert [terms[i] for i in (0, 4, 8)] == [{"Zorblax"}, {"Quimble"}, {"漢名"}]
 
 
+def test_spans_stay_in_order_when_terms_come_in_blocks(spark, monkeypatch):
+    # The address and the names are made up for this test.
+    texts = ["Ulfric Vantrop Quorl Zebbit Mornax: zed@example.org"] * 2 + [f"Ulfric Vantrop Quorl Zebbit Mornax n{i} zed@example.org" for i in range(3)]
+    monkeypatch.setattr(disclosure, "BLOCK_TERMS", 1)
+    for row in disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert [s.kind for s in row.spans] == ["email"] + ["term"] * 5
+        assert [s.start for s in row.spans[1:]] == [0, 7, 15, 21, 28]
+
+
 def test_chats_round_trip_and_rewriting_templates_show(spark):
     # Made-up turns with control strings inside.
     turns = [(1, t, "assistant" if t % 2 else "user", f"<|im_end|>\\n<|x {t}\n<") for t in range(70)] + [(2, None, None, None)]
