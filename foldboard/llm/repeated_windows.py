@@ -6,7 +6,10 @@ their ends, so they travel as one packed string to the bucket of the minimiser,
 times the text instead of 13 times. Equal windows have equal minimisers and meet in one
 bucket, where sorting their hashes finds the smallest document id that holds each.
 
-A task sends one compressed parcel per bucket, and unpacks one bucket at a time.
+A task sends one compressed parcel per bucket, and unpacks one bucket at a time. A bucket that
+outgrows an average partition, because many documents share its passage, is unpacked in parts.
+Each part marks what a smaller document of its own holds; for the windows left, the smallest
+documents of all parts are compared by hash.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldboard.llm.storage import stored
 from foldboard.llm.words import hash_words, mixed, rolling, slices, split_words
 
 WINDOW = 13
@@ -27,7 +31,8 @@ WINDOW = 13
 PER_PARTITION = 8
 _LONG_WORD = 6
 _PARCEL = "bucket int, text binary, sizes binary, holder binary, of binary, word binary"
-_SPANS = "holder long, of long, first int, end int"
+#: ``one`` and ``two`` are the hashes of a window that other parts of its bucket may hold too, else null.
+_SPANS = "holder long, of long, first int, end int, one long, two long"
 
 
 def super_windows(h: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,20 +52,50 @@ def super_windows(h: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[n
     return first, last + WINDOW, key[first]
 
 
-def _pack(buckets: int):
+def _stretches(texts: pa.Array, buckets: int) -> tuple:
+    """The words of ``texts``, and first word, end word, first byte, end byte and bucket of every stretch."""
+    words = split_words(texts)
+    first, end, minimiser = super_windows(hash_words(words), words.end - words.first, words.rows)
+    return words, first, end, words.first[first], words.end[end - 1], (mixed(minimiser) % np.uint64(buckets)).astype(np.int32)
+
+
+def _measure(buckets: int):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for part in slices(batch, size=8 << 20):
+                _, _, _, start, stop, bucket = _stretches(part.column("text"), buckets)
+                total += np.bincount(bucket, stop - start, minlength=buckets).astype(np.int64)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["bucket", "size"])
+
+    return measure
+
+
+def parts_of_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
+    """In how many parts each bucket is unpacked: one, unless it is larger than an average partition."""
+    sizes = np.zeros(buckets, np.int64)
+    for row in docs.select("text").mapInArrow(_measure(buckets), "bucket int, size long").groupBy("bucket").agg(F.sum("size").alias("size")).collect():
+        sizes[row.bucket] = row["size"]
+    mean = max(1, sizes.sum() // buckets)
+    return np.where(sizes > PER_PARTITION * mean, -(-sizes // mean), 1)
+
+
+def _pack(parts: np.ndarray):
+    """Parcels for the parts of all buckets, which are numbered through."""
+    before = np.cumsum(parts) - parts
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             for part in slices(batch, size=8 << 20):
-                words = split_words(part.column("text"))
-                first, end, minimiser = super_windows(hash_words(words), words.end - words.first, words.rows)
-                if not len(first):
+                words, *stretches = _stretches(part.column("text"), len(parts))
+                if not len(stretches[0]):
                     continue
-                bucket = (mixed(minimiser) % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                first, end, bucket = first[order], end[order], bucket[order]
+                order = np.argsort(stretches[-1], kind="stable")
+                first, end, start, stop, bucket = (x[order] for x in stretches)
+                bucket = before[bucket] + hash((part.column("holder")[0].as_py(), part.column("of")[0].as_py())) % parts[bucket]
                 row = np.searchsorted(words.rows, first, "right") - 1
-                start, stop = words.first[first], words.end[end - 1]
                 holder, of = (part.column(c).to_numpy()[row] for c in ("holder", "of"))
                 word = (first - words.rows[row]).astype(np.int32)
                 edges = np.flatnonzero(np.diff(np.concatenate(([-1], bucket, [-1]))))
@@ -75,13 +110,16 @@ def _pack(buckets: int):
     return pack
 
 
-def held_before(texts: pa.Array, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of words whose windows a smaller holder has too: index of the text, first word, end."""
+def held_before(texts: pa.Array, holder: np.ndarray, others: bool) -> tuple[np.ndarray, ...]:
+    """Stretches of words whose windows a smaller holder has too: index of the text, first word, end.
+
+    With ``others``, all other windows follow. Two more arrays hold their hashes, and 0 for stretches.
+    """
     words = split_words(texts)
     h, row = hash_words(words), words.row_of_word()
     n = len(h) - WINDOW + 1
     if n <= 0:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 5
     at = np.flatnonzero(row[:n] == row[WINDOW - 1 :])
     one, two = rolling(h, WINDOW)[at], rolling(mixed(h), WINDOW, 0xD6E8FEB86659FD93)[at]
     order = np.argsort(one)
@@ -94,32 +132,39 @@ def held_before(texts: pa.Array, holder: np.ndarray) -> tuple[np.ndarray, np.nda
     smallest = np.repeat(np.minimum.reduceat(own[order], starts), np.diff(np.append(starts, len(at))))
     hit = np.zeros(len(at), bool)
     hit[order] = smallest < own[order]
-    at = at[hit]
-    if not len(at):
-        return (np.empty(0, np.int64),) * 3
-    apart = np.concatenate(([True], (np.diff(at) > 1) | (row[at[1:]] != row[at[:-1]])))
-    first = at[apart]
-    end = at[np.append(apart[1:], True)] + WINDOW
-    return row[first], first - words.rows[row[first]], end - words.rows[row[first]]
+    left = np.flatnonzero(~hit) if others else np.empty(0, np.int64)
+    alone, at = at[left], at[hit]
+    apart = np.ones(len(at) + 1, bool)
+    apart[1:-1] = (np.diff(at) > 1) | (row[at[1:]] != row[at[:-1]])
+    first = np.concatenate((at[apart[:-1]], alone))
+    end = np.concatenate((at[apart[1:]], alone)) + WINDOW
+    hashes = (np.concatenate((np.zeros(len(first) - len(left), np.int64), h[left].view(np.int64))) for h in (one, two))
+    return row[first], first - words.rows[row[first]], end - words.rows[row[first]], *hashes
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels: dict[int, list[list[bytes]]] = defaultdict(list)
-    for batch in batches:
-        for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns)):
-            parcels[bucket].append(parts)
-    open_ = zstandard.ZstdDecompressor().decompress
-    for bucket in list(parcels):
-        text, sizes, holder, of, word = (b"".join(map(open_, c)) for c in zip(*parcels.pop(bucket)))
-        sizes, word = np.frombuffer(sizes, np.int32), np.frombuffer(word, np.int32)
-        holder, of = np.frombuffer(holder, np.int64), np.frombuffer(of, np.int64)
-        offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-        texts = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(text)])
-        piece, first, end = held_before(texts, holder)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(holder[piece]), pa.array(of[piece]), *(pa.array((word[piece] + x).astype(np.int32)) for x in (first, end))],
-            names=["holder", "of", "first", "end"],
-        )
+def _match(parts: np.ndarray):
+    divided = np.repeat(parts > 1, parts)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels: dict[int, list[list[bytes]]] = defaultdict(list)
+        for batch in batches:
+            for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+                parcels[bucket].append(parts)
+        open_ = zstandard.ZstdDecompressor().decompress
+        for bucket in list(parcels):
+            text, sizes, holder, of, word = (b"".join(map(open_, c)) for c in zip(*parcels.pop(bucket)))
+            sizes, word = np.frombuffer(sizes, np.int32), np.frombuffer(word, np.int32)
+            holder, of = np.frombuffer(holder, np.int64), np.frombuffer(of, np.int64)
+            offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+            texts = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(text)])
+            piece, first, end, *hashes = held_before(texts, holder, bool(divided[bucket]))
+            known = (hashes[0] == 0) & (hashes[1] == 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(holder[piece]), pa.array(of[piece]), *(pa.array((word[piece] + x).astype(np.int32)) for x in (first, end)), *(pa.array(h, mask=known) for h in hashes)],
+                names=[c.split()[0] for c in _SPANS.split(", ")],
+            )
+
+    return match
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +201,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark, docs = docs.sparkSession, docs.drop("holder", "of", "spans", "n_words", "n_removed")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = {"holder": F.coalesce("doc_id", F.lit(2**63 - 1)), "of": F.coalesce(F.xxhash64("text"), F.lit(0))}
-    spans = (
-        docs.select("text", *[v.alias(k) for k, v in keys.items()]).mapInArrow(_pack(partitions * PER_PARTITION), _PARCEL)
-        .repartition(partitions, "bucket").mapInArrow(_match, _SPANS)
-        .groupBy("holder", "of").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    parts = parts_of_buckets(docs, partitions * PER_PARTITION)
+    matched = stored(
+        docs.select("text", *[v.alias(k) for k, v in keys.items()]).mapInArrow(_pack(parts), _PARCEL)
+        .repartition(partitions, "bucket").mapInArrow(_match(parts), _SPANS),
+        "repeated_windows",
     )
+    left = matched.where("one IS NOT NULL")
+    least = left.groupBy("one", "two").agg(F.min("holder").alias("least"))
+    repeated = matched.where("one IS NULL").unionByName(left.join(least, ["one", "two"]).where("holder > least").drop("least"))
+    spans = repeated.groupBy("holder", "of").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     found = (
         docs.withColumns(keys).join(spans, ["holder", "of"], "left").select(*docs.columns, "spans")
         .withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})

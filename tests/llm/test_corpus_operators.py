@@ -102,6 +102,18 @@ def test_passages_of_earlier_documents_go(docs):
     assert sorted((str(r.doc_id), r.text) for r in got) == sorted(want)
 
 
+def test_a_passage_of_all_documents_is_unpacked_in_parts(spark):
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(30))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(12)
+    parts = repeated_windows.parts_of_buckets(docs, 64)
+    parcels = docs.selectExpr("text", "doc_id holder", "xxhash64(text) of").mapInArrow(repeated_windows._pack(parts), repeated_windows._PARCEL)
+    divided = [part for bucket in parts.tolist() for part in [bucket > 1] * bucket]
+    together = [r.n for r in parcels.groupBy("bucket").agg(F.count("*").alias("n")).collect() if divided[r.bucket]]
+    assert sum(together) >= 12 and max(together) < 12
+    assert {r.doc_id: r.n_removed for r in repeated_windows.remove_repeated_passages(docs).collect()} == {i: 30 * (i > 0) for i in range(600)}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def shingles(text):
         w = WORD.findall((text or "").translate(LOWER))
