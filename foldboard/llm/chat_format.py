@@ -6,8 +6,9 @@ it, the rest is the new turn's span; where it does not, the template has rewritt
 and the conversation is marked. Two further renderings, with a different one-letter text in
 the last turn, show where in the span the turn's text stands.
 
-Conversations stream through a task in turn order, so a long one is never held whole. Prefixes
-start anew every ``SEGMENT`` turns, which keeps the work in proportion to the turns.
+Every prefix is rendered whole, as a template may use any earlier turn; the work then grows with
+the square of a conversation's turns. For a template that is known to append only, prefixes start
+anew every ``SEGMENT`` turns, which keeps the work in proportion and never holds a long conversation whole.
 """
 
 from __future__ import annotations
@@ -53,14 +54,14 @@ def _text_place(a: str, b: str) -> tuple[int, int]:
     return at, len(a) - at - 1
 
 
-def _render(template: Template, trained_roles: frozenset[str]):
+def _render(template: Template, trained_roles: frozenset[str], append_only: bool):
     def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         current, history, before, position = object(), [], "", 0
         for batch in batches:
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if conv != current:
                     current, history, before, position = conv, [], "", 0
-                elif len(history) == SEGMENT:
+                elif append_only and len(history) == SEGMENT:
                     history = history[-1:]
                     before = template(history)
                 now = template([*history, (role, text)])
@@ -91,7 +92,9 @@ def _batches(rows: Iterator[tuple], ddl: str, size: int = 2000) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def format_chats(conversations: DataFrame, template: Template = marked_turns, trained_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
+def format_chats(
+    conversations: DataFrame, template: Template = marked_turns, trained_roles: tuple[str, ...] = ("assistant",), append_only: bool | None = None
+) -> DataFrame:
     """One row per turn: its span of the formatted conversation, and where its text stands in it.
 
     ``conversations`` has ``conv_id, turn, role, text``. Rows are turns in order of ``turn`` (null
@@ -99,12 +102,16 @@ def format_chats(conversations: DataFrame, template: Template = marked_turns, tr
     and rows without a ``conv_id`` form one conversation. ``trained`` marks spans whose text is to be
     learned. ``rewritten`` says that the template changed what it had put out before; the span is
     then the whole new output. Rows of a conversation follow each other in one partition.
+
+    ``append_only`` declares that a turn's span depends on no turn but itself and the one before, and
+    that the template never changes earlier output. It is assumed of the default template only.
     """
     ordered = (
         conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
         .repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     )
-    return ordered.mapInArrow(_render(template, frozenset(trained_roles)), OUTPUT)
+    append_only = template is marked_turns if append_only is None else append_only
+    return ordered.mapInArrow(_render(template, frozenset(trained_roles), append_only), OUTPUT)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

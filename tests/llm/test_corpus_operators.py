@@ -192,6 +192,14 @@ def test_chats_round_trip_and_rewriting_templates_show(spark):
     assert any(r.rewritten for r in chat_format.format_chats(chats, counting).collect())
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns; the template numbers them and repeats the first one in each.
+    chats = spark.createDataFrame([(1, t, "user", f"text {t}") for t in range(70)], "conv_id long, turn long, role string, text string")
+    numbered = lambda history: "".join(f"{i} [{history[0][1]}] {text}\n" for i, (_, text) in enumerate(history))
+    spans = {r.position: (r.span, r.rewritten) for r in chat_format.format_chats(chats, numbered).collect()}
+    assert spans == {t: (f"{t} [text 0] text {t}\n", False) for t in range(70)}
+
+
 def test_quality_cutoffs_need_proof(spark):
     binomial = spark.range(1).select(quality_rules.false_rejection_p(F.lit(2).cast("long"), F.lit(100).cast("long"), 0.1).alias("p")).first().p
     assert binomial == pytest.approx(0.00194488, rel=1e-4)
