@@ -33,7 +33,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
     found = near_duplicates.find_near_duplicates(docs.select("doc_id", "text"))
-    firsts = found.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("of").alias("of"))
+    firsts = found.where("first").select(F.col("doc_id").alias("id"), "of")
     kept = _only(set_aside(docs, "doc_id", "text"), firsts).withColumn("of", F.xxhash64("text"))
     one = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "of"]).unionAll(kept.where("doc_id IS NULL"))
     return restored(one, docs.columns, "doc_id", "text")

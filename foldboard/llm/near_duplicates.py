@@ -179,21 +179,22 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, of, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, of, n_shingles, component_id, first`` for every row of ``docs``.
 
     Documents are linked if their sets of ``shingle_words``-word shingles share at least
     ``percent`` of their union; ``component_id`` is the smallest id that links lead to. ``of`` is
     ``xxhash64(text)``. Words are compared without regard to ASCII case. Documents without words
     have no shingles and no links. Rows without an id are in no group and have no component.
+    Different texts with the same id are documents of their own. ``first`` marks the one document of
+    each group that has the smallest id, then text hash, and all rows outside of groups.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("of"), "text")
     signed = stored(texts.mapInArrow(_sign(shingle_words), _SIGNED), "near_duplicates")
-    same_set = ["n_shingles", "set_1", "set_2"]
-    real = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = real.groupBy(*same_set).agg(F.min("doc_id").alias("class"))
-    members = stored(real.select("doc_id", "of", *same_set).join(classes, same_set).select("doc_id", "of", "class"), "near_duplicates")
-    firsts = members.where("doc_id = class").groupBy("doc_id", "of").agg(F.min("class").alias("class"))
-    sketched = real.join(firsts, ["doc_id", "of"]).dropDuplicates(["class"])
+    grouped = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    named = signed.withColumn("class", F.when(grouped, F.xxhash64("n_shingles", "set_1", "set_2")))
+    smallest = F.min(F.struct("doc_id", "of")).alias("smallest")
+    firsts = stored(named.where(grouped).groupBy("class").agg(smallest).select("class", "smallest.*"), "near_duplicates")
+    sketched = signed.join(firsts, ["doc_id", "of"]).dropDuplicates(["class"])
 
     keyed = sketched.select("class", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("class").alias("leader"), F.max("class").alias("last")).where("leader != last")
@@ -224,8 +225,10 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
     more = mixed_buckets.mapInArrow(_compare(percent), "a long, b long")
     final = components(links.unionAll(more))
-    placed_members = members.join(final, "class", "left").select("doc_id", "of", component.alias("component_id")).dropDuplicates(["doc_id", "of"])
-    lowest = placed_members.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return signed.select("doc_id", "of", "n_shingles").join(lowest, "doc_id", "left").select(
-        "doc_id", "of", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    placed_firsts = stored(firsts.join(final, "class", "left").withColumn("component", component), "near_duplicates")
+    groups = stored(placed_firsts.groupBy("component").agg(smallest), "near_duplicates")
+    found = stored(placed_firsts.select("class", "component").join(groups, "component").select("class", "smallest"), "near_duplicates")
+    return named.join(found, "class", "left").select(
+        "doc_id", "of", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce(F.struct("doc_id", "of") == F.col("smallest"), F.lit(True)).alias("first"),
     )

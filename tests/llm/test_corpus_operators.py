@@ -132,6 +132,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_different_texts_with_one_id_are_compared_and_kept(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, one), (1, two), (2, one + " end"), (3, two + " end"), (4, three), (4, three + " end"), (None, one), (None, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(docs).where("doc_id IS NOT NULL").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(i or 0 for i, _ in kept) == [0, 0, 1, 1, 4] and {(1, one), (1, two), (None, one), (None, two)} < set(kept)
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
