@@ -18,8 +18,10 @@ from foldboard.llm import (
     repeated_windows,
     source_mix,
     token_counts,
+    web_archives,
 )
 from foldboard.llm.storage import stored, table
+from foldboard.session import run_dir
 
 
 def source_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,3 +109,15 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model learned from about six sevenths of them."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return pitman_yor.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the archives of all pages say about each: its payload, and whether the record repeats another page's.
+
+    Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to, error``.
+    """
+    path = run_dir(spark, "web_archives")
+    web_archives.write_archives(table(spark, base_dir, "pages"), path)
+    return web_archives.read_archives(spark, path, payloads=False).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"), "error"
+    )
