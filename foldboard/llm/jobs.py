@@ -17,6 +17,7 @@ from foldboard.llm import (
     quality_rules,
     repeated_windows,
     source_mix,
+    token_alignment,
     token_counts,
     web_archives,
 )
@@ -121,3 +122,16 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return web_archives.read_archives(spark, path, payloads=False).select(
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"), "error"
     )
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are.
+
+    The tokenizers are byte_bpe_50k.json and piece_bpe_32k.model in the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment.Aligner(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = aligner.align(table(spark, base_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    small = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "token_alignment")
+    return aligner.weigh(small).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
