@@ -13,6 +13,7 @@ from foldboard.llm import (
     disclosure,
     line_runs,
     near_duplicates,
+    phrases,
     pitman_yor,
     quality_rules,
     repeated_windows,
@@ -135,3 +136,12 @@ def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     small = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "token_alignment")
     return aligner.weigh(small).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together, with the counts behind their scores."""
+    found = phrases.find_phrases(table(spark, base_dir, "documents"))
+    return found.select(
+        "lang", "rank", "phrase", F.col("times").alias("a"), F.col("first").alias("l"), F.col("rest").alias("r"),
+        F.col("words").alias("n"), "score",
+    )

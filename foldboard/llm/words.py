@@ -16,15 +16,16 @@ SLICE_BYTES = 4 << 20
 _AT_ONCE = 1 << 16  # words hashed together, as this takes some 40 bytes for each of theirs
 
 
-def _table(separators: bytes) -> np.ndarray:
+def byte_table(separators: bytes) -> np.ndarray:
+    """Which bytes belong to words that ``separators`` part."""
     table = np.ones(256, bool)
     table[list(separators)] = False
     return table
 
 
 #: Bytes of words between white space, and of runs of letters, digits and non-ASCII characters.
-VISIBLE = _table(b"\x20\x09\x0a\x0b\x0c\x0d")
-ALPHANUMERIC = _table(bytes(b for b in range(128) if not chr(b).isalnum()))
+VISIBLE = byte_table(b"\x20\x09\x0a\x0b\x0c\x0d")
+ALPHANUMERIC = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 _random = np.random.default_rng(20_11)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
