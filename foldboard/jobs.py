@@ -8,6 +8,8 @@ those as arguments.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ from foldboard.operators import (
 from foldboard.operators.frameworks import order_frameworks as order_framework_labels
 from foldboard.operators.frameworks import rename_exclude_report
 from foldboard.plans import prepare, report
+from foldboard.schema import RUN_KEY
 from foldboard.session import run_dir
-from foldboard.sources import sinks, tables, uploads
+from foldboard.sources import csv_files, sinks, tables, uploads
 from foldboard.streaming import jobs as sj
 from foldboard.streaming.merge import curated_table, merge_runs
 from foldboard.streaming.replay import chunk_bounds, replay_groups, replay_in_order
@@ -41,6 +44,12 @@ def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.run_results(spark, base_dir)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, for results that several tables are drawn from."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def prepared(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
     """Prepared fold results of the default budget and platform."""
     return prepare.prepare_results(
@@ -131,11 +140,13 @@ def task_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepared results; the bundle also offers the duplicate keys found and the distinct choices."""
-    bundle = prepare.prepare_bundle(
-        _runs(spark, base_dir), tables.task_qualities(spark, base_dir), tables.framework_defs(spark, base_dir)
-    )
-    return bundle.results
+    """Prepared results, with the repeated run keys and the choices a user has written beside them."""
+    out = run_dir(spark, "prepare_results")
+    results = _written(prepared(spark, base_dir, extra=["copies"]), f"{out}/prepared")
+    results.where("copies > 1").select(*RUN_KEY, "copies").write.parquet(f"{out}/duplicate_keys")
+    results = results.drop("copies")
+    prepare.distinct_choices(results).write.parquet(f"{out}/choices")
+    return results
 
 
 # --- run-table profiles --------------------------------------------------------------------
@@ -403,9 +414,27 @@ def benchmark_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report of the example comparison, with its chart tables written beside it."""
+    return _comparison(spark, base_dir)[0].report
+
+
+def _comparison(spark: SparkSession, base_dir: str) -> tuple[report.Comparison, DataFrame, DataFrame]:
+    """The example comparison and its strip and interval tables, both written and read back."""
     runs = _runs(spark, base_dir)
     meta = metadata.build_task_metadata(runs, tables.task_qualities(spark, base_dir))
-    return report.compare_frameworks(runs, meta, **EXAMPLE_COMPARISON).report
+    out = run_dir(spark, "compare_frameworks")
+    compared = report.compare_frameworks(runs, meta, **EXAMPLE_COMPARISON)
+    drawn = replace(compared, rows=_written(compared.rows.where("score IS NOT NULL"), f"{out}/scored"))
+    return compared, _written(drawn.strip(), f"{out}/strip"), _written(drawn.intervals(), f"{out}/intervals")
+
+
+def compare_frameworks_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scored fold of the example comparison beside its mean, interval, label and chart positions."""
+    _, strip, intervals = _comparison(spark, base_dir)
+    joined = strip.drop("mean").withColumnRenamed("value", "score").join(intervals.drop("type"), ["task", "framework"])
+    return joined.select(
+        "task", "fold", "framework", "score", "n", "mean", "lower", "upper", "label", "task_position", "framework_position"
+    )
 
 
 def compare_frameworks_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,6 +501,24 @@ def load_result_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return results
 
 
+def scan_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all result CSV files below ``folder``, numbered in file order; unreadable ones are quarantined."""
+    scanned = csv_files.scan_results(spark, folder)
+    out = run_dir(spark, "scan_results")
+    parsed = _written(scanned.parsed, f"{out}/parsed")
+    records, quarantined = uploads.split_parsed(parsed, scanned.malformed)
+    quarantined.write.parquet(f"{out}/quarantined")
+    return csv_files.in_file_order(records).select(
+        "row_index", "file_path", "line_no", "id", "task", "framework", "constraint", "fold", "result", "metric", "mode",
+        "utc", "info", "acc", "auc", "r2",
+    )
+
+
+def _uploaded_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted uploads, which arrived in the order of their paths and lines."""
+    return load_result_uploads(spark, base_dir).withColumn("run_seq", F.struct("file_path", "line_no"))
+
+
 # --- streams and incremental tables ------------------------------------------------------
 
 # Arrivals a stored table is replayed in; every arrival restarts the stream from its checkpoint.
@@ -694,3 +741,60 @@ def framework_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     scaled.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("framework", v))).alias("v")).write.parquet(path)
     chosen = suite.portfolio(spark.read.schema("task string, v map<string, double>").parquet(path))
     return spark.createDataFrame(chosen, "position int, framework string, value double, gain double")
+
+
+# --- new runs beside stored results ---------------------------------------------------------
+
+
+def compare_uploads_to_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded runs with gaps filled from a stored donor, on the scale of the stored baselines.
+
+    Uploaded runs of the donor and the baselines are results like any other. Run keys that were
+    uploaded more than once are written to a table.
+    """
+    selected = prepare.select_runs(_uploaded_runs(spark, base_dir), tables.framework_defs(spark, base_dir))
+    prepare.duplicate_keys(selected).write.parquet(f"{run_dir(spark, 'compare_uploads_to_baselines')}/duplicate_keys")
+    new = prepare.prepare_selected(selected, tables.task_qualities(spark, base_dir), grid="per_framework")
+    stored = _suite_prepared(spark, base_dir)
+    filled = impute.impute_by_fold(new, DONOR, donors=stored)
+    scaled = normalize.normalize(filled, ZERO_ANCHOR, ONE_ANCHOR, value="imp_score", reference=stored)
+    return scaled.select("task", "fold", "framework", "score", "imp_score", "imputed", "norm_score")
+
+
+def custom_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suite results filled and scaled by the Hodges-Lehmann estimate, which a few odd folds hardly move."""
+    estimate = impute.own_aggregate(impute.hodges_lehmann)
+    filled = impute.impute_by_aggregate(_suite_prepared(spark, base_dir), DONOR, estimate)
+    scaled = normalize.normalize(filled, ZERO_ANCHOR, ONE_ANCHOR, value="imp_score", per="task", agg=estimate)
+    return scaled.select("task", "fold", "framework", "score", "imp_score", "imputed", "zero", "one", "norm_score")
+
+
+def merge_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One catalog of the tasks of all result sets; stored suite results come before collected runs and uploads."""
+    qualities = tables.task_qualities(spark, base_dir)
+    sets = {"suite": _suite_runs(spark, base_dir), "runs": _runs(spark, base_dir), "uploads": _uploaded_runs(spark, base_dir)}
+    known = [metadata.known_task_ids(runs, qualities).withColumn("source", F.lit(name)) for name, runs in sets.items()]
+    merged = metadata.describe_tasks(metadata.merge_metadata(known), qualities)
+    first = ["task", "source", "task_id"]
+    return merged.select(*first, *[c for c in metadata.METADATA_COLUMNS if c not in first])
+
+
+def combined_chart_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of all charts that set collected runs beside the stored results of the baselines.
+
+    A stored set's task id decides on a task's type and size where both sets have the task.
+    """
+    defs, qualities = tables.framework_defs(spark, base_dir), tables.task_qualities(spark, base_dir)
+    baselines = defs.where("is_baseline").select(F.lower("framework").alias("framework")).distinct()
+    selected = [prepare.select_runs(runs, defs) for runs in (_suite_runs(spark, base_dir), _runs(spark, base_dir))]
+    stored, new = [prepare.prepare_selected(runs, qualities) for runs in selected]
+    rows = stored.join(baselines, "framework", "left_semi").withColumn("source", F.lit("stored")).unionByName(
+        new.join(baselines, "framework", "left_anti").withColumn("source", F.lit("new"))
+    )
+    ids = [runs.select("task").distinct().join(prepare.task_ids(runs), "task", "left") for runs in selected]
+    facts = metadata.catalog_facts(qualities).select("task_id", "type", "nrows", "nfeatures")
+    tasks = metadata.merge_metadata(ids).join(facts, "task_id", "left").drop("task_id")
+    return _written(
+        charts.combined_charts(rows.drop("type").join(tasks.select("task", "type"), "task"), tasks, defs),
+        f"{run_dir(spark, 'combined_chart_tables')}/charts",
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from foldboard.functions.expr import task_label
 from foldboard.operators.common import join_null_safe
+from foldboard.operators.frameworks import order_frameworks
+from foldboard.operators.ordering import order_tasks_by
 from foldboard.operators.positions import exact_quantiles
 
 GROUP = ["type", "task", "framework"]
@@ -115,3 +117,24 @@ def point_ci_data(
     )
     ci = _bootstrap_udf(resamples, seed, level, places)(F.col("vals"))
     return groups.select(*GROUP, "n", "mean", ci["lower"].alias("lower"), ci["upper"].alias("upper"))
+
+
+def combined_charts(scored: DataFrame, tasks: DataFrame, defs: DataFrame) -> DataFrame:
+    """One row per task and framework for bar, heatmap and parallel-coordinate charts of all task types.
+
+    ``scored`` holds ``type, task, framework, fold, score, source``, one source per framework, and
+    ``tasks`` has ``nrows`` and ``nfeatures``. Colour limits span all rows; tasks are ordered by
+    the size of their data.
+    """
+    sources = scored.select("framework", "source").distinct()
+    # The limits, the task order and the rows themselves all read the intervals.
+    cells = point_ci_data(scored).drop("n").join(sources, "framework").withColumn("all", F.lit(0)).checkpoint(eager=True)
+    limits = exact_quantiles(cells, "mean", ["all"], [0.02, 0.98], ["vmin", "vmax"])
+    sized = cells.select("type", "task").distinct().join(tasks.select("task", "nrows", "nfeatures"), "task")
+    positions = order_tasks_by(sized, F.col("nrows") * F.col("nfeatures")).select("type", "task", F.col("position").alias("task_position"))
+    labels = order_frameworks(cells, defs).select("framework", F.col("label").alias("framework_label"))
+    rows = join_null_safe(cells.join(limits, "all").join(labels, "framework"), positions, ["type", "task"])
+    return rows.select(
+        "type", "task", "framework", "source", "mean", "lower", "upper", "vmin", "vmax", "framework_label",
+        task_label(F.col("task")).alias("task_label"), "task_position",
+    )

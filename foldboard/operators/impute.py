@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,32 @@ AGGREGATIONS: dict[str, Callable[[Column], Column]] = {
 OUTPUT = ("task", "fold", "framework", "result", "score", "imp_result", "imp_score", "imputed")
 
 
-def _aggregation(agg: str | Callable[[Column], Column]) -> Callable[[Column], Column]:
+def aggregation(agg: str | Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """A Column aggregate from its name, or the caller's own as it is."""
     return AGGREGATIONS[agg] if isinstance(agg, str) else agg
 
 
+def own_aggregate(estimate: Callable[[np.ndarray], float]) -> Callable[[Column], Column]:
+    """A Column aggregate from a function of an array, for estimates that Spark lacks.
+
+    ``estimate`` gets the non-null values of a group, in no fixed order; a group without values
+    gives null. A group passes through one task whole, which suits the folds of a task.
+    """
+
+    @F.pandas_udf("double")
+    def aggregate(values: pd.Series) -> float:
+        known = values.dropna().to_numpy()
+        return float(estimate(known)) if len(known) else None
+
+    return aggregate
+
+
+def hodges_lehmann(values: np.ndarray) -> float:
+    """The median of the means of all pairs of values, each value with itself included."""
+    i, j = np.triu_indices(len(values))
+    return float(np.median((values[i] + values[j]) / 2))
+
+
 def _fill(prepared: DataFrame, fill_result: Column, fill_score: Column) -> DataFrame:
     w = Window.partitionBy("task", "framework")
     has_result = F.count("result").over(w) > 0
@@ -39,20 +63,28 @@ def _fill(prepared: DataFrame, fill_result: Column, fill_score: Column) -> DataF
     return out.withColumn("imputed", F.col("result").isNull() & F.col("imp_result").isNotNull())
 
 
-def impute_by_fold(prepared: DataFrame, donor: str) -> DataFrame:
-    """Fill from the donor framework's own (never imputed) value on the same task and fold."""
-    d = prepared.where(F.col("framework") == donor).select(
+def impute_by_fold(prepared: DataFrame, donor: str, donors: DataFrame | None = None) -> DataFrame:
+    """Fill from the donor framework's own (never imputed) value on the same task and fold.
+
+    ``donors`` are prepared rows to take the donor from, by default ``prepared`` itself.
+    """
+    d = (prepared if donors is None else donors).where(F.col("framework") == donor).select(
         "task", "fold", F.col("result").alias("__d_result"), F.col("score").alias("__d_score")
     )
     joined = prepared.join(d, ["task", "fold"], "left")
     return _fill(joined, F.col("__d_result"), F.col("__d_score")).drop("__d_result", "__d_score")
 
 
-def impute_by_aggregate(prepared: DataFrame, donor: str, agg: str | Callable[[Column], Column] = "mean") -> DataFrame:
-    """Fill with an aggregate (a name or a Column function) of the donor's values over the task's folds."""
-    fn = _aggregation(agg)
+def impute_by_aggregate(
+    prepared: DataFrame, donor: str, agg: str | Callable[[Column], Column] = "mean", donors: DataFrame | None = None
+) -> DataFrame:
+    """Fill with an aggregate (a name or a Column function) of the donor's values over the task's folds.
+
+    ``donors`` are prepared rows to take the donor from, by default ``prepared`` itself.
+    """
+    fn = aggregation(agg)
     d = (
-        prepared.where(F.col("framework") == donor)
+        (prepared if donors is None else donors).where(F.col("framework") == donor)
         .groupBy("task")
         .agg(fn(F.col("result")).alias("__d_result"), fn(F.col("score")).alias("__d_score"))
     )

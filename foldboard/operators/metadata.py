@@ -64,10 +64,14 @@ def catalog_facts(qualities: DataFrame) -> DataFrame:
 
 def build_task_metadata(runs: DataFrame, qualities: DataFrame, host: str = CATALOG_HOST) -> DataFrame:
     """One metadata record per task id seen in the results that the catalog knows."""
-    names = task_names(runs)
-    facts = catalog_facts(qualities)
-    joined = names.join(facts, "task_id")
+    return describe_tasks(task_names(runs), qualities, host).select(*METADATA_COLUMNS)
+
+
+def describe_tasks(tasks: DataFrame, qualities: DataFrame, host: str = CATALOG_HOST) -> DataFrame:
+    """``tasks`` (``task, task_id``) that the catalog knows, with their metadata; further columns stay."""
+    joined = tasks.join(catalog_facts(qualities), "task_id")
     return joined.select(
+        *[c for c in tasks.columns if c not in METADATA_COLUMNS],
         "task_id",
         F.concat(F.lit(f"{host}/t/"), F.col("task_id").cast("string")).alias("id"),
         "task",
@@ -154,6 +158,18 @@ def task_name_conflicts(runs: DataFrame) -> DataFrame:
     return ids.unionByName(names)
 
 
+def known_task_ids(runs: DataFrame, qualities: DataFrame) -> DataFrame:
+    """Per task name, the task id of its last-arrived run among those whose id the catalog knows.
+
+    ``run_seq`` gives the order of arrival and may be of any type that sorts. Tasks without such a
+    run are absent. Runs are first reduced to one row per name and id.
+    """
+    named = runs.select(F.lower("task").alias("task"), parse_task_id(F.col("id")).alias("task_id"), "run_seq")
+    last = named.where("task IS NOT NULL AND task_id IS NOT NULL").groupBy("task", "task_id").agg(F.max("run_seq").alias("run_seq"))
+    known = last.join(qualities.select("task_id"), "task_id", "left_semi")
+    return known.groupBy("task").agg(F.max_by("task_id", "run_seq").alias("task_id"))
+
+
 def merge_metadata(metas: list[DataFrame], key: str = "task") -> DataFrame:
     """Merge the metadata of several result sets; for each task the earliest set's row wins.
 

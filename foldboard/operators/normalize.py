@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldboard.operators.impute import AGGREGATIONS
+from foldboard.operators.impute import aggregation
 
 
 def norm_score(s: Column, zero: Column, one: Column, kind: Column) -> Column:
@@ -21,35 +21,48 @@ def norm_score(s: Column, zero: Column, one: Column, kind: Column) -> Column:
     return F.when(flip, -scaled).otherwise(scaled)
 
 
-def _anchors(prepared: DataFrame, keys: list[str], zero: str | None, one: str, value: str, agg: Callable) -> DataFrame:
-    aggs = [agg(F.when(F.col("framework") == one, F.col(value))).alias("one")]
-    if zero is not None:
-        aggs.append(agg(F.when(F.col("framework") == zero, F.col(value))).alias("zero"))
-    frameworks = [one] if zero is None else [zero, one]
-    return prepared.where(F.col("framework").isin(*frameworks)).groupBy(*keys).agg(*aggs)
+def anchor_values(
+    prepared: DataFrame,
+    anchors: dict[str, str],
+    value: str = "score",
+    per: str = "fold",
+    agg: str | Callable[[Column], Column] = "mean",
+) -> DataFrame:
+    """One row per (task, fold), or per task, with the value of each anchor's framework in a column of its name.
+
+    ``anchors`` maps ``zero`` and ``one`` to frameworks. The table can be stored and used to
+    scale any later result set.
+    """
+    keys = ["task", "fold"] if per == "fold" else ["task"]
+    fn = F.max if per == "fold" else aggregation(agg)
+    rows = prepared.where(F.col("framework").isin(*anchors.values()))
+    return rows.groupBy(*keys).agg(*[fn(F.when(F.col("framework") == f, F.col(value))).alias(name) for name, f in anchors.items()])
 
 
 def normalize(
     prepared: DataFrame,
     zero: str | float,
-    one: str,
+    one: str | float,
     value: str = "score",
     per: str = "fold",
     agg: str | Callable[[Column], Column] = "mean",
+    reference: DataFrame | None = None,
 ) -> DataFrame:
     """Add anchors ``zero`` and ``one`` and ``norm_score`` to prepared rows.
 
-    ``per='fold'`` takes the anchors' values on the same task and fold;
-    ``per='task'`` aggregates them over the task's folds. A numeric ``zero`` is
-    used as the constant anchor.
+    An anchor is a framework or a number. ``per='fold'`` takes a framework's value on the same
+    task and fold; ``per='task'`` aggregates its values over the task's folds. The frameworks'
+    values come from ``value`` of the rows themselves or, if given, from ``score`` of the
+    prepared rows ``reference``, such as stored results.
     """
-    keys = ["task", "fold"] if per == "fold" else ["task"]
-    fn = F.max if per == "fold" else (AGGREGATIONS[agg] if isinstance(agg, str) else agg)
-    const_zero = not isinstance(zero, str)
-    anchors = _anchors(prepared, keys, None if const_zero else zero, one, value, fn)
-    joined = prepared.join(anchors, keys, "left")
-    if const_zero:
-        joined = joined.withColumn("zero", F.lit(float(zero)))
+    given = {"one": one, "zero": zero}
+    frameworks = {name: anchor for name, anchor in given.items() if isinstance(anchor, str)}
+    joined = prepared
+    if frameworks:
+        rows, column = (prepared, value) if reference is None else (reference, "score")
+        keys = ["task", "fold"] if per == "fold" else ["task"]
+        joined = prepared.join(anchor_values(rows, frameworks, column, per, agg), keys, "left")
+    joined = joined.withColumns({name: F.lit(float(anchor)) for name, anchor in given.items() if name not in frameworks})
     return joined.withColumn(
         "norm_score", norm_score(F.col(value), F.col("zero"), F.col("one"), F.col("metric_type"))
     )

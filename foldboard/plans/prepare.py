@@ -104,6 +104,9 @@ def prepare_selected(
 ) -> DataFrame:
     """Prepare already selected runs (see ``select_runs``); ``extra`` source columns ride along.
 
+    ``run_seq`` gives the order of arrival and may be of any type that sorts. ``copies`` among
+    the extra columns is the number of runs that a key had before de-duplicating.
+
     One aggregation per run key yields the kept run and the key's latest run
     with a parsable task id; the grid and the task types are derived from it.
     ``duplicates`` chooses what a repeated run key keeps: ``keep_last`` (the
@@ -111,7 +114,7 @@ def prepare_selected(
     as missing), ``keep_all`` (every copy stays) or ``fail`` (raise when any
     key repeats).
     """
-    carried = [*_SOURCE_COLUMNS, *[c for c in extra if c not in _SOURCE_COLUMNS]]
+    carried = [*_SOURCE_COLUMNS, *[c for c in extra if c not in _SOURCE_COLUMNS and c != "copies"]]
     if duplicates not in DUPLICATE_POLICIES:
         raise ValueError(f"unknown duplicate policy {duplicates!r}; expected one of {DUPLICATE_POLICIES}")
     if duplicates == "fail" and not duplicate_keys(selected).isEmpty():
@@ -129,8 +132,9 @@ def prepare_selected(
             F.struct(F.col("run_seq").alias("seq"), F.col("__task_id").alias("task_id")),
             F.when(F.col("__task_id").isNotNull(), F.col("run_seq")),
         ).alias("__ids"),
+        F.count("*").alias("copies"),
     )
-    latest = latest.select(*SCOPE, *RUN_KEY, *[F.col(f"__row.{c}").alias(c) for c in carried], "__ids")
+    latest = latest.select(*SCOPE, *RUN_KEY, *[F.col(f"__row.{c}").alias(c) for c in carried], "__ids", "copies")
     if duplicates == "keep_all":
         latest = latest.drop("__copy")
     ids = latest.where(F.col("__ids").isNotNull()).groupBy("task").agg(

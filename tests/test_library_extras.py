@@ -11,18 +11,40 @@ from foldboard.operators import comparisons, metadata, ordering, profile
 from foldboard.sources import csv_files
 
 
-def test_scan_results_aligns_columns_by_name(spark, tmp_path):
-    # Two small files made up for the test, with different column orders; the second lacks r2.
-    a = tmp_path / "first batch" / "a.csv"
-    b = tmp_path / "y" / "b.csv"
-    os.makedirs(a.parent)
-    os.makedirs(b.parent)
-    a.write_text('task,framework,fold,result,r2,info\niris,Alpha,0,0.5,0.5,\niris,Alpha,1,nan,,"Error:\nbad"\n')
-    b.write_text("fold,result,framework,task\n3,0.25,Beta,wine\n")
-    rows = {(r.task, r.fold): r for r in csv_files.scan_results(spark, [str(tmp_path)]).collect()}
-    assert rows[("iris", 0)].result == 0.5 and rows[("iris", 0)].r2 == 0.5
-    assert rows[("iris", 1)].result is None and rows[("iris", 1)].info == "Error:\nbad"
-    assert rows[("wine", 3)].framework == "Beta" and rows[("wine", 3)].r2 is None
+def test_scan_results_stacks_files_by_name_in_order(spark, tmp_path):
+    # Small files made up for the test: column orders differ, the second lacks r2 and has a column of its own.
+    files = {
+        "first batch+1/ä.csv": 'task,framework,fold,result,r2,info,seed\niris,Alpha,0,0.5,0.5,,9007199254740993\niris,Alpha,1,nan,,"Error:\nbad",\n',
+        "y/b.csv": "fold,result,framework,task,mood,task\r\n3,0.25,Beta,wine,good,no\r\n3,0.25\r\n",
+        "y/c.csv": "task,fold\n" + "".join(f'"t\n{i}",{i % 10}\n' for i in range(4000)),
+    }
+    for name, text in files.items():
+        os.makedirs((tmp_path / name).parent, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+
+    def scan():
+        scanned = csv_files.scan_results(spark, str(tmp_path))
+        rows = csv_files.in_file_order(scanned.accepted).orderBy("row_index").collect()
+        return rows, scanned.quarantined.collect()
+
+    rows, bad = scan()
+    assert [r.row_index for r in rows] == list(range(4003))
+    assert [(r.file_path, r.line_no) for r in rows[:4]] == [("/first batch+1/ä.csv", 2), ("/first batch+1/ä.csv", 3), ("/y/b.csv", 2), ("/y/c.csv", 2)]
+    assert rows[0].result == 0.5 and rows[0].r2 == 0.5 and rows[0].seed == 9007199254740993
+    assert rows[1].result is None and rows[1].info == "Error:\nbad"
+    assert rows[2].framework == "Beta" and rows[2].task == "wine" and rows[2].r2 is None
+    assert rows[-1].task == "t\n3999" and rows[-1].line_no == 8000
+    assert [tuple(r) for r in bad] == [("/y/b.csv", 3, "field_count")]
+
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        assert csv_files.file_lines(spark, str(tmp_path)).count() == 8008
+        assert scan() == (rows, bad)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
 
 
 def test_merge_metadata_earliest_set_wins(spark):

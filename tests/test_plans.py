@@ -17,7 +17,7 @@ def physical(df) -> str:
 
 
 def test_prepare_plan_pushes_filters_and_prunes_columns(spark, sf001):
-    plan = physical(jobs.prepare_results(spark, sf001))
+    plan = physical(jobs.prepared(spark, sf001))
     assert "PushedFilters: [IsNotNull(constraint), IsNotNull(mode), EqualTo(constraint,1h8c), EqualTo(mode,aws)" in plan
     assert "params" not in plan and "models_ensemble_count" not in plan
     for python_node in ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
