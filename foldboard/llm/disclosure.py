@@ -60,6 +60,11 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _without_zeros(address: str) -> list[str]:
+    """The parts of an address without leading zeros; Python refuses to read thousands of digits."""
+    return [part.lstrip("0") for part in address.split(".")]
+
+
 def _luhn(digits: str) -> bool:
     total = 0
     for i, d in enumerate(map(int, reversed(digits))):
@@ -71,7 +76,7 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of addresses and numbers, by kind and start; ends are exclusive."""
     found = [("email", *span) for span in _emails(text)]
     if re.search("[0-9]", text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in _without_zeros(m[0]))]
         for m in _CARD.finditer(text):
             if 13 <= m.end() - m.start() <= 37 and 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
                 found.append(("card", *m.span()))
@@ -150,10 +155,11 @@ def _mark(terms, first_pass: bool):
                     words = split_words(part.column("text"), ALPHANUMERIC)
                     hits = np.flatnonzero(np.isin(hash_words(words, lower=True), wanted))
                     offsets = np.cumsum([0] + [len(t.encode()) for t in texts])
+                    characters = np.append(0, np.cumsum(words.text & 0xC0 != 0x80))  # before each byte
                     for word, row in zip(hits.tolist(), (np.searchsorted(words.rows, hits, "right") - 1).tolist()):
                         a, b = int(words.first[word]), int(words.end[word])
-                        start = len(bytes(words.text[offsets[row] : a]).decode())
-                        spans[row].append({"kind": "term", "start": start, "end": start + len(bytes(words.text[a:b]).decode())})
+                        start, end = (characters[[a, b]] - characters[offsets[row]]).tolist()
+                        spans[row].append({"kind": "term", "start": start, "end": end})
                 if not first_pass:  # earlier blocks have left terms of their own
                     spans = [sorted(found, key=lambda s: (KINDS.index(s["kind"]), s["start"])) for found in spans]
                 at = part.schema.get_field_index("spans")
