@@ -177,7 +177,8 @@ def _count(vocabulary):
                     start = piece_starts(points, rows)
                     size = np.diff(np.append(start, len(points)))
                     place = np.arange(len(points)) - np.repeat(start, size)
-                    h = mixed(np.add.reduceat((points + np.uint64(1)) * _PLACE[place & 4095] + (place >> 12).astype(np.uint64), start) + size.astype(np.uint64))
+                    factor = _PLACE[place & 4095] * (2 * (place >> 12) + 1).astype(np.uint64)  # one for every place
+                    h = mixed(np.add.reduceat((points + np.uint64(1)) * factor, start) + size.astype(np.uint64))
                     pieces, at, which = np.unique(h, return_index=True, return_inverse=True)
                     number = [known.get(p) for p in pieces.tolist()]
                     for i in [i for i, n in enumerate(number) if n is None]:

@@ -74,6 +74,31 @@ def test_mix_meets_targets(spark):
     assert out.groupby("source").target.first().sum() == pytest.approx(total)
 
 
+def test_long_words_that_swap_halves_have_counts_of_their_own(spark):
+    from tokenizers import Tokenizer
+
+    halves = "a" * 4096, "b" * 4096
+    texts = ["".join(halves), "".join(halves[::-1]), "".join(halves) * 2, "".join(halves[::-1]) * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = [r.n_tokens for r in token_counts.count_tokens(docs, _vocabulary()).orderBy("doc_id").collect()]
+    assert got == [len(e.ids) for e in Tokenizer.from_file(_vocabulary()).encode_batch(texts)]
+
+
+def test_numbers_are_found_by_their_rules(spark):
+    zeros = "0" * 5000
+    # Addresses and numbers made up for the test.
+    texts = {
+        f"a {zeros}1.2.3.{zeros} b": [("ip", 2, 2 + 5000 + 6 + 5000)],
+        "1.2.3.256 x 1.2.3.4.5": [("ip", 12, 19)],
+        "pay 4111 1111-1111 1111, not 4111 1111 1111 1112": [("card", 4, 23)],
+        "é call +1 (555) 010-9999 or +12": [("phone", 7, 24)],
+        "é: jo.doe+x@mail.example.org@b a@b": [("email", 3, 28)],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: [tuple(s) for s in r.spans] for r in disclosure.find_personal_data(docs).collect()}
+    assert got == texts
+
+
 def test_lines_stay_in_the_newest_document(docs):
     key = lambda s: s.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(set)
