@@ -30,6 +30,8 @@ from foldboard.llm.words import slices
 
 #: Bytes of text that one place in the state vector covers.
 STRETCH = 1024
+#: Bytes of text encoded at a time; token lists take about 50 times as much.
+_SLICE_BYTES = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -44,6 +46,16 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _LONG_BLANK = re.compile(r"\s{9999}")
 
 
+@lru_cache(1)
+def _tokenizer(model: bytes):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(model)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 @lru_cache(4)
 def byte_level(model: bytes) -> Vocabulary:
     """A byte-level tokenizer from the content of its JSON file; special strings in a text are plain text.
@@ -51,9 +63,7 @@ def byte_level(model: bytes) -> Vocabulary:
     tiktoken gives the same ids as the file's own library in a fifth of its time if the ids rise
     with the order of merges. It can't read very long white space, which goes to that library.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tiktoken import Encoding
-    from tokenizers import Tokenizer
 
     content = json.loads(model)
     vocabulary, special = content["model"]["vocab"], {t["content"] for t in content["added_tokens"]}
@@ -65,13 +75,11 @@ def byte_level(model: bytes) -> Vocabulary:
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, i in ids.items():
         tokens[i] = token
-    tokenizer = Tokenizer.from_buffer(model)
-    tokenizer.encode_special_tokens = True
     fast = Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ids, special_tokens={})
 
     def encode(texts: list[str]) -> list[list[int]]:
         long = [len(t) > 9999 and _LONG_BLANK.search(t) for t in texts]
-        return [tokenizer.encode(t, add_special_tokens=False).ids if x else fast.encode_ordinary(t) for t, x in zip(texts, long)]
+        return [_tokenizer(model).encode(t, add_special_tokens=False).ids if x else fast.encode_ordinary(t) for t, x in zip(texts, long)]
 
     return Vocabulary(encode, tokens)
 
@@ -213,7 +221,7 @@ class Aligner:
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b, links = sent.value
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, size=_SLICE_BYTES):
                     found = _aligned(part.column("text").to_pylist(), byte_level(a), pieces(b), links)
                     columns = [found[f.name] if f.name in found else part.column(f.name) for f in schema]
                     yield pa.RecordBatch.from_arrays(columns, names=schema.names)
