@@ -5,10 +5,10 @@ words, and its weight is how often they occur. A node's flow is what leaves it p
 a piece of text ends with it, so the counts of four words follow from those of five, those of
 three from those of four, and so on: texts are cut into grams once.
 
-Edges of rare words are most of a graph, and no common phrase holds one. Words, then pairs of
-words are counted first, and text is cut wherever a pair is too rare for a common phrase. The
-common ones are sent to the tasks as a bitmap of fixed size. A rare pair that shares a bit with
-a common one makes the graph larger, never a count wrong.
+Edges of rare words are most of a graph, and no common phrase holds one. Pairs of words are
+counted first, and text is cut wherever a pair is too rare for a common phrase. The common ones
+are sent to the tasks as a bitmap of fixed size. A rare pair that shares a bit with a common one
+makes the graph larger, never a count wrong.
 
 A phrase that all its occurrences continue with the same word, before or after it, lies on an
 unbranched path. The path is compacted: only its longest phrase stays.
@@ -27,10 +27,10 @@ from foldboard.llm.storage import stored
 from foldboard.llm.words import Words, byte_table, hash_words, mixed, slices, split_words
 
 MAX_WORDS = 5
-#: Bits of the map of common words, and of that of common pairs.
+#: Bits of the map of common pairs.
 BITS = 1 << 26
 _BLOCK_BITS = 1 << 15
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _WORD = byte_table(b" \t.,;:!?\n\x0b\x0c\r")
 _ENDS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 _W = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
@@ -90,16 +90,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), language, spelled, n], names=["w1", "lang", "word", "n"])
 
 
-def _count_pairs(common_words):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, size=_SLICE_BYTES):
-                _, h, followed = _hashed(part)
-                common = _in(common_words.value, h)
-                values, _, n = _unique(_pair(h)[(followed & common)[:-1] & common[1:]])
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), n], names=["pair", "n"])
-
-    return count
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, size=_SLICE_BYTES):
+            _, h, followed = _hashed(part)
+            values, _, n = _unique(_pair(h)[followed[:-1]])
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), n], names=["pair", "n"])
 
 
 def _count_edges(common_pairs):
@@ -116,6 +112,9 @@ def _count_edges(common_pairs):
                     columns.append(np.where(goes_on, h[start + i], np.uint64(0)))
                     whole = mixed(whole * np.uint64(0x9E3779B97F4A7C15) + columns[-1])
                 _, at, n = _unique(whole)
+                # Neighbours that begin alike take little room once compressed for the shuffle.
+                order = np.lexsort([c[at] for c in columns[::-1]])
+                at, n = at[order], n.take(pa.array(order))
                 yield pa.RecordBatch.from_arrays([*[pa.array(c[at].view(np.int64)) for c in columns], n], names=[*_W, "n"])
 
     return count
@@ -181,10 +180,10 @@ def find_phrases(docs: DataFrame, min_count: int = 100, limit: int = 2000) -> Da
     words = stored(counted.groupBy("w1", "lang", "word").agg(F.sum("n").alias("n")), "phrases")
     common_words = words.where(F.col("n") >= min_count)
 
-    sent = spark.sparkContext.broadcast(_bitmap(common_words, "w1"))
-    pairs = texts.mapInArrow(_count_pairs(sent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     sent = spark.sparkContext.broadcast(_bitmap(pairs.where(F.col("n") >= min_count), "pair"))
-    edges = texts.mapInArrow(_count_edges(sent), ", ".join(f"{c} long" for c in [*_W, "n"])).groupBy(*_W).agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_count_edges(sent), ", ".join(f"{c} long" for c in [*_W, "n"]))
+    edges = stored(counted.groupBy(*_W).agg(F.sum("n").alias("n")), "phrases")
     flows = _flows(edges, min_count)
     phrases = stored(flows.select(F.array_remove(F.array(*_W), 0).alias("phrase"), "n", "onward"), "phrases")
 
