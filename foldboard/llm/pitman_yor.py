@@ -11,8 +11,8 @@ seatings of all sweeps but the first, which only starts the others.
 The corpus is cut into blocks of texts. Each block sends one parcel per bucket of words, with
 its distinct words, the contexts they stand in, and how often in which texts. A bucket thus sees
 all counts of its words. It first merges them into a lexicon and then scores one parcel after
-another, so that a frequent word never fills a task. Contexts are told apart by the whole hash
-of the word. Counts of words in contexts stay in the buckets, and each bucket lists the contexts
+another, so that a frequent word never fills a task. Contexts are told apart by 48 bits
+of the word's hash, which of a hundred million words some twenty pairs share. Counts of words in contexts stay in the buckets, and each bucket lists the contexts
 in which its words stand. The totals of a context over all buckets are added up at its place, a
 range of hashes, and go back to the buckets that list it. Only the spelling model, whose size is
 fixed, goes to all tasks.
@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldboard.llm.storage import stored
+from foldboard.llm.storage import release_shuffles, stored
 from foldboard.llm.words import hash_words, slices, split_words
 
 DISCOUNT, STRENGTH = 0.7, 10.0  # of words without context, and of letters
@@ -46,6 +46,7 @@ _LETTERS = 1 << 24  # totals of letters after two others; the number of tables i
 _SUMS = "block long, bucket int, text binary, known binary, base binary, score binary"
 _FINE = float(1 << 28)  # sums of logarithms travel as multiples of its inverse
 _MERGE_BYTES = 32 << 20
+_CONTEXT = np.uint64(2**64 - 2**16)  # the bits of a word's hash that name its restaurant
 _EDGE = 32  # white space, which no word holds, stands before and after the letters of a word
 
 
@@ -126,6 +127,18 @@ def _integers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
+def _squeeze_repeated(values: np.ndarray) -> bytes:
+    """Like ``_squeeze`` for values that repeat: the distinct ones by their steps, then the place of each."""
+    distinct, at = np.unique(values, return_inverse=True)
+    steps = _squeeze(np.diff(distinct, prepend=0))
+    return len(steps).to_bytes(8, "little") + steps + _squeeze(at)
+
+
+def _repeated(data: bytes) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return np.cumsum(_integers(data[8:end]))[_integers(data[end:])]
+
+
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     names, types = zip(*(c.split() for c in schema.split(", ")))
@@ -151,7 +164,7 @@ def _pack(buckets: int):
                 h, first, which = np.unique(hashes, return_index=True, return_inverse=True)
                 context = np.concatenate(([0], which[:-1] + 1))
                 context[words.rows[:-1][np.diff(words.rows) > 0]] = 0
-                contexts = np.concatenate((np.zeros(1, np.uint64), h))
+                contexts = np.concatenate((np.zeros(1, np.uint64), h & _CONTEXT))
                 bucket = (h % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 place = np.empty_like(order)
@@ -174,8 +187,9 @@ def _pack(buckets: int):
                     p = slice(int(to_pair[i]), int(to_pair[j]))
                     t = slice(int(to_text[p.start]), int(to_text[p.stop]))
                     own = zstandard.compress(b" ".join([joined[x:y] for x, y in zip(a[i:j], b[i:j])]), 3)
-                    numbers = pairs[i:j], contexts[pair[new[p]] % len(contexts)].view(np.int64), trained[p], texts[p], text[t], times[t]
-                    out.append((int(bucket[order[i]]), block, own, *map(_squeeze, numbers)))
+                    before = _squeeze_repeated(contexts[pair[new[p]] % len(contexts)].view(np.int64))
+                    numbers = map(_squeeze, (trained[p], texts[p], text[t], times[t]))
+                    out.append((int(bucket[order[i]]), block, own, _squeeze(pairs[i:j]), before, *numbers))
                 yield _batch(out, _PARCEL)
 
     return pack
@@ -194,7 +208,7 @@ class Lexicon(NamedTuple):
 
 
 def _open(words: bytes, pairs: bytes, contexts: bytes, trained: bytes) -> Lexicon:
-    return Lexicon(zstandard.decompress(words), _integers(pairs), _integers(contexts), _integers(trained))
+    return Lexicon(zstandard.decompress(words), _integers(pairs), _repeated(contexts), _integers(trained))
 
 
 def _hashes(joined: bytes) -> np.ndarray:
@@ -231,7 +245,7 @@ def _learned(places: int):
             lexicon = _merge(parts) if parts else Lexicon(b"", *[np.empty(0, np.int64)] * 3)
             at = np.searchsorted(listed, lexicon.contexts.view(np.uint64))
             sizes = np.diff(np.searchsorted(listed, np.arange(places, dtype=np.uint64) * np.uint64(2**64 // places)), append=len(listed))
-            numbers = map(_squeeze, (lexicon.pairs, at, lexicon.counts, sizes, listed.view(np.int64)))
+            numbers = _squeeze(lexicon.pairs), _squeeze_repeated(at), _squeeze(lexicon.counts), _squeeze(sizes), _squeeze_repeated(listed.view(np.int64))
             row = bucket, -1, zstandard.compress(lexicon.joined, 3), *numbers, int(lexicon.counts.sum()), len(lexicon.pairs)
             yield _batch([row], f"{_LEXICON}, n long, distinct long")
 
@@ -253,8 +267,8 @@ def _by_place(bucket: int, sizes: bytes, *values: np.ndarray) -> list[tuple]:
 def _customers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The listed contexts of each bucket by place, with their customers there."""
     for bucket, contexts, counts, sizes, listed in _rows(batches):
-        listed = _integers(listed)
-        customers = np.bincount(_integers(contexts), _integers(counts), len(listed)).astype(np.int64)
+        listed = _repeated(listed)
+        customers = np.bincount(_repeated(contexts), _integers(counts), len(listed)).astype(np.int64)
         yield _batch(_by_place(bucket, sizes, listed, customers), "place long, bucket int, contexts binary, data binary")
 
 
@@ -386,7 +400,7 @@ def _score(model):
                 part = _open(*counts)
                 if block == -1:
                     totals = _gathered(customers), [_gathered(o) for o in open_]
-                    scorer = _Scorer(model.value, bucket, part, _integers(listed).view(np.uint64), *totals)
+                    scorer = _Scorer(model.value, bucket, part, _repeated(listed).view(np.uint64), *totals)
                     continue
                 count, log_p = scorer.score(part.joined, part.pairs, part.contexts)
                 pair = np.repeat(np.arange(len(log_p)), _integers(texts))
@@ -435,6 +449,7 @@ def _learn(lexicon: DataFrame) -> tuple[list[State], DataFrame]:
         states.append(State(spelling, int(totals[_LETTERS]), int(count[(letters & 255) == _EDGE].sum())))
         open_ = _totals(numbered.drop("data").join(found, ["place", "bucket"]), f"open{sweep}")
         per_context = per_context.join(open_, "bucket")
+        release_shuffles(lexicon.sparkSession)
     return states, per_context.select("bucket", "customers", F.array(*[f"open{i}" for i in range(SWEEPS)]).alias("open"))
 
 
@@ -466,6 +481,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ends = texts.where("not held_out").count()
     total, distinct = n + ends, distinct + (ends > 0)
 
+    release_shuffles(spark)
     states, per_context = _learn(lexicon)
     model = spark.sparkContext.broadcast(states)
     lexicon = lexicon.select(*counts, "listed").join(per_context, "bucket")

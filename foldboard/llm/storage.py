@@ -28,6 +28,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the files of finished shuffles whose results are stored.
+
+    Spark does so once the driver has collected its garbage, which on its own may be long after a
+    job that shuffles its data many times has filled the disks.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """``docs`` with only the ``needed`` columns by name and the others in a struct ``rest``.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,22 @@ def test_numbers_are_found_by_their_rules(spark):
     assert got == texts
 
 
+def test_counts_and_base_scores_of_texts(docs):
+    words = [(i, WORD.findall((text or "").translate(LOWER))) for i, text, *_ in ROWS]
+    held_out = lambda i: i is not None and i % 7 == 2
+    counts = Counter(w for i, ws in words if not held_out(i) for w in [*ws, "\n"])
+    total, distinct = sum(counts.values()), len(counts)
+    expected = [
+        (i, held_out(i), len(ws) + 1, sum(counts[w] > 0 for w in [*ws, "\n"]), total,
+         round(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in [*ws, "\n"]), 3))
+        for i, ws in words
+    ]
+    got = pitman_yor.score_texts(docs, F.col("doc_id") % 7 == 2).collect()
+    mine = [(r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in got]
+    for a, b in zip(sorted(mine, key=str), sorted(expected, key=str), strict=True):
+        assert a[:5] == b[:5] and a[5] == pytest.approx(b[5], abs=0.01)
+
+
 def test_lines_stay_in_the_newest_document(docs):
     key = lambda s: s.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(set)
