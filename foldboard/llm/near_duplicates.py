@@ -8,9 +8,13 @@
    confirmed on the full sets. This joins most of a large group without forming its pairs.
 4. Buckets that still hold classes of several components are read as streams: classes apart
    from the leader's component are held, and all others pass by and are compared with them.
+   A large bucket is cut into parts, and every two parts are compared in a task of their own.
 
 Two sets with similarity 0.8 share no bucket with a chance of 5e-8. A sketch rules out a
 pair only if it puts the similarity ``SLACK`` below the limit, six standard deviations.
+Before a pair of a stream is confirmed, bitmaps in which every shingle flips one bit are
+compared too. They differ in at most as many bits as the sets in shingles, so a pair that
+differs in too many is below the limit for certain.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from foldboard.llm.words import hash_words, mixed, rolling, slices, split_words
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 1024
 SLACK = 0.22
+#: Shingles and classes that a part of a bucket has on average, at most.
+PART_SHINGLES, PART_CLASSES = 1 << 23, 1 << 14
 _random = np.random.default_rng(42)
 _FACTOR = _random.integers(1, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _random.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
@@ -119,35 +125,86 @@ def _confirm(percent: int):
     return confirm
 
 
-def _compare(percent: int):
-    """Links between components inside each bucket; rows come by bucket, those to hold first."""
+def _likely(percent: int):
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64) for c in ("sketch", "other_sketch"))
+            yield batch.select(["a", "b"]).filter(pa.array(sketch_similarity(a, b) >= percent / 100 - SLACK))
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        bucket, same = None, {}
+    return likely
+
+
+def set_bitmap(shingles: np.ndarray, level: int) -> np.ndarray:
+    """The bitmap of ``2**level`` bits in which every shingle has flipped one bit."""
+    places = (shingles & np.uint64(2**level - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=2**level) % 2 == 1).view(np.uint64)
+
+
+def folded(bitmaps: np.ndarray) -> np.ndarray:
+    """The bitmaps that the same sets have one level below."""
+    half = bitmaps.shape[-1] // 2
+    return bitmaps[..., :half] ^ bitmaps[..., half:]
+
+
+class _Held:
+    """Sets of one level that others are compared with, one row each: place, size, part, label, sketch, bitmap."""
 
-        def root(x: int) -> int:
-            while same.get(x, x) != x:
-                x = same[x]
-            return x
+    SKETCH = 4
+    BITMAP = SKETCH + SKETCH_BITS // 64
 
+    def __init__(self, level: int):
+        self.table, self.used = np.empty((64, self.BITMAP + 2**level // 64), np.uint64), 0
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.table[: self.used]
+
+    def add(self, *columns) -> None:
+        if self.used == len(self.table):
+            self.table = np.concatenate((self.table, np.empty_like(self.table)))
+        self.table[self.used] = np.hstack(columns)
+        self.used += 1
+
+    def alike(self, size: int, sketch: np.ndarray, bitmap: np.ndarray, percent: int) -> np.ndarray:
+        """Numbers of the rows that may be similar to a set."""
+        near = np.flatnonzero(sketch_similarity(self.rows[:, self.SKETCH : self.BITMAP], sketch) >= percent / 100 - SLACK)
+        bitmaps = self.rows[near, self.BITMAP :]
+        if bitmaps.shape[1] > len(bitmap):
+            bitmaps = folded(bitmaps)
+        elif bitmaps.shape[1] < len(bitmap):
+            bitmap = folded(bitmap)
+        differing = np.bitwise_count(bitmaps ^ bitmap).sum(axis=1, dtype=np.int64)
+        return near[differing * (100 + percent) <= (100 - percent) * (self.rows[near, 1].astype(np.int64) + size)]
+
+
+def _compare(percent: int):
+    """Links between components inside each pair of parts of a bucket; rows come by pair, those to hold first."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        task = None
         for batch in batches:
-            for key, passing, one, component, sketch, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != bucket:
-                    bucket, held, same, used = key, [], {}, 0
-                    sketches = np.empty((64, SKETCH_BITS // 8), np.uint8)
-                own_sketch, own_set = np.frombuffer(sketch, np.uint8), np.frombuffer(shingles, np.uint64)
-                near = np.flatnonzero(sketch_similarity(sketches[:used], own_sketch) >= percent / 100 - SLACK)
-                for i in near.tolist():
-                    other, its_component, its_set = held[i]
-                    if root(component) != root(its_component) and similar(own_set, its_set, percent):
-                        same[root(component)] = root(its_component)
-                        yield one, other
+            for bucket, low, high, part, passing, one, component, sketch, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if (bucket, low, high) != task:
+                    task, levels, held, label_of = (bucket, low, high), {}, [], {}
+                own_sketch, own_set = np.frombuffer(sketch, np.uint64), np.frombuffer(shingles, np.uint64)
+                level = max(8, len(own_set).bit_length())  # similar sets are at most one level apart
+                bitmap, label = set_bitmap(own_set, level), label_of.setdefault(component, len(label_of))
+                for rows in [levels[n] for n in (level - 1, level, level + 1) if n in levels]:
+                    near = rows.alike(len(own_set), own_sketch, bitmap, percent)
+                    if low != high:  # pairs within a part have a task of their own
+                        near = near[rows.rows[near, 2] != part]
+                    while len(near := near[rows.rows[near, 3] != label]):
+                        other, its_set = held[int(rows.rows[near[0], 0])]
+                        if similar(own_set, its_set, percent):
+                            yield one, other
+                            joined = int(rows.rows[near[0], 3])
+                            for table in levels.values():
+                                table.rows[table.rows[:, 3] == joined, 3] = label
+                            label_of = {c: label if n == joined else n for c, n in label_of.items()}
+                        near = near[1:]
                 if not passing:
-                    if used == len(sketches):
-                        sketches = np.concatenate((sketches, np.empty_like(sketches)))
-                    sketches[used] = own_sketch
-                    used += 1
-                    held.append((one, component, own_set))
+                    levels.setdefault(level, _Held(level)).add(np.array([len(held), len(own_set), part, label], np.uint64), own_sketch, bitmap)
+                    held.append((one, own_set))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = list(zip(*links(batches))) or [(), ()]
@@ -196,7 +253,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     firsts = stored(named.where(grouped).groupBy("class").agg(smallest).select("class", "smallest.*"), "near_duplicates")
     sketched = signed.join(firsts, ["doc_id", "of"]).dropDuplicates(["class"])
 
-    keyed = sketched.select("class", F.explode("bands").alias("bucket"))
+    keyed = sketched.select("class", "n_shingles", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("class").alias("leader"), F.max("class").alias("last")).where("leader != last")
     buckets = stored(keyed.join(shared.drop("last"), "bucket"), "near_duplicates")
     wanted = stored(buckets.select("class").distinct(), "near_duplicates")
@@ -208,6 +265,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
 
     pairs = buckets.where("class != leader").select(F.col("class").alias("a"), F.col("leader").alias("b")).distinct()
+    sketches = sets.select(F.col("class").alias("a"), "sketch")
+    pairs = pairs.join(sketches, "a").join(sketches.toDF("b", "other_sketch"), "b").mapInArrow(_likely(percent), "a long, b long")
     first = pairs.join(sets.select(F.col("class").alias("a"), "shingles"), "a").join(
         sets.select(F.col("class").alias("b"), F.col("shingles").alias("other_shingles")), "b"
     )
@@ -216,12 +275,17 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     joined = components(links)
     component = F.coalesce("component", "class")
     placed = buckets.join(joined, "class", "left").withColumn("component", component)
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", "class").alias("main"))
+    n_parts = F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_CLASSES))
+    apart = placed.groupBy("bucket").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest"), F.min_by("component", "class").alias("main"), n_parts.alias("parts")
+    )
     mixed_buckets = (
-        placed.join(apart.where("low != high").select("bucket", "main"), "bucket")
-        .select("bucket", (F.col("component") == F.col("main")).alias("passing"), "class", "component").join(sets, "class")
-        .select("bucket", "passing", "class", "component", "sketch", "shingles")
-        .repartition("bucket").sortWithinPartitions("bucket", "passing", "class")
+        placed.join(apart.where("lowest != highest").select("bucket", "main", "parts"), "bucket")
+        .withColumn("part", F.pmod(F.xxhash64("class"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
+                (F.col("component") == F.col("main")).alias("passing"), "class", "component")
+        .join(sets, "class").select("bucket", "low", "high", "part", "passing", "class", "component", "sketch", "shingles")
+        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "passing", "class")
     )
     more = mixed_buckets.mapInArrow(_compare(percent), "a long, b long")
     final = components(links.unionAll(more))

@@ -174,6 +174,26 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("classes", [1 << 14, 7])
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch, classes):
+    # Texts of one template, made up for the test: a chain in which neighbours are similar, and others below the limit.
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(200)]
+    chain = [template[:180] + [f"c{j}" for j in range(i * 6, i * 6 + 45)] for i in range(40)]
+    apart = [template[:160] + [f"a{i}x{j}" for j in range(40)] for i in range(60)]
+    texts = [" ".join(words) for words in chain + apart]
+    rng.shuffle(texts)
+    sets = [set(zip(w := t.split(), w[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if 100 * len(one & other) >= 80 * len(one | other) and group[a] != group[b]:
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    monkeypatch.setattr(near_duplicates, "PART_CLASSES", classes)
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2).collect()
+    assert len(set(group)) == 61 and {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_different_texts_with_one_id_are_compared_and_kept(spark):
     import corpus_pipeline
 
