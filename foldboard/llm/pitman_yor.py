@@ -46,6 +46,7 @@ _LETTERS = 1 << 24  # totals of letters after two others; the number of tables i
 _SUMS = "block long, bucket int, text binary, known binary, base binary, score binary"
 _FINE = float(1 << 28)  # sums of logarithms travel as multiples of its inverse
 _MERGE_BYTES = 32 << 20
+_PLACE_BYTES = 8 << 20  # packed contexts of all parcels for one place, on average
 _CONTEXT = np.uint64(2**64 - 2**16)  # the bits of a word's hash that name its restaurant
 _EDGE = 32  # white space, which no word holds, stands before and after the letters of a word
 
@@ -471,7 +472,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     counts = [c.split()[0] for c in _COUNTS.split(", ")]
     in_buckets = parcels.where("bucket >= 0")
-    places = 1 << max(1, (partitions - 1).bit_length())
+    size = in_buckets.agg(F.coalesce(F.sum(F.octet_length("contexts")), F.lit(0))).first()[0]
+    places = 1 << max(1, min((partitions - 1).bit_length(), (size // _PLACE_BYTES).bit_length()))
     lexicon = stored(
         in_buckets.select(*counts).repartition(partitions, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_learned(places), f"{_LEXICON}, n long, distinct long"),
