@@ -1,10 +1,12 @@
 """Personal data: entities found by pattern, and terms that give them away.
 
-Addresses and numbers are found by pattern. A term discloses an entity when it hardly
-occurs without it: of all occurrences of the term in the corpus, at least ``MIN_SHARE``
-stand in a passage that holds the entity, in at least ``MIN_CONTEXTS`` different passages (so
-copies of one prove nothing). Blank lines part passages, so a signature or a list is whole. Such terms are marked wherever they occur, and can be masked
-together with the entities.
+Addresses and numbers are found by pattern. A term discloses an entity when reading it leaves
+little doubt about the entity: ``-log2 P(entity | term)`` is at most ``MAX_DOUBT`` bits. The
+probability is the share of the term's occurrences in the corpus that stand in a passage with
+the entity; those inside addresses and numbers do not count. Blank lines part passages, so a signature or a list is whole. For most terms this takes
+``MIN_CONTEXTS`` different passages (so copies of one prove nothing). A term that is also a name
+in an e-mail address, before its @, needs one, so people who are mentioned once are covered
+too. Such terms are marked wherever they occur, and can be masked together with the entities.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from foldboard.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MIN_CONTEXTS = 3
-MIN_SHARE = 0.5
+MAX_DOUBT = 1.0
+#: Letters, or bytes of other characters, that a name in an address has at least.
+MIN_NAME = 3
 #: Disclosing terms that a task holds at a time.
 BLOCK_TERMS = 200_000
 
@@ -37,7 +41,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 _NEAR = "kind long, passage long, entity long, term long, n long"
-_TERM, _ENTITY, _OWN = range(3)  # a term of a passage, an entity in it, and a term inside that entity
+_TERM, _INSIDE, _ENTITY, _NAME = range(4)  # a term of a passage outside of entities, one inside any, an entity, and a name in its address
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -89,9 +93,9 @@ def _find_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for part in slices(batch):
             texts = [(t, found) for t in part.column("text").to_pylist() if (found := entities(t))]
-            names = split_words(pa.array([t[a:b] for t, found in texts for _, a, b in found], pa.string()), ALPHANUMERIC)
-            h = hash_words(names, lower=True).view(np.int64)
-            keys = iter([hash(tuple(h[a:b].tolist())) for a, b in zip(names.rows, names.rows[1:])])
+            inner = split_words(pa.array([t[a:b] for t, found in texts for _, a, b in found], pa.string()), ALPHANUMERIC)
+            h = hash_words(inner, lower=True).view(np.int64)
+            keys = iter([hash(tuple(h[a:b].tolist())) for a, b in zip(inner.rows, inner.rows[1:])])
             words = split_words(pa.array([t for t, _ in texts], pa.string()), ALPHANUMERIC)
             h, offset, out = hash_words(words, lower=True).view(np.int64), 0, [np.empty((5, 0), np.int64)]
             for text, found in texts:
@@ -99,19 +103,27 @@ def _find_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 at = offset + np.append(np.flatnonzero(words.text[offset : offset + size] & 0xC0 != 0x80), size)  # byte of each character
                 offset += size
                 edges = [0, *[m.end() for m in _BLANK_LINE.finditer(text)], len(text)]
-                passages = defaultdict(lambda: defaultdict(set))
-                for _, start, end in found:
-                    inside = range(np.searchsorted(words.end, at[start], "right"), np.searchsorted(words.first, at[end]))
-                    passages[bisect_right(edges, start) - 1][next(keys)].update(inside)
-                for i, own in passages.items():
+                passages = defaultdict(lambda: (set(), defaultdict(set)))  # words inside entities, and names of each entity
+                for kind, start, end in found:
+                    inner_words = range(np.searchsorted(words.end, at[start], "right"), np.searchsorted(words.first, at[end]))
+                    inside, names = passages[bisect_right(edges, start) - 1]
+                    inside.update(inner_words)
+                    sign = at[text.index("@", start)] if kind == "email" else 0
+                    names[next(keys)].update(int(h[w]) for w in inner_words if words.end[w] <= sign and _is_name(words.text[words.first[w] : words.end[w]]))
+                for i, (inside, names) in passages.items():
                     a, b = np.searchsorted(words.first, at[edges[i : i + 2]]).tolist()
-                    passage = hash((*h[a:b].tolist(), *[(e, *sorted(w - a for w in ws)) for e, ws in sorted(own.items())]))
-                    out.append(_counted(_TERM, passage, 0, h[a:b]))
-                    for entity, ws in own.items():
-                        out += [np.array([[_ENTITY], [passage], [entity], [0], [1]]), _counted(_OWN, passage, entity, h[sorted(ws)])]
+                    passage = hash((*h[a:b].tolist(), *sorted(w - a for w in inside), *sorted(names)))
+                    inside = np.array(sorted(inside), np.int64)
+                    out += [_counted(_TERM, passage, 0, np.delete(h[a:b], inside - a)), _counted(_INSIDE, passage, 0, h[inside])]
+                    for entity, own in names.items():
+                        out += [np.array([[_ENTITY], [passage], [entity], [0], [1]]), _counted(_NAME, passage, entity, np.array([*own], np.int64))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.hstack(out)], names=[c.split()[0] for c in _NEAR.split(", ")])
 
 
+def _is_name(word: np.ndarray) -> bool:
+    return len(word) >= MIN_NAME and not ((word >= 48) & (word < 58)).any()
+
+
 def _counted(kind: int, passage: int, entity: int, terms: np.ndarray) -> np.ndarray:
     terms, n = np.unique(terms, return_counts=True)
     return np.stack([np.full(len(terms), kind), np.full(len(terms), passage), np.full(len(terms), entity), terms, n])
@@ -125,22 +137,33 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Hashes of terms that give an entity away, from entities' passages and the whole corpus."""
+    """Hashes of terms that give an entity away, from entities' passages and the whole corpus.
+
+    Entities that stand in the same passages, like those of a list, are counted as one group, and
+    only terms that are mostly found beside entities are paired with groups. So a long list gives
+    about one pair for each of its terms, not one for each term and entity.
+    """
     near = stored(found.groupBy("kind", "passage", "entity", "term").agg(F.sum("n").alias("n")), "disclosure")
-    holders = near.where(F.col("kind") == _ENTITY).select("passage", "entity")
-    often = holders.groupBy("entity").agg(F.count("*").alias("passages")).where(F.col("passages") >= MIN_CONTEXTS).select("entity")
-    holders = stored(holders.join(often, "entity", "left_semi"), "disclosure")  # no other entity can have terms that disclose it
-    together = near.where(F.col("kind") == _TERM).select("passage", "term", "n").join(holders, "passage")
-    own = near.where(F.col("kind") == _OWN).join(often, "entity", "left_semi").withColumn("n", -F.col("n"))
-    linked = stored(
-        together.unionByName(own.select("passage", "term", "n", "entity")).groupBy("term", "entity", "passage").agg(F.sum("n").alias("n")).where("n > 0")
-        .groupBy("term", "entity").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS).groupBy("term").agg(F.max("together").alias("together")),
-        "disclosure",
-    )
-    total = docs.select("text").mapInArrow(_count_terms, "term long, n long").join(linked.select("term"), "term", "left_semi")
-    total = total.groupBy("term").agg(F.sum("n").alias("n"))
-    return linked.join(total, "term").where(F.col("together") >= MIN_SHARE * F.col("n")).select("term")
+    of_kind = lambda kind: near.where(F.col("kind") == kind).drop("kind")
+    terms, holders = of_kind(_TERM).drop("entity"), of_kind(_ENTITY).select("passage", "entity")
+
+    same = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("passage")), F.bit_xor(F.xxhash64("passage", F.lit(1)))).alias("group")
+    members = holders.groupBy("entity").agg(same, F.count("*").alias("passages")).where(F.col("passages") >= MIN_CONTEXTS)
+    places = stored(holders.join(members, "entity").select("passage", "group").distinct(), "disclosure")
+    often = F.count("*") >= MIN_CONTEXTS
+    seen = terms.join(places.select("passage").distinct(), "passage").groupBy("term").agg(F.sum("n").alias("seen"), often.alias("often"))
+    names = of_kind(_NAME).drop("n").join(terms, ["passage", "term"]).groupBy("term", "entity").agg(F.sum("n").alias("together"))
+    wanted = seen.where("often").select("term", "seen").unionByName(names.select("term", F.lit(0).cast("long").alias("seen")))
+    wanted = stored(wanted.groupBy("term").agg(F.max("seen").alias("seen")), "disclosure")
+
+    counts = docs.select("text").mapInArrow(_count_terms, "term long, n long").unionByName(of_kind(_INSIDE).select("term", (-F.col("n")).alias("n")))
+    total = counts.join(wanted.select("term"), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("total"))
+    total = stored(total.join(wanted, "term"), "disclosure")
+    certain = lambda together: -F.log2(F.col(together) / F.col("total")) <= MAX_DOUBT
+
+    likely = terms.join(total.where((F.col("seen") > 0) & certain("seen")).select("term", "total"), "term").join(places, "passage")
+    linked = likely.groupBy("term", "group", "total").agg(F.sum("n").alias("together"), often.alias("often")).where(F.col("often") & certain("together"))
+    return linked.select("term").unionAll(names.join(total, "term").where(certain("together")).select("term")).distinct()
 
 
 def _mark(terms, first_pass: bool):

@@ -245,6 +245,17 @@ def test_terms_far_from_an_address_give_it_away_within_its_passage(spark):
     assert [terms[i] for i in (0, 4, 8)] == [{"Zorblax"}, {"Quimble"}, {"漢名"}]
 
 
+def test_names_of_addresses_and_terms_of_long_lists(spark):
+    # The people and addresses are made up for this test.
+    people = [(f"Person{chr(97 + i // 26)}{chr(97 + i % 26)}", f"u{i}@list.example.org") for i in range(120)]
+    texts = [f"Issue {n}\n" + "\n".join(f"{name}, {address}" for name, address in people) for n in range(3)]
+    texts += ["Write to Quarlo Vimm at quarlo.vimm@example.net or call the office", "the office is open and the list is long", "ask Vimm"]
+    found = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"} for r in found.collect()}
+    assert {name for name, _ in people} <= terms[0] and terms[3] == {"Quarlo", "Vimm", "quarlo", "vimm"}
+    assert terms[4] == set() and terms[5] == {"Vimm"}
+
+
 def test_spans_stay_in_order_when_terms_come_in_blocks(spark, monkeypatch):
     # The address and the names are made up for this test.
     texts = ["Ulfric Vantrop Quorl Zebbit Mornax: zed@example.org"] * 2 + [f"Ulfric Vantrop Quorl Zebbit Mornax n{i} zed@example.org" for i in range(3)]
