@@ -336,4 +336,4 @@ def test_every_preceding_word_has_a_restaurant_of_its_own(spark):
     rows = [(0, " ".join(f"w{i}" for i in range(600_000)))]  # so many words that short hashes would meet
     found = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id row", "false held_out", "text")
     parcels = found.mapInArrow(pitman_yor._pack(4), pitman_yor._PARCEL).where("bucket >= 0").select("contexts").collect()
-    assert len({c for r in parcels for c in pitman_yor._integers(r.contexts).tolist()}) == 600_000
+    assert len({c for r in parcels for c in pitman_yor._repeated(r.contexts).tolist()}) == 600_000
