@@ -66,3 +66,39 @@ def test_batch_equals_single_requests(spark, sf001):
         ).report
         mine = batch.where(F.col("request_id") == req.request_id).drop("request_id")
         assert mine.exceptAll(single).count() == 0 and single.exceptAll(mine).count() == 0
+
+
+def test_batch_works_out_shared_rows_once(spark, sf001):
+    # Made-up runs: task t1 has two ids of different size, and framework A also reports as a.
+    runs = tables.run_results(spark, sf001).limit(1)
+    rows = [
+        (seq, task, fold, framework, task_id, result)
+        for seq, (task, fold, framework, task_id, result) in enumerate([
+            ("t1", 0, "A", "1", 0.1), ("t1", 0, "A", "2", 0.2), ("t1", 0, "B", "2", 0.3),
+            ("t2", 0, "A", "1", 0.4), ("t2", 0, "a", "1", 0.5), ("T2", 0, "B", "1", 0.6), ("t2", 0, "B", "9", 0.9),
+        ])
+    ]
+    made = spark.createDataFrame(rows, "run_seq long, task string, fold int, framework string, id string, result double")
+    runs = runs.drop(*made.columns, "constraint", "mode", "metric", "auc").crossJoin(made).withColumns({
+        "constraint": F.lit("1h8c"), "mode": F.lit("aws"), "metric": F.lit("auc"), "auc": F.col("result")})
+    meta = spark.createDataFrame(
+        [(1, 100, 5, 0, 2, 1.0), (2, 900, 5, 0, 2, 1.0)],
+        "task_id long, nrows long, nfeatures long, max_cardinality long, nclasses long, class_imbalance double")
+    base = report.single_request(spark, ["A", "B"], "1h8c", "aws", "binary")
+    small = base.withColumns({"request_id": F.lit(1).cast("long"), "nrows_max": F.lit(500.0)})
+    both = report.single_request(spark, ["A", "a", "B"], "1h8c", "aws", "binary").withColumn("request_id", F.lit(2).cast("long"))
+    requests = base.unionAll(small).unionAll(both).unionAll(base.withColumn("request_id", F.lit(3).cast("long")))
+    answers = report.compare_frameworks_batch(runs, requests, meta)
+    got = {(r.request_id, r.task, r.framework): (r.mean_score, r.rows) for r in answers.collect()}
+    every = {("t1", "a"): (0.2, 900), ("t1", "b"): (0.3, 900), ("t2", "a"): (0.4, 100), ("t2", "b"): (0.6, 100)}
+    want = {(i, *key): value for i in (0, 2, 3) for key, value in every.items()}
+    want |= {(1, "t1", "a"): (0.1, 100), (1, "t2", "a"): (0.4, 100), (1, "t2", "b"): (0.6, 100), (2, "t2", "a"): (0.5, 100)}
+    assert got == want
+
+
+def test_each_stored_report_is_one_file(spark, sf001):
+    from pathlib import Path
+
+    answers = jobs.compare_frameworks_batch(spark, sf001)
+    files = [Path(f).parent.name for f in answers.inputFiles()]
+    assert files and len(files) == len(set(files))
