@@ -38,6 +38,11 @@ def _categorical(columns: list[str]) -> list:
     return stages
 
 
+def _kept(data: DataFrame) -> DataFrame:
+    """``data`` stored in the checkpoint folder: fitting and scoring read it many times."""
+    return data.checkpoint(eager=True)
+
+
 def _training_rows(data: DataFrame) -> DataFrame | None:
     """Rows not held out, or None when there are none to learn from."""
     train = data.where(~F.col("holdout"))
@@ -114,7 +119,7 @@ def framework_recommender(best: DataFrame, facts: DataFrame, holdout: float = 0.
     data = best.join(facts, "task").select(
         "task_id", "task", "best", F.coalesce("type", F.lit("none")).alias("type"), *_log_facts()
     )
-    data = data.withColumn("holdout", _is_holdout(F.col("task_id"), holdout))
+    data = _kept(data.withColumn("holdout", _is_holdout(F.col("task_id"), holdout)))
     numeric = [f"f_{c}" for c in NUMERIC_FACTS] + ["f_unknown"]
     label_ix = StringIndexer(inputCol="best", outputCol="label", handleInvalid="keep")
     type_ix = StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep")
@@ -157,7 +162,7 @@ def expected_scores(normalized: DataFrame, facts: DataFrame, z: float = 2.0, hol
     data = means.join(facts, "task").select(
         "task_id", "task", "framework", "norm_score", F.coalesce("type", F.lit("none")).alias("type"), *_log_facts()
     )
-    data = data.withColumn("holdout", _is_holdout(F.col("task_id"), holdout))
+    data = _kept(data.withColumn("holdout", _is_holdout(F.col("task_id"), holdout)))
     numeric = [f"f_{c}" for c in NUMERIC_FACTS] + ["f_unknown"]
     assembler = VectorAssembler(inputCols=["framework_oh", "type_oh", *numeric], outputCol="features")
     gbt = GBTRegressor(labelCol="norm_score", featuresCol="features", maxIter=40, maxDepth=4, seed=5)
