@@ -16,7 +16,7 @@ from foldboard.operators.common import dense_rank_desc
 from foldboard.operators.positions import prefix_max_before
 from foldboard.plans.prepare import select_runs
 from foldboard.schema import FIT_METRICS, FULL_KEY, RUN_KEY
-from foldboard.sources.uploads import load_result_uploads
+from foldboard.sources.uploads import load_result_uploads, split_parsed
 from foldboard.streaming.keyed_table import KeyedTable
 
 
@@ -306,10 +306,14 @@ def watch_uploads(spark: SparkSession, source: str, out_dir: str) -> dict[str, K
         processed = tables["processed"]
         done = processed.read_before(batch_id).select("file_path")
         new_lines = lines.join(done, "file_path", "left_anti")
+        if new_lines.isEmpty():
+            return
         files = new_lines.select("file_path").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         loaded = load_result_uploads(new_lines)
-        tables["accepted"].merge(loaded.accepted, batch_id)
-        tables["quarantined"].merge(loaded.quarantined, batch_id)
+        # Merging reads its rows several times; records are parsed once.
+        accepted, quarantined = split_parsed(loaded.parsed.checkpoint(), loaded.malformed.checkpoint())
+        tables["accepted"].merge(accepted, batch_id)
+        tables["quarantined"].merge(quarantined, batch_id)
         tables["rejected"].merge(loaded.rejected_files, batch_id)
         processed.merge(files, batch_id)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldboard import jobs
 from foldboard.session import shared_dir
 from foldboard.sources import tables
+from foldboard.streaming import jobs as streams
 from foldboard.streaming.merge import curated_table, merge_runs
 from helpers import assert_same
 
@@ -40,3 +41,19 @@ def test_live_leaderboard_equals_batch(spark, sf001):
     live = jobs.live_leaderboard_stream(spark, sf001)
     batch = jobs.leaderboard_by_task(spark, sf001).select(*live.columns)
     assert_same(live, batch.toPandas())
+
+
+def test_files_delivered_again_are_not_parsed_again(spark, tmp_path, monkeypatch):
+    # Made-up uploads; the second one holds an unreadable number.
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "task,fold,framework"), ("a.csv", 2, "t,1,fw"), ("a.csv", 3, "t,x,fw")],
+        "file_path string, line_no long, line string")
+    calls = []
+    load = streams.load_result_uploads
+    monkeypatch.setattr(streams, "load_result_uploads", lambda new: calls.append(1) or load(new))
+    for _ in range(2):
+        lines.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        kept = streams.watch_uploads(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert len(calls) == 1
+    assert [(r.task, r.fold) for r in kept["accepted"].read().collect()] == [("t", 1)]
+    assert [(r.line_no, r.reason) for r in kept["quarantined"].read().collect()] == [(3, "unreadable_number")]
