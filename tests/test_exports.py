@@ -102,3 +102,12 @@ def test_each_stored_report_is_one_file(spark, sf001):
     answers = jobs.compare_frameworks_batch(spark, sf001)
     files = [Path(f).parent.name for f in answers.inputFiles()]
     assert files and len(files) == len(set(files))
+
+
+def test_staging_bounds_the_runs_of_a_task(spark, sf001, monkeypatch):
+    folders = []
+    write = jobs.sinks.write_runs_by_framework
+    monkeypatch.setattr(jobs.sinks, "write_runs_by_framework", lambda runs, out: folders.append(runs) or write(runs, out))
+    monkeypatch.setattr(jobs, "STAGED_ROWS", 100)
+    total = sum(r["rows"] for r in jobs.write_runs_by_framework(spark, sf001).collect())
+    assert folders[0].rdd.getNumPartitions() >= total // 100
