@@ -29,19 +29,45 @@ def keyed_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def global_grid(keys: DataFrame, nfolds: int = NFOLDS) -> DataFrame:
-    """Every task seen in a scope x every framework seen there x folds 0..nfolds-1."""
+def _global_pairs(keys: DataFrame) -> DataFrame:
+    """Every task seen in a scope x every framework seen there."""
     tasks = keys.select(*SCOPE, "task").distinct()
     frameworks = keys.select(*SCOPE, "framework").distinct()
-    return tasks.join(frameworks, list(SCOPE)).select(
-        *SCOPE, "task", F.explode(folds_upto(nfolds)).alias("fold"), "framework"
-    )
+    return tasks.join(frameworks, list(SCOPE)).select(*SCOPE, "task", "framework")
+
+
+def _framework_pairs(keys: DataFrame) -> DataFrame:
+    """For each framework only the tasks it ran in a scope."""
+    return keys.select(*SCOPE, "task", "framework").distinct()
+
+
+def global_grid(keys: DataFrame, nfolds: int = NFOLDS) -> DataFrame:
+    """Every task seen in a scope x every framework seen there x folds 0..nfolds-1."""
+    return _global_pairs(keys).select(*SCOPE, "task", F.explode(folds_upto(nfolds)).alias("fold"), "framework")
 
 
 def per_framework_grid(keys: DataFrame, nfolds: int = NFOLDS) -> DataFrame:
     """For each framework only the tasks it ran in a scope, x folds 0..nfolds-1."""
-    pairs = keys.select(*SCOPE, "task", "framework").distinct()
-    return pairs.select(*SCOPE, "task", F.explode(folds_upto(nfolds)).alias("fold"), "framework")
+    return _framework_pairs(keys).select(*SCOPE, "task", F.explode(folds_upto(nfolds)).alias("fold"), "framework")
+
+
+def absent_folds(
+    keys: DataFrame, nfolds: int = NFOLDS, grid: str = "global", facts: DataFrame | None = None
+) -> DataFrame:
+    """Run keys of the grid that no row of ``keys`` has.
+
+    Present folds are gathered per task and framework first, so that the grid is joined
+    with one row per pair and only absent folds become rows. Columns of ``facts`` (by task) are added.
+    """
+    pairs = _global_pairs(keys) if grid == "global" else _framework_pairs(keys)
+    seen = [F.coalesce(F.bool_or(F.col("fold") == k), F.lit(False)) for k in range(nfolds)]
+    present = keys.groupBy("task", "framework").agg(F.array(*seen).alias("__seen"))
+    joined = pairs.join(present, ["task", "framework"], "left")
+    if facts is not None:
+        joined = joined.join(facts, "task", "left")
+    added = [c for c in facts.columns if c != "task"] if facts is not None else []
+    absent = F.filter(folds_upto(nfolds), lambda k: ~F.coalesce(F.get("__seen", k), F.lit(False)))
+    return joined.select("task", F.explode(absent).alias("fold"), "framework", *added)
 
 
 def missing_runs(runs: DataFrame, nfolds: int = NFOLDS, per_framework: bool = False) -> DataFrame:

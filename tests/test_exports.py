@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from foldboard import jobs
-from foldboard.operators import metadata
+from foldboard.operators import grid, metadata
 from foldboard.plans import report
 from foldboard.sources import sinks, tables
 
@@ -111,3 +111,18 @@ def test_staging_bounds_the_runs_of_a_task(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs, "STAGED_ROWS", 100)
     total = sum(r["rows"] for r in jobs.write_runs_by_framework(spark, sf001).collect())
     assert folders[0].rdd.getNumPartitions() >= total // 100
+
+
+def test_exported_cells_are_worked_out_once(spark, sf001):
+    files = jobs.export_report_tables(spark, sf001).inputFiles()
+    assert files and all("/cells/" in f for f in files)
+
+
+def test_absent_folds_of_made_up_runs(spark):
+    rows = [("1h", "aws", "t", 0, "a"), ("1h", "aws", "t", 2, "a"), ("1h", "aws", "t", 7, "b"), ("1h", "aws", None, 1, "a")]
+    keys = spark.createDataFrame(rows, "constraint string, mode string, task string, fold int, framework string")
+    want = {"global": grid.global_grid, "per_framework": grid.per_framework_grid}
+    for name, full in want.items():
+        plain = full(keys, 3).select("task", "fold", "framework").join(keys.drop("constraint", "mode"), ["task", "fold", "framework"], "left_anti")
+        got = grid.absent_folds(keys, 3, name)
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
