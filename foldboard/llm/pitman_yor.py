@@ -16,10 +16,14 @@ of the word's hash, which of a hundred million words some twenty pairs share. Co
 in which its words stand. The totals of a context over all buckets are added up at its place, a
 range of hashes, and go back to the buckets that list it. Only the spelling model, whose size is
 fixed, goes to all tasks.
+
+Parcels take more room than the texts. They are stored once, and sent to their buckets in parts, a
+share of the buckets at a time, so that the disks never hold all of them a second time.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import random
 from collections.abc import Iterator
@@ -31,7 +35,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldboard.llm.storage import release_shuffles, stored
+from foldboard.llm.storage import release_shuffles, stored, stored_in_parts
 from foldboard.llm.words import hash_words, slices, split_words
 
 DISCOUNT, STRENGTH = 0.7, 10.0  # of words without context, and of letters
@@ -45,6 +49,7 @@ _SEGMENT = 1 << 16  # totals that travel together
 _LETTERS = 1 << 24  # totals of letters after two others; the number of tables in all contexts stands behind them
 _SUMS = "block long, bucket int, text binary, known binary, base binary, score binary"
 _FINE = float(1 << 28)  # sums of logarithms travel as multiples of its inverse
+_PARTS = 4  # in which parcels go to their buckets
 _MERGE_BYTES = 32 << 20
 _PLACE_BYTES = 8 << 20  # packed contexts of all parcels for one place, on average
 _CONTEXT = np.uint64(2**64 - 2**16)  # the bits of a word's hash that name its restaurant
@@ -288,10 +293,10 @@ def _add_contexts(parts: pa.Table) -> pa.Table:
     return pa.table({"place": parts["place"], "bucket": parts["bucket"], "data": pa.array([_squeeze(total[n]) for n in numbers], pa.binary())})
 
 
-def _totals(numbered: DataFrame, name: str) -> DataFrame:
-    """``bucket`` and ``name``: the totals of all its contexts, by place."""
+def _totals(numbered: DataFrame) -> DataFrame:
+    """``bucket`` and ``totals``, those of all its contexts, by place."""
     added = numbered.select("place", "bucket", "contexts", "data").groupBy("place").applyInArrow(_add_contexts, _TOTALS)
-    return stored(added.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("place", "data")))["data"].alias(name)), "pitman_yor")
+    return stored(added.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("place", "data")))["data"].alias("totals")), "pitman_yor")
 
 
 def _gathered(parts: list[bytes]) -> np.ndarray:
@@ -393,15 +398,18 @@ def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _score(model):
-    """Sums per text of each parcel; the lexicon of a bucket comes before its parcels."""
+    """Sums per text of each parcel; totals of a bucket's contexts come first, then its lexicon, then its parcels."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, parcels in itertools.groupby(_rows(batches), lambda r: r[0]):
-            for _, block, *counts, texts, text, times, listed, customers, open_ in parcels:
+            totals = []
+            for _, block, *counts, texts, text, times, listed, data in parcels:
+                if block < -1:
+                    totals.append(_gathered(data))
+                    continue
                 part = _open(*counts)
                 if block == -1:
-                    totals = _gathered(customers), [_gathered(o) for o in open_]
-                    scorer = _Scorer(model.value, bucket, part, _repeated(listed).view(np.uint64), *totals)
+                    scorer = _Scorer(model.value, bucket, part, _repeated(listed).view(np.uint64), totals[0], totals[1:])
                     continue
                 count, log_p = scorer.score(part.joined, part.pairs, part.contexts)
                 pair = np.repeat(np.arange(len(log_p)), _integers(texts))
@@ -414,6 +422,16 @@ def _score(model):
     return score
 
 
+def _add_buckets(sums: pa.Table) -> pa.Table:
+    """One row for one block of texts, in place of one from each bucket."""
+    parts = [[_integers(x) for x in (text, *values)] for _, _, text, *values in _rows(sums.to_batches())]
+    rows = np.unique(np.concatenate([text for text, *_ in parts]))
+    total = np.zeros((3, len(rows)), np.int64)
+    for text, *values in parts:
+        total[:, np.searchsorted(rows, text)] += np.stack(values)
+    return pa.Table.from_batches([_batch([(sums["block"][0].as_py(), 0, *map(_squeeze, (rows, *total)))], _SUMS)])
+
+
 def _add_up(sums: pa.Table) -> pa.Table:
     """The sums of all buckets for each text of one block."""
     for _, bucket, text, *values, n_words in sorted(_rows(sums.to_batches()), key=lambda r: r[1]):
@@ -426,15 +444,18 @@ def _add_up(sums: pa.Table) -> pa.Table:
 
 
 def _learn(lexicon: DataFrame) -> tuple[list[State], DataFrame]:
-    """The states that all sweeps leave, and for each bucket the ``customers`` and open tables (``open``, by sweep) of its contexts."""
+    """The states that all sweeps leave, and for each bucket the ``totals`` of its contexts: customers, then open tables by sweep.
+
+    The rows of a bucket are in the order of ``block``, which is below -1.
+    """
     sc, rng = lexicon.sparkSession.sparkContext, np.random.default_rng(1)
     listed = lexicon.select("bucket", "contexts", "trained", "sizes", "listed").mapInArrow(_customers, "place long, bucket int, contexts binary, data binary")
     numbered = stored(listed.groupBy("place").applyInArrow(_number, listed.schema), "pitman_yor")
-    per_context, seats = _totals(numbered, "customers"), lexicon.select("bucket", "words", "pairs", "contexts", "trained", "sizes")
+    per_context, seats = [_totals(numbered)], lexicon.select("bucket", "words", "pairs", "contexts", "trained", "sizes")
     states: list[State] = []
     for sweep in range(SWEEPS):
         before = sc.broadcast(states[-1]) if states else None
-        known = seats.join(per_context.select("bucket", f"open{sweep - 1}"), "bucket") if states else seats.withColumn("open", F.lit(None).cast("array<binary>"))
+        known = seats.join(per_context[-1], "bucket") if states else seats.withColumn("totals", F.lit(None).cast("array<binary>"))
         found = stored(known.mapInArrow(_sweep(before, sweep), _TOTALS), "pitman_yor")
         totals = np.zeros(_LETTERS + _SEGMENT, np.int64)
         for segment, _, data in _rows(found.where("bucket = -1").groupBy("place").applyInArrow(_add_segments, _TOTALS).toArrow().to_batches()):
@@ -448,10 +469,10 @@ def _learn(lexicon: DataFrame) -> tuple[list[State], DataFrame]:
         counts[code[letters >> 16], code[(letters >> 8) & 255], code[letters & 255]] = count
         spelling = learn_spelling(code, counts, states[-1].spelling if states else None, rng)
         states.append(State(spelling, int(totals[_LETTERS]), int(count[(letters & 255) == _EDGE].sum())))
-        open_ = _totals(numbered.drop("data").join(found, ["place", "bucket"]), f"open{sweep}")
-        per_context = per_context.join(open_, "bucket")
+        per_context.append(_totals(numbered.drop("data").join(found, ["place", "bucket"])))
         release_shuffles(lexicon.sparkSession)
-    return states, per_context.select("bucket", "customers", F.array(*[f"open{i}" for i in range(SWEEPS)]).alias("open"))
+    ordered = [t.withColumn("block", F.lit(i - len(per_context) - 1).cast("long")) for i, t in enumerate(per_context)]
+    return states, functools.reduce(DataFrame.unionByName, ordered)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -467,31 +488,34 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", held, F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
-    parcels = stored(texts.select("row", "held_out", "text").mapInArrow(_pack(4 * partitions), _PARCEL), "pitman_yor")
+    part = F.col("bucket") % _PARTS
+    packed = texts.select("row", "held_out", "text").mapInArrow(_pack(4 * partitions), _PARCEL)
+    parcels = stored(packed.withColumn("part", part), "pitman_yor", by="part")
     texts = stored(texts.drop("text"), "pitman_yor")
 
     counts = [c.split()[0] for c in _COUNTS.split(", ")]
-    in_buckets = parcels.where("bucket >= 0")
+    in_buckets = parcels.where("part >= 0")
     size = in_buckets.agg(F.coalesce(F.sum(F.octet_length("contexts")), F.lit(0))).first()[0]
     places = 1 << max(1, min((partitions - 1).bit_length(), (size // _PLACE_BYTES).bit_length()))
-    lexicon = stored(
-        in_buckets.select(*counts).repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    lexicon = stored_in_parts(
+        lambda i: in_buckets.where(F.col("part") == i).select(*counts).repartition(partitions, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_learned(places), f"{_LEXICON}, n long, distinct long"),
-        "pitman_yor",
+        _PARTS, "pitman_yor",
     )
     n, distinct = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     ends = texts.where("not held_out").count()
     total, distinct = n + ends, distinct + (ends > 0)
 
-    release_shuffles(spark)
     states, per_context = _learn(lexicon)
     model = spark.sparkContext.broadcast(states)
-    lexicon = lexicon.select(*counts, "listed").join(per_context, "bucket")
-    sums = (
-        in_buckets.unionByName(lexicon, allowMissingColumns=True)
+    learned = lexicon.select(*counts, "listed").unionByName(per_context, allowMissingColumns=True)
+    sums = stored_in_parts(
+        lambda i: in_buckets.where(F.col("part") == i).drop("part").unionByName(learned.where(part == i), allowMissingColumns=True)
         .repartition(partitions, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(_score(model), _SUMS)
+        .groupBy("block").applyInArrow(_add_buckets, _SUMS),
+        _PARTS, "pitman_yor",
     )
-    rows = parcels.where("bucket = -1").select("block", "bucket", F.col("words").alias("text"), F.col("pairs").alias("n_words"))
+    rows = parcels.where("part = -1").select("block", "bucket", F.col("words").alias("text"), F.col("pairs").alias("n_words"))
     sums = sums.unionByName(rows, allowMissingColumns=True)
     by_text = sums.groupBy("block").applyInArrow(_add_up, "row long, n_words long, n_known long, base double, score double")
     by_text = by_text.groupBy("row").agg(*[F.max(c).alias(c) for c in ("n_words", "n_known", "base", "score")])  # repeated rows are alike

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldboard.llm import (
     chat_format, contamination, disclosure, line_runs, near_duplicates, pitman_yor,
-    quality_rules, repeated_windows, source_mix, token_counts,
+    quality_rules, repeated_windows, source_mix, storage, token_counts,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -337,3 +338,23 @@ def test_every_preceding_word_has_a_restaurant_of_its_own(spark):
     found = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id row", "false held_out", "text")
     parcels = found.mapInArrow(pitman_yor._pack(4), pitman_yor._PARCEL).where("bucket >= 0").select("contexts").collect()
     assert len({c for r in parcels for c in pitman_yor._repeated(r.contexts).tolist()}) == 600_000
+
+
+def test_shuffles_of_a_finished_part_leave_the_disks(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = blocks.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle")}
+
+    before, left = shuffles(), []
+
+    def part(i: int):
+        until = time.monotonic() + 10  # files go in the background
+        while (found := shuffles() - before) and time.monotonic() < until:
+            time.sleep(0.1)
+        left.append(len(found))
+        return spark.range(i * 1000, i * 1000 + 1000).repartition(3, "id")
+
+    assert storage.stored_in_parts(part, 3, "parts").distinct().count() == 3000
+    assert left == [0, 0, 0]
