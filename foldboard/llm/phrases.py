@@ -31,6 +31,7 @@ MAX_WORDS = 5
 BITS = 1 << 26
 _BLOCK_BITS = 1 << 15
 _SLICE_BYTES = 8 << 20
+_EDGES = 1 << 20  # that a task holds to add up those of several slices
 _WORD = byte_table(b" \t.,;:!?\n\x0b\x0c\r")
 _ENDS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 _W = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
@@ -98,24 +99,43 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), n], names=["pair", "n"])
 
 
+def _edges(part: pa.RecordBatch, common_pairs: np.ndarray) -> np.ndarray:
+    """Distinct edges of the texts, a column each, with their hashes in the first row and their counts in the last."""
+    _, h, followed = _hashed(part)
+    followed[:-1] &= _in(common_pairs, _pair(h))
+    start = np.flatnonzero(followed)
+    h, followed = np.append(h, np.zeros(MAX_WORDS, h.dtype)), np.append(followed, np.zeros(MAX_WORDS, bool))
+    columns, goes_on, whole = [h[start]], np.ones(len(start), bool), h[start]
+    for i in range(1, MAX_WORDS):
+        goes_on = goes_on & followed[start + i - 1]
+        columns.append(np.where(goes_on, h[start + i], np.uint64(0)))
+        whole = mixed(whole * np.uint64(0x9E3779B97F4A7C15) + columns[-1])
+    values, at, n = np.unique(whole, return_index=True, return_counts=True)
+    return np.stack([values, *[c[at] for c in columns], n.astype(np.uint64)])
+
+
+def _added(parts: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each edge of several slices."""
+    whole, *columns, n = np.concatenate(parts, axis=1)
+    _, at, which = np.unique(whole, return_index=True, return_inverse=True)
+    total = np.zeros(len(at), np.int64)
+    np.add.at(total, which, n.view(np.int64))
+    # Neighbours that begin alike take little room once compressed for the shuffle.
+    order = np.lexsort([c[at] for c in columns[::-1]])
+    return pa.RecordBatch.from_arrays([*[pa.array(c[at[order]].view(np.int64)) for c in columns], pa.array(total[order])], names=[*_W, "n"])
+
+
 def _count_edges(common_pairs):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch, size=_SLICE_BYTES):
-                _, h, followed = _hashed(part)
-                followed[:-1] &= _in(common_pairs.value, _pair(h))
-                start = np.flatnonzero(followed)
-                h, followed = np.append(h, np.zeros(MAX_WORDS, h.dtype)), np.append(followed, np.zeros(MAX_WORDS, bool))
-                columns, goes_on, whole = [h[start]], np.ones(len(start), bool), h[start]
-                for i in range(1, MAX_WORDS):
-                    goes_on = goes_on & followed[start + i - 1]
-                    columns.append(np.where(goes_on, h[start + i], np.uint64(0)))
-                    whole = mixed(whole * np.uint64(0x9E3779B97F4A7C15) + columns[-1])
-                _, at, n = _unique(whole)
-                # Neighbours that begin alike take little room once compressed for the shuffle.
-                order = np.lexsort([c[at] for c in columns[::-1]])
-                at, n = at[order], n.take(pa.array(order))
-                yield pa.RecordBatch.from_arrays([*[pa.array(c[at].view(np.int64)) for c in columns], n], names=[*_W, "n"])
+                held.append(_edges(part, common_pairs.value))
+                if sum(e.shape[1] for e in held) > _EDGES:
+                    yield _added(held)
+                    held = []
+        if held:
+            yield _added(held)
 
     return count
 

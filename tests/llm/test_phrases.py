@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from foldboard.llm import phrases
 
@@ -57,3 +61,12 @@ def test_products_beyond_64_bits_are_exact(spark):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_a_task_sends_an_edge_of_several_slices_once(monkeypatch):
+    monkeypatch.setattr(phrases, "_SLICE_BYTES", 100)
+    texts = pa.RecordBatch.from_pydict({"text": ["a b c d e f " * 5] * 20, "lang_hash": [1] * 20})
+    all_pairs = SimpleNamespace(value=np.full(phrases.BITS // 8, 255, np.uint8))
+    edges = pa.Table.from_batches(phrases._count_edges(all_pairs)(iter([texts, texts])))
+    assert edges.num_rows == 6 + 3  # the last three edges of a text are shorter
+    assert sum(edges["n"].to_pylist()) == 40 * 29
