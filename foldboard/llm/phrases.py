@@ -3,12 +3,14 @@
 Five words in a row are an edge between two overlapping nodes, its first and its last four
 words, and its weight is how often they occur. A node's flow is what leaves it plus how often
 a piece of text ends with it, so the counts of four words follow from those of five, those of
-three from those of four, and so on: texts are cut into grams once.
+three from those of four, and so on: texts are cut into grams of one length. Edges that begin with the same
+two words meet in one task, sorted, so that it adds up all these counts as the edges pass.
 
-Edges of rare words are most of a graph, and no common phrase holds one. Pairs of words are
-counted first, and text is cut wherever a pair is too rare for a common phrase. The common ones
-are sent to the tasks as a bitmap of fixed size. A rare pair that shares a bit with a common one
-makes the graph larger, never a count wrong.
+No common phrase holds a rare word, so text is cut at words too rare for one. The common ones
+are sent to the tasks as a bitmap of fixed size. A rare word that shares a bit with a common one
+makes the graph larger, never a count wrong. Most text consists of common words in a small corpus
+as in a large one, so the graph grows little faster than the texts. Cutting at rare pairs of words
+would leave a smaller graph, but one that grows much faster than the texts.
 
 A phrase that all its occurrences continue with the same word, before or after it, lies on an
 unbranched path. The path is compacted: only its longest phrase stays.
@@ -20,18 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldboard.llm.storage import stored
+from foldboard.llm.storage import release_shuffles, stored, stored_in_parts
 from foldboard.llm.words import Words, byte_table, hash_words, mixed, slices, split_words
 
 MAX_WORDS = 5
-#: Bits of the map of common pairs.
+#: Bits of the map of common words.
 BITS = 1 << 26
 _BLOCK_BITS = 1 << 15
 _SLICE_BYTES = 8 << 20
 _EDGES = 1 << 20  # that a task holds to add up those of several slices
+_ROWS = 1 << 16  # sent at once
+_KEY_BITS = (20, 14, 12, 10, 8)  # of each word of an edge, to sort edges by one number
+_SHARES = 3  # of the graph, made one after another so that disks hold the edges of one
 _WORD = byte_table(b" \t.,;:!?\n\x0b\x0c\r")
 _ENDS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 _W = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
@@ -51,11 +56,6 @@ def _hashed(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, h, followed
 
 
-def _pair(h: np.ndarray) -> np.ndarray:
-    """A hash of every word and the next one."""
-    return mixed(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:])
-
-
 def _in(bitmap: np.ndarray, h: np.ndarray) -> np.ndarray:
     at = h & np.uint64(BITS - 1)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -91,69 +91,91 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), language, spelled, n], names=["w1", "lang", "word", "n"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, size=_SLICE_BYTES):
-            _, h, followed = _hashed(part)
-            values, _, n = _unique(_pair(h)[followed[:-1]])
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), n], names=["pair", "n"])
-
+def _edges(part: pa.RecordBatch, common_words: np.ndarray, share: int, shares: int) -> np.ndarray:
+    """The edges of the texts, a column each with the hashes of its words; 0 stands for no word.
 
-def _edges(part: pa.RecordBatch, common_pairs: np.ndarray) -> np.ndarray:
-    """Distinct edges of the texts, a column each, with their hashes in the first row and their counts in the last."""
+    Of ``shares`` parts of the graph only ``share`` is made; an edge's first two words decide on its part.
+    """
     _, h, followed = _hashed(part)
-    followed[:-1] &= _in(common_pairs, _pair(h))
-    start = np.flatnonzero(followed)
+    common = _in(common_words, h)
+    followed[:-1] &= common[:-1] & common[1:]
+    wanted = followed.copy()
+    if shares > 1:
+        wanted[:-1] &= (h[:-1] + h[1:] >> np.uint64(32)) % np.uint64(shares) == share
+    start = np.flatnonzero(wanted)
     h, followed = np.append(h, np.zeros(MAX_WORDS, h.dtype)), np.append(followed, np.zeros(MAX_WORDS, bool))
-    columns, goes_on, whole = [h[start]], np.ones(len(start), bool), h[start]
+    edges, goes_on = np.empty((MAX_WORDS, len(start)), h.dtype), np.ones(len(start), bool)
+    edges[0] = h[start]
     for i in range(1, MAX_WORDS):
-        goes_on = goes_on & followed[start + i - 1]
-        columns.append(np.where(goes_on, h[start + i], np.uint64(0)))
-        whole = mixed(whole * np.uint64(0x9E3779B97F4A7C15) + columns[-1])
-    values, at, n = np.unique(whole, return_index=True, return_counts=True)
-    return np.stack([values, *[c[at] for c in columns], n.astype(np.uint64)])
+        goes_on &= followed[start + i - 1]
+        edges[i] = h[start + i] * goes_on
+    return edges
 
 
-def _added(parts: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each edge of several slices."""
-    whole, *columns, n = np.concatenate(parts, axis=1)
-    _, at, which = np.unique(whole, return_index=True, return_inverse=True)
-    total = np.zeros(len(at), np.int64)
-    np.add.at(total, which, n.view(np.int64))
-    # Neighbours that begin alike take little room once compressed for the shuffle.
-    order = np.lexsort([c[at] for c in columns[::-1]])
-    return pa.RecordBatch.from_arrays([*[pa.array(c[at[order]].view(np.int64)) for c in columns], pa.array(total[order])], names=[*_W, "n"])
+def _added(parts: list[np.ndarray]) -> list[pa.RecordBatch]:
+    """One row for each edge of several slices, nearly sorted.
 
-
-def _count_edges(common_pairs):
+    Neighbours that begin alike take little room once compressed for the shuffle, and little time to sort after it.
+    """
+    edges = np.concatenate(parts, axis=1)
+    key = np.zeros(edges.shape[1], np.uint64)
+    for word, bits in zip(edges, _KEY_BITS, strict=True):
+        key = key << np.uint64(bits) | (word ^ np.uint64(1 << 63)) >> np.uint64(64 - bits)  # in the order of signed numbers
+    order = np.argsort(key)
+    words = [word[order] for word in edges]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([word[1:] != word[:-1] for word in words])
+    first = np.flatnonzero(new)
+    n = np.diff(np.append(first, len(order)))
+    return pa.table([*[word[first].view(np.int64) for word in words], n], names=[*_W, "n"]).to_batches(max_chunksize=_ROWS)
+
+
+def _count_edges(common_words, share: int = 0, shares: int = 1):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch, size=_SLICE_BYTES):
-                held.append(_edges(part, common_pairs.value))
+                held.append(_edges(part, common_words.value, share, shares))
                 if sum(e.shape[1] for e in held) > _EDGES:
-                    yield _added(held)
+                    yield from _added(held)
                     held = []
         if held:
-            yield _added(held)
+            yield from _added(held)
 
     return count
 
 
-def _first(k: int) -> list[Column]:
-    return [F.col(c) if i < k else F.lit(0).cast("long").alias(c) for i, c in enumerate(_W)]
+def _flows(min_count: int):
+    """Count phrases of two or more words in sorted edges, and how often each goes on with its most common next word.
 
+    A row of edges that are alike so far stays open for each length of phrase, so a task holds
+    little more than a batch however many edges begin alike.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        still_open = {k: np.empty((MAX_WORDS + 2, 0), np.int64) for k in range(2, MAX_WORDS + 1)}
+
+        def found(rows: np.ndarray, at_end: bool) -> Iterator[pa.RecordBatch]:
+            for k in range(MAX_WORDS, 1, -1):
+                rows = np.concatenate([still_open[k], rows], axis=1)
+                new = np.ones(rows.shape[1], bool)
+                new[1:] = np.logical_or.reduce([word[1:] != word[:-1] for word in rows[:k]])
+                first = np.flatnonzero(new)
+                if len(first):
+                    rows = np.stack([*[word[first] for word in rows[:-2]], np.add.reduceat(rows[-2], first), np.maximum.reduceat(rows[-1], first)])
+                if not at_end:
+                    still_open[k], rows = rows[:, -1:], rows[:, :-1]
+                whole = rows[k - 1] != 0
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, whole & (rows[-2] >= min_count)]], names=[*_W, "n", "onward"])
+                rows[-1] = np.where(whole, rows[-2], 0)
+                rows[k - 1] = 0
+
+        for batch in batches:
+            edges = [batch.column(c).to_numpy() for c in [*_W, "n"]]
+            yield from found(np.stack([*edges, np.zeros(batch.num_rows, np.int64)]), False)
+        yield from found(np.empty((MAX_WORDS + 2, 0), np.int64), True)
 
-def _flows(edges: DataFrame, min_count: int) -> DataFrame:
-    """Phrases of two or more words with their counts ``n`` and that of their most common continuation, ``onward``."""
-    longest = edges.where(F.col(_W[-1]) != 0).withColumn("onward", F.lit(0).cast("long"))
-    found = longest.where(F.col("n") >= min_count)
-    for k in range(MAX_WORDS - 1, 1, -1):
-        through = longest.select(*_first(k), "n", F.col("n").alias("onward"))
-        ending = edges.where((F.col(_W[k]) == 0) & (F.col(_W[k - 1]) != 0)).withColumn("onward", F.lit(0).cast("long"))
-        longest = through.unionByName(ending).groupBy(*_W).agg(F.sum("n").alias("n"), F.max("onward").alias("onward"))
-        found = found.unionByName(longest.where(F.col("n") >= min_count))
-    return found
+    return count
 
 
 def _longest_only(phrases: DataFrame) -> DataFrame:
@@ -200,12 +222,16 @@ def find_phrases(docs: DataFrame, min_count: int = 100, limit: int = 2000) -> Da
     words = stored(counted.groupBy("w1", "lang", "word").agg(F.sum("n").alias("n")), "phrases")
     common_words = words.where(F.col("n") >= min_count)
 
-    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    sent = spark.sparkContext.broadcast(_bitmap(pairs.where(F.col("n") >= min_count), "pair"))
-    counted = texts.mapInArrow(_count_edges(sent), ", ".join(f"{c} long" for c in [*_W, "n"]))
-    edges = stored(counted.groupBy(*_W).agg(F.sum("n").alias("n")), "phrases")
-    flows = _flows(edges, min_count)
-    phrases = stored(flows.select(F.array_remove(F.array(*_W), 0).alias("phrase"), "n", "onward"), "phrases")
+    sent = spark.sparkContext.broadcast(_bitmap(common_words, "w1"))
+    release_shuffles(spark)
+
+    def counts(share: int) -> DataFrame:
+        edges = texts.mapInArrow(_count_edges(sent, share, _SHARES), ", ".join(f"{c} long" for c in [*_W, "n"]))
+        together = edges.repartition("w1", "w2").sortWithinPartitions(*_W)
+        flows = together.mapInArrow(_flows(min_count), ", ".join(f"{c} long" for c in [*_W, "n", "onward"]))
+        return flows.select(F.array_remove(F.array(*_W), 0).alias("phrase"), "n", "onward")
+
+    phrases = stored_in_parts(counts, _SHARES, "phrases")
 
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
     single = common_words.select(F.array("w1").alias("phrase"), "n")

@@ -70,3 +70,22 @@ def test_a_task_sends_an_edge_of_several_slices_once(monkeypatch):
     edges = pa.Table.from_batches(phrases._count_edges(all_pairs)(iter([texts, texts])))
     assert edges.num_rows == 6 + 3  # the last three edges of a text are shorter
     assert sum(edges["n"].to_pylist()) == 40 * 29
+
+
+def test_an_edge_of_common_words_is_sent_however_rare_its_pairs():
+    """So edges grow about as the texts do, not with the number of pairs that become common."""
+    texts = pa.RecordBatch.from_pydict({"text": ["a b c", "c a rare b a"], "lang_hash": [1, 1]})
+    _, h, _ = phrases._hashed(texts)
+    common = np.zeros(phrases.BITS, bool)
+    common[(np.delete(h, 5) & np.uint64(phrases.BITS - 1)).astype(np.int64)] = True
+    words = SimpleNamespace(value=np.packbits(common, bitorder="little"))
+    sent = [batch for share in range(3) for batch in phrases._count_edges(words, share, 3)(iter([texts]))]
+    a, b, c = h[:3].view(np.int64).tolist()
+    assert {tuple(e.values()) for e in pa.Table.from_batches(sent).to_pylist()} == {(a, b, c, 0, 0, 1), (b, c, 0, 0, 0, 1), (c, a, 0, 0, 0, 1), (b, a, 0, 0, 0, 1)}
+
+
+def test_counts_carry_over_from_batch_to_batch():
+    rows = [(1, 2, 0, 0, 0, 2), (1, 2, 3, 0, 0, 1), (1, 2, 3, 4, 5, 1), (1, 2, 3, 4, 5, 2), (1, 2, 3, 4, 6, 1), (2, 1, 0, 0, 0, 1)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip([*phrases._W, "n"], r, strict=True))]) for r in rows]
+    found = pa.Table.from_batches(phrases._flows(3)(iter(batches))).to_pylist()
+    assert {tuple(r.values()) for r in found} == {(1, 2, 3, 4, 5, 3, 0), (1, 2, 3, 4, 0, 4, 3), (1, 2, 3, 0, 0, 5, 4), (1, 2, 0, 0, 0, 7, 5)}
